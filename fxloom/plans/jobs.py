@@ -341,3 +341,13 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")] + ["HISTORY_COLUMNS"]
+
+
+def end_to_end_from_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole flow from landed responses; returns the built history."""
+    from fxloom.plans.flows import end_to_end
+    history_path, _report, _raw_table = end_to_end(
+        spark, read_table(spark, folder, "provider_polls"), read_table(spark, folder, "provider_responses"),
+        read_table(spark, folder, "forex_rates"), _universe(spark, folder),
+        read_table(spark, folder, "quality_rules"), new_work_dir(spark, "flow"), _namespace())
+    return incremental.read_history(spark, history_path)
