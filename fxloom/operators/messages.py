@@ -104,14 +104,14 @@ def nest_envelopes(quotes: DataFrame) -> DataFrame:
     """One envelope per (source, timestamp) of flat quotes.
 
     Null source or timestamp are group values of their own.  A (source,
-    timestamp, base, target) that occurs several times appears once, with any
-    one of its rates.  The quotes are shuffled once, on (source, timestamp);
+    timestamp, base, target) that occurs several times appears once; of its
+    differing rates the greatest is kept (null only when all are null).  The quotes are shuffled once, on (source, timestamp);
     the three aggregations then run without further exchanges.
     """
     q = quotes.where(F.col("base_currency").isNotNull() & F.col("target_currency").isNotNull()) \
         .select(*RAW_COLUMNS).repartition("source", "timestamp")
     entries = q.groupBy("source", "timestamp", "base_currency", "target_currency") \
-        .agg(F.first("rate").alias("rate"))
+        .agg(F.max("rate").alias("rate"))
     bases = entries.groupBy("source", "timestamp", "base_currency").agg(
         F.map_from_entries(F.collect_list(F.struct("target_currency", "rate"))).alias("targets"))
     return bases.groupBy("source", "timestamp").agg(

@@ -170,7 +170,7 @@ def forex_envelopes(polls: DataFrame, forex_rates: DataFrame, universe: Universe
     if not bases:
         raise ValueError("no base currencies configured")
     rates = configured_forex_rates(forex_rates, universe).repartition("poll_id")
-    pairs = rates.groupBy("poll_id", "base_currency", "target_currency").agg(F.first("rate").alias("rate"))
+    pairs = rates.groupBy("poll_id", "base_currency", "target_currency").agg(F.max("rate").alias("rate"))
     per_poll = pairs.select(
         "poll_id", F.struct(F.col("base_currency").alias("b"), F.col("target_currency").alias("t"),
                             round_half_even_binary(F.col("rate"), 6).alias("v")).alias("e")) \

@@ -123,7 +123,7 @@ targets AS (SELECT DISTINCT code AS target_currency FROM codes WHERE setting = '
 polls AS (SELECT poll_id, source, CAST(floor(epoch_us(fetched_at) / 1000000) AS BIGINT) AS "timestamp"
           FROM provider_polls WHERE source = 'forex-python'),
 pairs AS (
-  SELECT f.poll_id, f.base_currency, f.target_currency, any_value(f.rate) AS rate
+  SELECT f.poll_id, f.base_currency, f.target_currency, max(f.rate) AS rate
   FROM forex_rates f JOIN bases b USING (base_currency) JOIN targets t USING (target_currency)
   WHERE f.rate IS NOT NULL AND f.base_currency <> f.target_currency
   GROUP BY ALL),
@@ -134,7 +134,7 @@ FROM grid g LEFT JOIN pairs q ON g.poll_id = q.poll_id AND g.base_currency = q.b
 """
 
 MESSAGE_ROUNDTRIP_SQL = """
-SELECT source, "timestamp", base_currency, target_currency, any_value(rate) AS rate
+SELECT source, "timestamp", base_currency, target_currency, max(rate) AS rate
 FROM raw_quotes WHERE base_currency IS NOT NULL AND target_currency IS NOT NULL
 GROUP BY ALL
 """
