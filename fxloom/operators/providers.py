@@ -30,8 +30,15 @@ FX_TOPIC = "fx_rates_live"
 
 _CL_BODY = "success boolean, quotes map<string,double>, _corrupt_record string"
 _CG_BODY = RATE_MAP
-_EMPTY_RATES = F.create_map().cast(RATE_MAP)
-_EMPTY_TARGETS = F.create_map().cast("map<string,double>")
+
+
+def _empty_rates() -> Column:
+    return F.create_map().cast(RATE_MAP)
+
+
+def _empty_targets() -> Column:
+    return F.create_map().cast("map<string,double>")
+
 
 ENVELOPE_KEYS = ("poll_id", "source", "timestamp")
 
@@ -151,7 +158,7 @@ def currencylayer_envelopes(polls: DataFrame, responses: DataFrame) -> DataFrame
     rates = F.map_from_arrays(bases, F.transform(bases, lambda base: F.map_from_entries(last_wins(
         F.flatten(F.transform(F.filter(rs, lambda r: r["base"] == base), lambda r: r["entries"]))))))
     env = _polls(polls, CURRENCYLAYER).join(per_poll, "poll_id", "left")
-    return env.select(*ENVELOPE_KEYS, F.coalesce(rates, _EMPTY_RATES).alias("rates_by_base"))
+    return env.select(*ENVELOPE_KEYS, F.coalesce(rates, _empty_rates()).alias("rates_by_base"))
 
 
 def configured_forex_rates(forex_rates: DataFrame, universe: Universe) -> DataFrame:
@@ -180,7 +187,7 @@ def forex_envelopes(polls: DataFrame, forex_rates: DataFrame, universe: Universe
     rates_by_base = F.map_from_arrays(base_array, F.transform(base_array, lambda base: F.coalesce(
         F.map_from_entries(F.transform(F.filter(es, lambda e: e["b"] == base),
                                        lambda e: F.struct(e["t"], e["v"]))),
-        _EMPTY_TARGETS)))
+        _empty_targets())))
     env = _polls(polls, FOREX).join(per_poll, "poll_id", "left")
     return env.select(*ENVELOPE_KEYS, rates_by_base.alias("rates_by_base"))
 
