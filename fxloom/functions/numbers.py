@@ -11,13 +11,13 @@ as Python's round() does.  Both are built-in Spark expressions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Java's repr of a non-negative finite double: digits '.' digits, optional exponent.
-_JAVA_REPR = r"^([0-9]+)\.([0-9]+)(?:E(-?[0-9]+))?$"
+# Java's repr of a non-negative finite double is digits '.' digits, then
+# optionally 'E' and a signed exponent ("0.86", "67000.0", "1.2E-5").
 _SMALLEST_NORMAL = 2.2250738585072014e-308
 
 
 def _strip_zeros(digits: Column) -> Column:
-    return F.regexp_replace(F.regexp_replace(digits, r"^0+", ""), r"0+$", "")
+    return F.rtrim(F.ltrim(digits, F.lit("0")), F.lit("0"))
 
 
 def _reads_back(digits: Column, exp10: Column, magnitude: Column) -> Column:
@@ -43,14 +43,15 @@ def with_float8_text(df: DataFrame, source: str, target: str) -> DataFrame:
     x = F.col(source)
     stages = [
         {"m": F.abs(x)},
-        {"s": c("m").cast("string")},
-        {"ip": F.regexp_extract(c("s"), _JAVA_REPR, 1),
-         "fp": F.regexp_extract(c("s"), _JAVA_REPR, 2),
-         "ex": F.regexp_extract(c("s"), _JAVA_REPR, 3)},
+        {"s": F.when(~F.isnan(c("m")) & (c("m") != F.lit(float("inf"))), c("m").cast("string"))},
+        {"mant": F.substring_index(c("s"), "E", 1),
+         "ex": F.when(c("s").contains("E"), F.substring_index(c("s"), "E", -1)).otherwise(F.lit(""))},
+        {"ip": F.substring_index(c("mant"), ".", 1),
+         "fp": F.substring_index(c("mant"), ".", -1)},
         {"raw": F.concat(c("ip"), c("fp")),
          "e0": F.when(c("ex") == "", F.lit(0)).otherwise(c("ex").cast("int"))},
         {"d": _strip_zeros(c("raw")),
-         "lead": F.length(c("raw")) - F.length(F.regexp_replace(c("raw"), r"^0+", ""))},
+         "lead": F.length(c("raw")) - F.length(F.ltrim(c("raw"), F.lit("0")))},
         {"n": F.length(c("d")),
          "x10": F.length(c("ip")) + c("e0") - F.lit(1) - c("lead")},
         {"tr": F.substring(c("d"), F.lit(1), c("n") - 1),
@@ -90,7 +91,7 @@ def with_float8_text(df: DataFrame, source: str, target: str) -> DataFrame:
         .when((exp10 >= 0) & (exp10 < 15), plain_int)
         .when((exp10 >= -4) & (exp10 < 0), plain_frac)
         .otherwise(scientific))
-    negative = c("s").isNotNull() & x.cast("string").startswith("-")
+    negative = x.cast("string").startswith("-")
     text = (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("NaN"))

@@ -1,17 +1,18 @@
 """The quote history: full build, high-water mark, delta selection and keyed upsert.
 
 The history is a Parquet table laid out by the UTC day of `ts` (`ts_day`, days
-since 1970-01-01; null for rows without a timestamp).  A refresh fetches the
+since 1970-01-01; null for rows without a timestamp; instants before 1900 or
+after 2199 share one overflow day on each side).  A refresh fetches the
 newest `ts` (the high-water mark, one scalar, from the newest day partition
 only), selects raw rows strictly newer than it with a filter on the raw epoch
 column that Parquet can skip row groups on, and upserts them by `hash_key`:
 history rows whose key occurs in the delta are deleted and the whole delta is
 inserted.  Only the day partitions that the delta touches are rewritten.
 
-Spark refuses to overwrite a table that the same job reads, so the rewritten
-partitions are first written to a staging folder under the shared checkpoint
-folder and then swapped in with a dynamic partition overwrite.  The swap is not
-atomic across partitions; one writer per table is assumed.
+The delta is staged once under the shared checkpoint folder; the affected
+partitions are then replaced by a dynamic partition overwrite, which swaps
+whole day folders at commit.  The swap is not atomic across partitions; one
+writer per table is assumed.
 """
 
 from __future__ import annotations
@@ -96,18 +97,55 @@ def delta_rows(raw: DataFrame, mark_seconds: int, lookback_seconds: int = 0) ->
     return history_rows(newer)
 
 
-def _day_match(left: DataFrame, right: DataFrame):
-    return left[DAY_COLUMN].eqNullSafe(right[DAY_COLUMN])
+# Day lists up to this size are planned as literal partition filters; longer
+# ones (many far-future days from bad epochs) are matched with a join instead.
+MAX_LISTED_DAYS = 10_000
 
 
-def upsert(spark: SparkSession, path: str, delta: DataFrame, key: str = "hash_key") -> None:
+def _days(df: DataFrame):
+    """Distinct ts_day values of `df`: a Python list when short, else None."""
+    days = df.select(DAY_COLUMN).distinct()
+    listed = days.limit(MAX_LISTED_DAYS + 1).collect()
+    return None if len(listed) > MAX_LISTED_DAYS else [r[0] for r in listed]
+
+
+def _in_days(df: DataFrame, days, days_frame: Optional[DataFrame] = None) -> DataFrame:
+    """Rows of `df` whose ts_day is in `days` (null included when listed)."""
+    if days is None:
+        return df.join(days_frame, df[DAY_COLUMN].eqNullSafe(days_frame[DAY_COLUMN]), "left_semi")
+    values = [d for d in days if d is not None]
+    cond = F.col(DAY_COLUMN).isin(values) if values else F.lit(False)
+    if any(d is None for d in days):
+        cond = cond | F.col(DAY_COLUMN).isNull()
+    return df.where(cond)
+
+
+def _not_in_days(df: DataFrame, days, days_frame: Optional[DataFrame] = None) -> DataFrame:
+    if days is None:
+        return df.join(days_frame, df[DAY_COLUMN].eqNullSafe(days_frame[DAY_COLUMN]), "left_anti")
+    values = [d for d in days if d is not None]
+    day = F.col(DAY_COLUMN)
+    outside = day.isNull() | ~day.isin(values) if values else day.isNull() | day.isNotNull()
+    if any(d is None for d in days):
+        outside = day.isNotNull() & (~day.isin(values) if values else F.lit(True))
+    return df.where(outside)
+
+
+def upsert(spark: SparkSession, path: str, delta: DataFrame, key: str = "hash_key",
+           keys_within_day: bool = False) -> None:
     """Delete history rows whose `key` occurs in `delta`, then insert all of `delta`.
 
     `delta` holds history columns plus ts_day.  Repeats inside the delta are all
-    inserted (nothing is deduplicated).  Only affected day partitions are
-    rewritten; if deleting rows would empty a day that the delta does not
-    write to (possible only when equal keys carry different days), the table
-    is rewritten whole instead, so the result is exact either way.
+    inserted (nothing is deduplicated).  The delta is written once to a
+    staging folder; then the day partitions it touches are rewritten in one
+    dynamic partition overwrite, from the surviving history rows of those
+    days plus the delta (Spark reads the old files before the commit swaps
+    the partitions in).
+
+    Rows elsewhere can share a key with the delta only when null fields shift
+    the fingerprint text; unless `keys_within_day` asserts that keys never
+    cross days, a pass over the key column of the other days finds them, and
+    their days are rewritten too (or the whole table, if a day would empty).
     """
     configure_timestamp_writes(spark)
     staging = made_here(new_work_dir(spark, "upsert"))
@@ -115,26 +153,36 @@ def upsert(spark: SparkSession, path: str, delta: DataFrame, key: str = "hash_ke
         delta_path = f"{staging}/delta"
         delta.select(*HISTORY_SCHEMA.fieldNames()).write.parquet(delta_path)
         d = spark.read.schema(HISTORY_SCHEMA).parquet(delta_path)
-        if d.isEmpty():
+        delta_days = _days(d)
+        if delta_days == []:
             return
         history = read_history(spark, path, with_day=True)
         keys = d.select(key).distinct()
-        replaced = history.join(keys, key, "left_semi")
-        affected = d.select(DAY_COLUMN).unionByName(replaced.select(DAY_COLUMN)).distinct()
-        in_affected = history.join(affected, _day_match(history, affected), "left_semi")
-        kept = in_affected.join(keys, key, "left_anti")
-        parts_path = f"{staging}/partitions"
-        kept.unionByName(d).write.parquet(parts_path)
-        parts = spark.read.schema(HISTORY_SCHEMA).parquet(parts_path)
-        written_days = parts.select(DAY_COLUMN).distinct()
-        emptied = affected.join(written_days, _day_match(affected, written_days), "left_anti")
-        if emptied.isEmpty():
-            parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy(DAY_COLUMN).parquet(path)
+        days_frame = d.select(DAY_COLUMN).distinct()
+        extra_days = []
+        if not keys_within_day:
+            elsewhere = _not_in_days(history.select(key, DAY_COLUMN), delta_days, days_frame) \
+                .join(keys, key, "left_semi")
+            extra_days = _days(elsewhere)
+            if extra_days is None:
+                extra_days = [r[0] for r in elsewhere.select(DAY_COLUMN).distinct().collect()]
+        if extra_days:
+            kept_extra = _in_days(history, extra_days).join(keys, key, "left_anti")
+            surviving = {r[0] for r in kept_extra.select(DAY_COLUMN).distinct().collect()}
+            if set(extra_days) - surviving:
+                whole_path = f"{staging}/whole"
+                history.join(keys, key, "left_anti").unionByName(d).write.parquet(whole_path)
+                write_history(spark.read.schema(HISTORY_SCHEMA).parquet(whole_path), path)
+                return
+        if delta_days is None:
+            in_affected = _in_days(history, None, days_frame)
+            if extra_days:
+                in_affected = in_affected.unionByName(_in_days(history, extra_days))
         else:
-            whole_path = f"{staging}/whole"
-            history.join(keys, key, "left_anti").unionByName(d).write.parquet(whole_path)
-            write_history(spark.read.schema(HISTORY_SCHEMA).parquet(whole_path), path)
+            in_affected = _in_days(history, list(delta_days) + list(extra_days))
+        kept = in_affected.join(keys, key, "left_anti")
+        kept.unionByName(d).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy(DAY_COLUMN).parquet(path)
     finally:
         remove_made_here(spark, staging)
 

@@ -13,14 +13,26 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+# Landed fact tables; the others are small configuration tables.
+FACT_TABLES = ("raw_quotes", "rate_messages", "provider_responses", "forex_rates", "provider_polls")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    """Read a table; a fact table stored in fewer splits than the cluster has
+    cores is spread over the cores first (a no-op for inputs of many files)."""
+    df = spark.read.parquet(table_path(folder, name))
+    if name in FACT_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+    return df
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
