@@ -134,6 +134,17 @@ def last_wins(entries: Column) -> Column:
         lambda y: y["k"] == x["k"]))
 
 
+def last_wins_map(entries: Column) -> Column:
+    """Map of (k, v) entries where a later entry wins over an earlier equal key.
+
+    Repeated keys are rare, so the entries are checked first and only arrays
+    that repeat a key take the quadratic path.
+    """
+    keys = F.transform(entries, lambda x: x["k"])
+    return F.when(F.size(F.array_distinct(keys)) == F.size(entries), F.map_from_entries(entries)) \
+        .otherwise(F.map_from_entries(last_wins(entries)))
+
+
 def _polls(polls: DataFrame, source: str) -> DataFrame:
     return polls.where(F.col("source") == source).select(
         "poll_id", "source", whole_epoch_seconds(F.col("fetched_at")).alias("timestamp"))
@@ -155,8 +166,8 @@ def currencylayer_envelopes(polls: DataFrame, responses: DataFrame) -> DataFrame
         .groupBy("poll_id").agg(F.collect_list("r").alias("rs"))
     rs = F.col("rs")
     bases = F.array_distinct(F.transform(rs, lambda r: r["base"]))
-    rates = F.map_from_arrays(bases, F.transform(bases, lambda base: F.map_from_entries(last_wins(
-        F.flatten(F.transform(F.filter(rs, lambda r: r["base"] == base), lambda r: r["entries"]))))))
+    rates = F.map_from_arrays(bases, F.transform(bases, lambda base: last_wins_map(
+        F.flatten(F.transform(F.filter(rs, lambda r: r["base"] == base), lambda r: r["entries"])))))
     env = _polls(polls, CURRENCYLAYER).join(per_poll, "poll_id", "left")
     return env.select(*ENVELOPE_KEYS, F.coalesce(rates, _empty_rates()).alias("rates_by_base"))
 
@@ -192,13 +203,15 @@ def forex_envelopes(polls: DataFrame, forex_rates: DataFrame, universe: Universe
     return env.select(*ENVELOPE_KEYS, rates_by_base.alias("rates_by_base"))
 
 
+def _upper_keys(m: Column) -> Column:
+    return F.transform(F.map_entries(m), lambda e: F.struct(F.upper(e["key"]).alias("k"), e["value"].alias("v")))
+
+
 def upper_coin_rates(m: Column) -> Column:
-    """Upper-case coin and currency keys; on collisions the later key wins."""
-    coins = last_wins(F.transform(F.map_entries(m), lambda e: F.struct(F.upper(e["key"]).alias("k"),
-                                                                      e["value"].alias("v"))))
-    return F.map_from_entries(F.transform(coins, lambda c: F.struct(c["k"], F.map_from_entries(last_wins(
-        F.transform(F.map_entries(c["v"]), lambda p: F.struct(F.upper(p["key"]).alias("k"),
-                                                               p["value"].alias("v"))))))))
+    """Upper-case coin and currency keys; on collisions the later key wins
+    (a later coin replaces an earlier one's whole price object)."""
+    coins = last_wins_map(_upper_keys(m))
+    return F.transform_values(coins, lambda _k, prices: last_wins_map(_upper_keys(prices)))
 
 
 def _usable_coingecko(responses: DataFrame) -> DataFrame:
@@ -216,10 +229,11 @@ def upper_case_coin_keys(responses: DataFrame) -> DataFrame:
 
 def coingecko_envelopes(polls: DataFrame, responses: DataFrame) -> DataFrame:
     """One envelope per coingecko poll with a usable body; none otherwise."""
-    ok = _usable_coingecko(responses).dropDuplicates(["poll_id", "body"])
-    per_poll = ok.groupBy("poll_id").agg(F.max_by(upper_coin_rates(coingecko_rates(F.col("body"))),
-                                                  F.col("body")).alias("rates_by_base"))
-    return _polls(polls, COINGECKO).join(per_poll, "poll_id", "inner").select(*ENVELOPE_KEYS, "rates_by_base")
+    # identical repeats count once; should a poll hold different usable bodies,
+    # the greatest body text is taken, so the choice is deterministic
+    chosen = _usable_coingecko(responses).groupBy("poll_id").agg(F.max("body").alias("body"))
+    env = _polls(polls, COINGECKO).join(chosen, "poll_id", "inner")
+    return env.select(*ENVELOPE_KEYS, upper_coin_rates(coingecko_rates(F.col("body"))).alias("rates_by_base"))
 
 
 def flat_envelopes(envelopes: DataFrame) -> DataFrame:
