@@ -13,7 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -31,7 +30,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if name in FACT_TABLES:
         cores = spark.sparkContext.defaultParallelism
         if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores, *[F.col(f"`{c}`") for c in df.columns])
+            df = df.repartition(cores)
     return df
 
 
