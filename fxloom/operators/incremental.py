@@ -9,9 +9,8 @@ column that Parquet can skip row groups on, and upserts them by `hash_key`:
 history rows whose key occurs in the delta are deleted and the whole delta is
 inserted.  Only the day partitions that the delta touches are rewritten.
 
-The delta is staged once under the shared checkpoint folder; the affected
-partitions are then replaced by a dynamic partition overwrite, which swaps
-whole day folders at commit.  The swap is not atomic across partitions; one
+The affected partitions are replaced by a dynamic partition overwrite, which
+swaps whole day folders at commit.  The swap is not atomic across partitions; one
 writer per table is assumed.
 """
 
@@ -19,6 +18,7 @@ from __future__ import annotations
 
 from typing import Optional
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,13 +102,6 @@ def delta_rows(raw: DataFrame, mark_seconds: int, lookback_seconds: int = 0) ->
 MAX_LISTED_DAYS = 10_000
 
 
-def _days(df: DataFrame):
-    """Distinct ts_day values of `df`: a Python list when short, else None."""
-    days = df.select(DAY_COLUMN).distinct()
-    listed = days.limit(MAX_LISTED_DAYS + 1).collect()
-    return None if len(listed) > MAX_LISTED_DAYS else [r[0] for r in listed]
-
-
 def _in_days(df: DataFrame, days, days_frame: Optional[DataFrame] = None) -> DataFrame:
     """Rows of `df` whose ts_day is in `days` (null included when listed)."""
     if days is None:
@@ -120,56 +113,52 @@ def _in_days(df: DataFrame, days, days_frame: Optional[DataFrame] = None) -> Dat
     return df.where(cond)
 
 
-def _not_in_days(df: DataFrame, days, days_frame: Optional[DataFrame] = None) -> DataFrame:
-    if days is None:
-        return df.join(days_frame, df[DAY_COLUMN].eqNullSafe(days_frame[DAY_COLUMN]), "left_anti")
-    values = [d for d in days if d is not None]
-    day = F.col(DAY_COLUMN)
-    outside = day.isNull() | ~day.isin(values) if values else day.isNull() | day.isNotNull()
-    if any(d is None for d in days):
-        outside = day.isNotNull() & (~day.isin(values) if values else F.lit(True))
-    return df.where(outside)
-
-
 def upsert(spark: SparkSession, path: str, delta: DataFrame, key: str = "hash_key",
            keys_within_day: bool = False) -> None:
     """Delete history rows whose `key` occurs in `delta`, then insert all of `delta`.
 
     `delta` holds history columns plus ts_day.  Repeats inside the delta are all
-    inserted (nothing is deduplicated).  The delta is written once to a
-    staging folder; then the day partitions it touches are rewritten in one
-    dynamic partition overwrite, from the surviving history rows of those
-    days plus the delta (Spark reads the old files before the commit swaps
-    the partitions in).
+    inserted (nothing is deduplicated).  The delta is computed once and kept
+    (memory and local disk; recomputed from its source if an executor is
+    lost); the day partitions it touches are then rewritten in one dynamic
+    partition overwrite, from the surviving history rows of those days plus
+    the delta (Spark reads the old files before the commit swaps the
+    partitions in).
 
     Rows elsewhere can share a key with the delta only when null fields shift
     the fingerprint text; unless `keys_within_day` asserts that keys never
-    cross days, a pass over the key column of the other days finds them, and
-    their days are rewritten too (or the whole table, if a day would empty).
+    cross days, the key column of the history is searched for them in the
+    same pass that lists the delta's days, and their days are rewritten too
+    (or the whole table, if a day would be left empty).
     """
     configure_timestamp_writes(spark)
-    staging = made_here(new_work_dir(spark, "upsert"))
+    d = delta.select(*HISTORY_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+    staging = None
     try:
-        delta_path = f"{staging}/delta"
-        delta.select(*HISTORY_SCHEMA.fieldNames()).write.parquet(delta_path)
-        d = spark.read.schema(HISTORY_SCHEMA).parquet(delta_path)
-        delta_days = _days(d)
-        if delta_days == []:
-            return
         history = read_history(spark, path, with_day=True)
         keys = d.select(key).distinct()
-        days_frame = d.select(DAY_COLUMN).distinct()
-        extra_days = []
+        tagged = d.select(F.lit(True).alias("in_delta"), DAY_COLUMN).distinct()
         if not keys_within_day:
-            elsewhere = _not_in_days(history.select(key, DAY_COLUMN), delta_days, days_frame) \
-                .join(keys, key, "left_semi")
-            extra_days = _days(elsewhere)
-            if extra_days is None:
-                extra_days = [r[0] for r in elsewhere.select(DAY_COLUMN).distinct().collect()]
+            matched = history.select(key, DAY_COLUMN).join(keys, key, "left_semi")
+            tagged = tagged.unionByName(matched.select(F.lit(False).alias("in_delta"), DAY_COLUMN).distinct())
+        listed = tagged.limit(2 * MAX_LISTED_DAYS + 2).collect()
+        days_frame = d.select(DAY_COLUMN).distinct()
+        if len(listed) > 2 * MAX_LISTED_DAYS + 1:
+            delta_days, extra_days = None, []
+            if not keys_within_day:
+                extra_days = [r[0] for r in tagged.where(~F.col("in_delta")).join(
+                    days_frame, "ts_day", "left_anti").select(DAY_COLUMN).distinct().collect()]
+        else:
+            delta_days = sorted({r[1] for r in listed if r[0]}, key=lambda v: (v is None, v or 0))
+            extra_days = sorted({r[1] for r in listed if not r[0]} - set(delta_days),
+                                key=lambda v: (v is None, v or 0))
+            if not delta_days:
+                return
         if extra_days:
             kept_extra = _in_days(history, extra_days).join(keys, key, "left_anti")
             surviving = {r[0] for r in kept_extra.select(DAY_COLUMN).distinct().collect()}
             if set(extra_days) - surviving:
+                staging = made_here(new_work_dir(spark, "upsert"))
                 whole_path = f"{staging}/whole"
                 history.join(keys, key, "left_anti").unionByName(d).write.parquet(whole_path)
                 write_history(spark.read.schema(HISTORY_SCHEMA).parquet(whole_path), path)
@@ -184,7 +173,9 @@ def upsert(spark: SparkSession, path: str, delta: DataFrame, key: str = "hash_ke
         kept.unionByName(d).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy(DAY_COLUMN).parquet(path)
     finally:
-        remove_made_here(spark, staging)
+        d.unpersist()
+        if staging:
+            remove_made_here(spark, staging)
 
 
 def refresh(spark: SparkSession, raw: DataFrame, path: str, lookback_seconds: int = 0) -> str:

@@ -92,3 +92,20 @@ def test_in_order_loads_equal_one_build(spark, sf001):
     again = incremental.read_history(spark, p).count()
     incremental.refresh(spark, r, p)
     assert incremental.read_history(spark, p).count() == again
+
+
+def test_upsert_finds_equal_keys_on_other_days(spark):
+    # Made-up rows whose null fields shift the fingerprint text so that two
+    # rows on different days share one hash_key.
+    h = ("100000", 200000, None, "EUR", 1.0)       # day 2: text 100000||200000||EUR||1
+    d = (None, 100000, "200000", "EUR", 1.0)       # day 1: the same text
+    other = ("s1", 200001, "USD", "GBP", 2.0)      # another row on day 2
+    for history_rows, expected in (([h, other], {("s1", "GBP"), (None, "EUR")}),
+                                   ([h], {(None, "EUR")})):
+        p = fresh(spark)
+        incremental.full_build(spark.createDataFrame(history_rows, RAW_QUOTES), p)
+        delta = staging.history_rows(spark.createDataFrame([d], RAW_QUOTES))
+        incremental.upsert(spark, p, delta)
+        got = {(r.source, r.target_currency) for r in incremental.read_history(spark, p).collect()}
+        assert got == expected
+        assert incremental.read_history(spark, p).count() == len(expected)
