@@ -105,13 +105,14 @@ def nest_envelopes(quotes: DataFrame) -> DataFrame:
 
     Null source or timestamp are group values of their own.  A (source,
     timestamp, base, target) that occurs several times appears once; of its
-    differing rates the greatest is kept (null only when all are null).  The quotes are shuffled once, on (source, timestamp);
-    the three aggregations then run without further exchanges.
+    differing rates the greatest is kept (null only when all are null).
+    Repeats are combined before the first shuffle, so a replayed block or a
+    hot key costs no more than one entry; the deduplicated entries are then
+    shuffled once on (source, timestamp) and nested without further exchanges.
     """
-    q = quotes.where(F.col("base_currency").isNotNull() & F.col("target_currency").isNotNull()) \
-        .select(*RAW_COLUMNS).repartition("source", "timestamp")
+    q = quotes.where(F.col("base_currency").isNotNull() & F.col("target_currency").isNotNull())
     entries = q.groupBy("source", "timestamp", "base_currency", "target_currency") \
-        .agg(F.max("rate").alias("rate"))
+        .agg(F.max("rate").alias("rate")).repartition("source", "timestamp")
     bases = entries.groupBy("source", "timestamp", "base_currency").agg(
         F.map_from_entries(F.collect_list(F.struct("target_currency", "rate"))).alias("targets"))
     return bases.groupBy("source", "timestamp").agg(

@@ -187,7 +187,9 @@ def forex_envelopes(polls: DataFrame, forex_rates: DataFrame, universe: Universe
     bases = universe.distinct_bases
     if not bases:
         raise ValueError("no base currencies configured")
-    rates = configured_forex_rates(forex_rates, universe).repartition("poll_id")
+    # repeats are combined map-side first; a poll then holds at most one
+    # entry per configured pair, which bounds what is collected per poll
+    rates = configured_forex_rates(forex_rates, universe)
     pairs = rates.groupBy("poll_id", "base_currency", "target_currency").agg(F.max("rate").alias("rate"))
     per_poll = pairs.select(
         "poll_id", F.struct(F.col("base_currency").alias("b"), F.col("target_currency").alias("t"),

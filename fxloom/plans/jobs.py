@@ -351,3 +351,15 @@ def end_to_end_from_responses(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "forex_rates"), _universe(spark, folder),
         read_table(spark, folder, "quality_rules"), new_work_dir(spark, "flow"), _namespace())
     return incremental.read_history(spark, history_path)
+
+
+def provider_rate_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair and hour, how far apart the sources quoting it are."""
+    from fxloom.operators.analytics import provider_rate_spread as spread
+    return spread(_raw(spark, folder))
+
+
+def latest_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The current rate board: the newest quote per source and pair."""
+    from fxloom.operators.analytics import latest_rates as board
+    return board(_raw(spark, folder))

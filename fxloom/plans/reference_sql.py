@@ -210,7 +210,34 @@ WHERE r.test = 'accepted_values' AND c.v IS NOT NULL AND NOT list_contains(r.acc
 GROUP BY r.rule_id, c.v
 """
 
+_USABLE_QUOTES = """
+SELECT * FROM raw_quotes
+WHERE "timestamp" BETWEEN -2208988800 AND 7258118399 AND source IS NOT NULL AND base_currency IS NOT NULL
+  AND target_currency IS NOT NULL AND rate IS NOT NULL AND NOT isnan(rate) AND NOT isinf(rate)
+"""
+
+PROVIDER_RATE_SPREAD_SQL = f"""
+WITH q AS ({_USABLE_QUOTES}),
+per_source AS (SELECT base_currency, target_currency, floor("timestamp" / 3600) * 3600 AS hour_epoch, source,
+                      avg(rate) AS mean_rate FROM q GROUP BY ALL),
+spread AS (SELECT base_currency, target_currency, hour_epoch, count(*) AS n_sources,
+                  min(mean_rate) AS min_rate, max(mean_rate) AS max_rate FROM per_source GROUP BY ALL)
+SELECT base_currency, target_currency, to_timestamp(hour_epoch) AS hour, n_sources, min_rate, max_rate,
+       CASE WHEN min_rate > 0 THEN (max_rate - min_rate) / min_rate END AS rel_spread
+FROM spread WHERE n_sources >= 2
+"""
+
+LATEST_RATES_SQL = f"""
+WITH q AS ({_USABLE_QUOTES})
+SELECT source, base_currency, target_currency, to_timestamp(max("timestamp")) AS ts,
+       max(rate) FILTER (WHERE "timestamp" = m) AS rate
+FROM (SELECT *, max("timestamp") OVER (PARTITION BY source, base_currency, target_currency) AS m FROM q)
+GROUP BY source, base_currency, target_currency
+"""
+
 SQL_BY_QUERY = {
+    "provider_rate_spread": PROVIDER_RATE_SPREAD_SQL,
+    "latest_rates": LATEST_RATES_SQL,
     "stage_quotes": STAGE_QUOTES_SQL,
     "epoch_to_timestamp": EPOCH_TO_TIMESTAMP_SQL,
     "hash_text": HASH_TEXT_SQL,
