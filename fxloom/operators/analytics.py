@@ -20,17 +20,18 @@ def usable_quotes(raw: DataFrame) -> DataFrame:
 
 
 def provider_rate_spread(raw: DataFrame) -> DataFrame:
-    """Per pair and UTC hour quoted by two or more sources: each source's mean
-    rate, and the spread between the lowest and highest of those means.
+    """Per pair and UTC hour quoted by two or more sources: each source's
+    closing rate of the hour (its newest quote; the greatest rate on a tie),
+    and the relative spread between the lowest and highest closing rates.
 
     Two aggregations, both combined map-side before their shuffles.
     """
     q = usable_quotes(raw).withColumn("hour_epoch", F.floor(F.col("timestamp") / 3600) * 3600)
     per_source = q.groupBy("base_currency", "target_currency", "hour_epoch", "source") \
-        .agg(F.avg("rate").alias("mean_rate"))
+        .agg(F.max(F.struct("timestamp", "rate"))["rate"].alias("close_rate"))
     spread = per_source.groupBy("base_currency", "target_currency", "hour_epoch").agg(
-        F.count(F.lit(1)).alias("n_sources"), F.min("mean_rate").alias("min_rate"),
-        F.max("mean_rate").alias("max_rate"))
+        F.count(F.lit(1)).alias("n_sources"), F.min("close_rate").alias("min_rate"),
+        F.max("close_rate").alias("max_rate"))
     return spread.where(F.col("n_sources") >= 2).select(
         "base_currency", "target_currency", F.timestamp_seconds(F.col("hour_epoch")).alias("hour"),
         "n_sources", "min_rate", "max_rate",

@@ -218,10 +218,12 @@ WHERE "timestamp" BETWEEN -2208988800 AND 7258118399 AND source IS NOT NULL AND
 
 PROVIDER_RATE_SPREAD_SQL = f"""
 WITH q AS ({_USABLE_QUOTES}),
-per_source AS (SELECT base_currency, target_currency, floor("timestamp" / 3600) * 3600 AS hour_epoch, source,
-                      avg(rate) AS mean_rate FROM q GROUP BY ALL),
+h AS (SELECT *, floor("timestamp" / 3600) * 3600 AS hour_epoch FROM q),
+w AS (SELECT *, max("timestamp") OVER (PARTITION BY base_currency, target_currency, hour_epoch, source) AS m FROM h),
+per_source AS (SELECT base_currency, target_currency, hour_epoch, source,
+                      max(rate) FILTER (WHERE "timestamp" = m) AS close_rate FROM w GROUP BY ALL),
 spread AS (SELECT base_currency, target_currency, hour_epoch, count(*) AS n_sources,
-                  min(mean_rate) AS min_rate, max(mean_rate) AS max_rate FROM per_source GROUP BY ALL)
+                  min(close_rate) AS min_rate, max(close_rate) AS max_rate FROM per_source GROUP BY ALL)
 SELECT base_currency, target_currency, to_timestamp(hour_epoch) AS hour, n_sources, min_rate, max_rate,
        CASE WHEN min_rate > 0 THEN (max_rate - min_rate) / min_rate END AS rel_spread
 FROM spread WHERE n_sources >= 2
