@@ -13,7 +13,7 @@ from typing import Iterable, Optional
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fxloom.schemas import CORRUPT_COLUMN, ENVELOPE_WITH_CORRUPT, RAW_COLUMNS
+from fxloom.schemas import CORRUPT_COLUMN, ENVELOPE_WITH_CORRUPT
 
 DEFAULT_TOPICS = ("fx_rates_live",)
 _PARSED = "__envelope"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fxloom.functions.epoch import MAX_EPOCH_SECONDS, MIN_EPOCH_SECONDS, epoch_day, epoch_to_ts
 from fxloom.functions.fingerprint import with_hash_key, with_hash_text
-from fxloom.schemas import DAY_COLUMN, HISTORY_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
+from fxloom.schemas import DAY_COLUMN, HISTORY_COLUMNS, RAW_COLUMNS
 
 # The staging view in SQL, over a raw table named by the caller.
 STAGING_VIEW_SQL = f"""
@@ -57,6 +57,3 @@ def history_rows(raw: DataFrame, with_day: bool = True) -> DataFrame:
 def history_columns(df: DataFrame) -> DataFrame:
     return df.select(*HISTORY_COLUMNS)
 
-
-__all__ = ["STAGING_VIEW_SQL", "stage_quotes", "epoch_timestamps", "hash_texts", "hash_keys",
-           "history_rows", "history_columns", "STAGED_COLUMNS"]
