@@ -104,22 +104,28 @@ def skip_failed_responses(responses: DataFrame) -> DataFrame:
     return ok.select("poll_id", "source", "fetched_at", "base_currency", n.cast("int").alias("n_entries"))
 
 
-def _usable_currencylayer(responses: DataFrame) -> DataFrame:
-    cl = responses.where((F.col("source") == CURRENCYLAYER) & F.col("base_currency").isNotNull())
+def _usable_currencylayer(responses: DataFrame, with_base: bool = True) -> DataFrame:
+    cl = responses.where(F.col("source") == CURRENCYLAYER)
+    if with_base:
+        # an envelope is keyed by base, so a response landed without one is skipped
+        cl = cl.where(F.col("base_currency").isNotNull())
     return cl.where(F.coalesce(currencylayer_usable(F.col("body")), F.lit(False)))
 
 
 def drop_identity_quotes(responses: DataFrame) -> DataFrame:
-    """Quote entries of usable currencylayer responses without the key base+base."""
-    ok = _usable_currencylayer(responses)
+    """Quote entries of usable currencylayer responses without the key base+base
+    (a response landed without a base has no identity key to drop)."""
+    ok = _usable_currencylayer(responses, with_base=False)
     entries = ok.select("poll_id", "base_currency",
                         F.explode(_cl_parsed(F.col("body"))["quotes"]).alias("quote_key", "rate"))
-    return entries.where(F.col("quote_key") != F.concat(F.col("base_currency"), F.col("base_currency")))
+    b = F.col("base_currency")
+    return entries.where(F.coalesce(F.col("quote_key") != F.concat(b, b), F.lit(True)))
 
 
 def pair_key_to_target(base: Column, quote_key: Column) -> Column:
-    """The target currency: the pair key with every occurrence of the base removed."""
-    return F.replace(quote_key, base, F.lit(""))
+    """The target currency: the pair key with every occurrence of the base
+    removed (unchanged when there is no base)."""
+    return F.coalesce(F.replace(quote_key, base, F.lit("")), quote_key)
 
 
 def pair_targets(responses: DataFrame) -> DataFrame:

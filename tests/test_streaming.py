@@ -64,3 +64,11 @@ def test_publish_stream_equals_batch_publish(spark, sf001):
     streamed = jobs.published_rows(spark, f"{root}/topics")
     assert _rows(streamed) == _rows(jobs.publish_poll_cycle(spark, sf001))
     assert streamed.select("poll_id").distinct().count() == topic.read_published(spark, f"{root}/topics").count()
+
+
+def test_end_to_end_raw_rows_equal_published_rows(spark, sf001):
+    history = jobs.end_to_end_from_responses(spark, sf001)
+    published = jobs.publish_poll_cycle(spark, sf001).where(F.col("target_currency").isNotNull())
+    got = _rows(history.select("source", F.unix_seconds("ts"), "base_currency", "target_currency", "rate"))
+    assert got == _rows(published.select("source", "timestamp", "base_currency", "target_currency", "rate"))
+    assert history.select("hash_key").where(F.col("hash_key").isNull()).count() == 0
