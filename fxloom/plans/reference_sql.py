@@ -237,7 +237,50 @@ FROM (SELECT *, max("timestamp") OVER (PARTITION BY source, base_currency, targe
 GROUP BY source, base_currency, target_currency
 """
 
+READ_TOPIC_SQL = """
+SELECT topic, "partition", "offset", "timestamp", value FROM rate_messages WHERE topic = 'fx_rates_live'
+"""
+
+TOPIC_WRITE_SQL = """
+SELECT topic, value FROM rate_messages WHERE value IS NOT NULL
+"""
+
+_LISTS = """
+lists AS (SELECT
+    string_split(max(value) FILTER (WHERE setting = 'BASE_CURRENCY'), ',') AS bases,
+    string_split(max(value) FILTER (WHERE setting = 'CURRENCIES'), ',') AS currencies,
+    string_split(max(value) FILTER (WHERE setting = 'CRYPTO_IDS'), ',') AS coins
+  FROM universe_settings),
+fiat AS (SELECT DISTINCT unnest(bases) AS base_currency FROM lists)
+"""
+
+REQUEST_SYMBOLS_SQL = f"""
+WITH {_LISTS}
+SELECT 'currencylayer' AS source, f.base_currency,
+       array_to_string(list_filter(l.currencies, lambda t: t <> f.base_currency), ',') AS symbols,
+       NULL::VARCHAR AS vs_currencies
+FROM fiat f, lists l
+UNION ALL
+SELECT 'coingecko', NULL, array_to_string(coins, ','),
+       array_to_string(list_transform(currencies, lambda t: lower(t)), ',') FROM lists
+"""
+
+REQUEST_PARAMETERS_SQL = f"""
+WITH {_LISTS}
+SELECT 'currencylayer' AS source, f.base_currency,
+       'currencies=' || array_to_string(list_filter(l.currencies, lambda t: t <> f.base_currency), ',')
+         || '&source=' || f.base_currency || '&format=1' AS params
+FROM fiat f, lists l
+UNION ALL
+SELECT 'coingecko', NULL, 'ids=' || array_to_string(coins, ',') || '&vs_currencies='
+       || array_to_string(list_transform(currencies, lambda t: lower(t)), ',') FROM lists
+"""
+
 SQL_BY_QUERY = {
+    "read_topic": READ_TOPIC_SQL,
+    "topic_write": TOPIC_WRITE_SQL,
+    "request_symbols": REQUEST_SYMBOLS_SQL,
+    "request_parameters": REQUEST_PARAMETERS_SQL,
     "provider_rate_spread": PROVIDER_RATE_SPREAD_SQL,
     "latest_rates": LATEST_RATES_SQL,
     "stage_quotes": STAGE_QUOTES_SQL,
