@@ -26,6 +26,48 @@ def _reads_back(digits: Column, exp10: Column, magnitude: Column) -> Column:
     return text.cast("double") == magnitude
 
 
+_TWO_53 = float(2 ** 53)
+_EXACT_LIMIT = 1e38
+
+
+def _exact_integer_stages(c):
+    """Shortest digits of large doubles from their exact integer value.
+
+    A double of magnitude 2^53 or more is an integer; below 1e38 its exact
+    decimal value fits decimal(38,0) as mantissa x 2^k.  The shortest of its
+    correctly rounded (half-even) prefixes that reads back to the double gives
+    the digits, independent of how the JVM prints doubles.  Other magnitudes
+    keep the digits found above.
+    """
+    m = c("m")
+    big = m.isNotNull() & (m >= F.lit(_TWO_53)) & (m < F.lit(_EXACT_LIMIT))
+    e2 = F.floor(F.log2(m)).cast("int")
+    e2 = (F.when(m >= F.pow(F.lit(2.0), e2 + 1), e2 + 1)
+          .when(m < F.pow(F.lit(2.0), e2), e2 - 1).otherwise(e2))
+    stages = [
+        {"big": F.coalesce(big, F.lit(False))},
+        {"k": F.when(c("big"), e2 - 52)},
+        {"xs": F.when(c("big"), (
+            (m / F.pow(F.lit(2.0), c("k"))).cast("bigint").cast("decimal(38,0)")
+            * F.aggregate(F.sequence(F.lit(1), c("k")), F.lit(1).cast("decimal(38,0)"),
+                          lambda acc, _x: (acc * F.lit(2)).cast("decimal(38,0)"))
+        ).cast("decimal(38,0)").cast("string"))},
+    ]
+    # Round the exact digits half-even at each length n as text and keep the
+    # shortest that reads back; the candidates are only built for big values.
+    rounded = ("CASE WHEN substr(__f8_xs, n + 1, 1) > '5' OR (substr(__f8_xs, n + 1, 1) = '5' AND "
+               "(TRIM(LEADING '0' FROM substr(__f8_xs, n + 2)) <> '' OR "
+               "cast(substr(__f8_xs, n, 1) AS INT) % 2 = 1)) "
+               "THEN cast(cast(substr(__f8_xs, 1, n) AS DECIMAL(38,0)) + 1 AS STRING) "
+               "ELSE substr(__f8_xs, 1, n) END || repeat('0', length(__f8_xs) - n)")
+    shortest = F.expr(f"element_at(filter(transform(sequence(1, 17), n -> {rounded}), "
+                      f"t -> cast(t AS DOUBLE) = __f8_m), 1)")
+    stages.append({"pk": F.when(c("big"), shortest)})
+    stages.append({"bd": F.when(c("pk").isNotNull(), _strip_zeros(c("pk"))).otherwise(c("jd")),
+                   "bx": F.when(c("pk").isNotNull(), F.length(c("pk")) - 1).otherwise(c("jx"))})
+    return stages
+
+
 def with_float8_text(df: DataFrame, source: str, target: str) -> DataFrame:
     """Add column `target` holding `source` printed as PostgreSQL prints float8.
 
@@ -65,10 +107,11 @@ def with_float8_text(df: DataFrame, source: str, target: str) -> DataFrame:
          "pu": F.substring(c("d"), c("n"), F.lit(1)) >= F.lit("5")},
         {"useup": c("uok") & (~c("dok") | (F.length(c("ud")) < F.length(c("dd")))
                               | ((F.length(c("ud")) == F.length(c("dd"))) & c("pu")))},
-        {"bd": F.when(c("useup"), c("ud")).when(c("dok"), c("dd")).otherwise(c("d")),
-         "bx": F.when(c("useup"), c("ux")).otherwise(c("x10"))},
-        {"bn": F.length(c("bd"))},
+        {"jd": F.when(c("useup"), c("ud")).when(c("dok"), c("dd")).otherwise(c("d")),
+         "jx": F.when(c("useup"), c("ux")).otherwise(c("x10"))},
     ]
+    stages += _exact_integer_stages(c)
+    stages.append({"bn": F.length(c("bd"))})
     for stage in stages:
         df = df.select("*", *[v.alias(p + k) for k, v in stage.items()])
     digits, exp10, n = c("bd"), c("bx"), c("bn")

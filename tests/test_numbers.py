@@ -56,14 +56,12 @@ def test_float8_text_decimal_rates(spark):
 
 
 def test_float8_text_random_bits(spark):
-    # Java 17's Double.toString misrounds a handful of 17-digit values above 1e17;
-    # everything else must match exactly.
     rng = random.Random(11)
     vals = [struct.unpack("d", struct.pack("Q", rng.getrandbits(64)))[0] for _ in range(20000)]
+    vals += [float(rng.getrandbits(rng.randint(54, 120))) for _ in range(5000)]
     df = spark.createDataFrame([(v,) for v in vals], "x double")
     bad = [r.x for r in with_float8_text(df, "x", "t").collect() if r.t != pg_text(r.x)]
-    assert all(abs(x) >= 1e17 for x in bad)
-    assert len(bad) <= len(vals) // 1000
+    assert bad == []
 
 
 def test_round_half_even_binary(spark):
