@@ -17,6 +17,11 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+# Tables that a stream appends to keep each micro-batch in a folder of its
+# own below the table's location, so they are read recursively.
+_OPTIONS = " OPTIONS (recursiveFileLookup 'true')"
+
+
 def create_raw_table(spark: SparkSession, namespace: str = "rate", table: str = "exchange_rates",
                      location: Optional[str] = None, namespace_location: Optional[str] = None) -> str:
     """Create the namespace and the raw table if they are missing.
@@ -27,17 +32,24 @@ def create_raw_table(spark: SparkSession, namespace: str = "rate", table: str =
     ns_loc = f" LOCATION '{namespace_location}'" if namespace_location else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}{ns_loc}")
     name = f"{namespace}.{table}"
-    loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({RAW_TABLE_COLUMNS}) USING parquet{loc}")
-    return name
+    return create_table_like(spark, name, RAW_TABLE_COLUMNS, location)
 
 
 def create_table_like(spark: SparkSession, name: str, columns: str, location: Optional[str] = None) -> str:
     loc = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns}) USING parquet{loc}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({columns}) USING parquet{_OPTIONS}{loc}")
     return name
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """The storage folder of a catalog table."""
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
+    for r in rows:
+        if r[0] == "Location":
+            return r[1]
+    raise ValueError(f"{name} has no location")
+
+
 def append_raw(quotes: DataFrame, table: str) -> None:
     """Append flat quotes as they are; nothing is merged or deduplicated."""
     quotes.select(*RAW_COLUMNS).write.insertInto(table)

@@ -1,10 +1,13 @@
 """The load job: topic records to the raw quote table, micro-batch by micro-batch.
 
 Each micro-batch is parsed and flattened exactly as in batch; quotes are
-appended to the raw table and records the parse rejects are appended to a
-quarantine table beside it.  Progress lives in the query's checkpoint, and a
-batch ledger beside the table makes a redelivered batch id a no-op, so every
-record's rows are appended once.  Empty micro-batches write nothing.
+appended to the raw table and records the parse rejects to a quarantine table
+beside it.  Progress lives in the query's checkpoint.  Each batch is written
+to a folder of its own below the table's location, named by load and batch
+id, with overwrite: a batch delivered again (after a failure anywhere between
+the write and Spark's commit) replaces its own folder instead of adding rows.
+A batch ledger beside the table records what was written and lets a
+redelivered batch be skipped outright.  Empty micro-batches write nothing.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fxloom.operators.messages import corrupt_messages, flatten_messages
 from fxloom.schemas import RAW_COLUMNS
 from fxloom.sources.jdbc import append_jdbc
-from fxloom.sources.raw_table import create_raw_table, create_table_like
+from fxloom.sources.raw_table import create_raw_table, create_table_like, table_location
 from fxloom.streaming.ledger import BatchLedger
 
 QUARANTINE_COLUMNS = "topic STRING, `partition` INT, `offset` BIGINT, raw STRING"
@@ -35,6 +38,8 @@ class RawTables:
         self.quarantine = create_table_like(spark, f"{namespace}.{table}_rejects", QUARANTINE_COLUMNS,
                                             loc(f"{table}_rejects"))
         self.ledger = BatchLedger(spark, f"{namespace}.{table}_batches")
+        self.raw_location = table_location(spark, self.raw)
+        self.quarantine_location = table_location(spark, self.quarantine)
 
     def read_raw(self) -> DataFrame:
         self.spark.catalog.refreshTable(self.raw)
@@ -59,9 +64,11 @@ class RawLoadSink:
         try:
             if batch.isEmpty():
                 return
+            folder = f"load-{self.load_name}-{int(batch_id):012d}"
             quotes = flatten_messages(batch, topics=None).select(*RAW_COLUMNS)
-            quotes.write.insertInto(self.tables.raw)
-            corrupt_messages(batch, topics=None).write.insertInto(self.tables.quarantine)
+            quotes.write.mode("overwrite").parquet(f"{self.tables.raw_location}/{folder}")
+            corrupt_messages(batch, topics=None).write.mode("overwrite") \
+                .parquet(f"{self.tables.quarantine_location}/{folder}")
             self.tables.ledger.record(self.load_name, batch_id, batch.count())
         finally:
             batch.unpersist()

@@ -72,3 +72,14 @@ def test_end_to_end_raw_rows_equal_published_rows(spark, sf001):
     got = _rows(history.select("source", F.unix_seconds("ts"), "base_currency", "target_currency", "rate"))
     assert got == _rows(published.select("source", "timestamp", "base_currency", "target_currency", "rate"))
     assert history.select("hash_key").where(F.col("hash_key").isNull()).count() == 0
+
+
+def test_batch_written_again_without_ledger_row_is_not_doubled(spark, sf001):
+    records = read_table(spark, sf001, "rate_messages").where(F.col("topic") == "fx_rates_live")
+    tables = _tables(spark, new_work_dir(spark, "test-rewrite"))
+    sink = RawLoadSink(tables, "load")
+    sink(records, 7)
+    # a crash after the data but before the ledger row: the same batch id comes again
+    tables.ledger.written = lambda name, batch_id: False
+    sink(records, 7)
+    assert _rows(tables.read_raw()) == _rows(messages.flatten_messages(records))
