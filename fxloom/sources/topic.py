@@ -74,7 +74,7 @@ def poll_header(poll_id) -> F.Column:
 
 
 def write_topic_records(records: DataFrame, path: Optional[str] = None,
-                        kafka_servers: Optional[str] = None) -> None:
+                        kafka_servers: Optional[str] = None, mode: str = "append") -> None:
     """Publish records (topic, value[, headers]) once each, without a key.
 
     To Kafka when servers are given; otherwise appended to an offline dump
@@ -92,7 +92,7 @@ def write_topic_records(records: DataFrame, path: Optional[str] = None,
         return
     if path is None:
         raise ValueError("a dump path or Kafka servers are required")
-    out.write.mode("append").partitionBy("topic").parquet(path)
+    out.write.mode(mode).partitionBy("topic").parquet(path)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

@@ -5,8 +5,10 @@ their response bodies and their per-pair forex results (`LANDING_SCHEMA`,
 one `kind` per source table).  A file is never split across micro-batches,
 so every poll is normalised with all of its rows.  Each micro-batch is
 normalised with the batch functions, routed, serialised and written to the
-topic; a batch ledger makes a redelivered batch id a no-op, so no envelope is
-published twice, across restarts included.
+topic.  Offline, every batch owns one folder of the dump (`batch=<name>-<id>`,
+then `topic=`), rewritten if the batch is delivered again, and a batch ledger
+lets a redelivered batch id be skipped, so no envelope is published twice,
+across restarts included.
 """
 
 from __future__ import annotations
@@ -70,9 +72,9 @@ def envelope_records(envelopes: DataFrame, topic_map: Optional[Mapping[str, str]
 
 def publish_envelopes(polls: DataFrame, responses: DataFrame, forex_rates: DataFrame, universe: Universe,
                       dump_path: Optional[str] = None, kafka_servers: Optional[str] = None,
-                      topic_map: Optional[Mapping[str, str]] = None) -> None:
+                      topic_map: Optional[Mapping[str, str]] = None, mode: str = "append") -> None:
     envelopes = all_envelopes(polls, responses, forex_rates, universe)
-    write_topic_records(envelope_records(envelopes, topic_map), dump_path, kafka_servers)
+    write_topic_records(envelope_records(envelopes, topic_map), dump_path, kafka_servers, mode)
 
 
 class PublishSink:
@@ -94,8 +96,12 @@ class PublishSink:
             if batch.isEmpty():
                 return
             polls, responses, forex = split_landing(batch)
-            publish_envelopes(polls, responses, forex, self.universe, self.dump_path,
-                              self.kafka_servers, self.topic_map)
+            # offline, each batch owns one folder of the dump and rewrites it if
+            # delivered again; a Kafka producer is at least once
+            target = (f"{self.dump_path}/batch={self.load_name}-{int(batch_id):012d}"
+                      if self.dump_path else None)
+            publish_envelopes(polls, responses, forex, self.universe, target,
+                              self.kafka_servers, self.topic_map, mode="overwrite")
             self.ledger.record(self.load_name, batch_id, batch.count())
         finally:
             batch.unpersist()
