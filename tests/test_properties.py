@@ -6,6 +6,7 @@ import uuid
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from fxloom.operators import incremental, messages
 from fxloom.schemas import RAW_QUOTES
@@ -38,8 +39,13 @@ def test_flatten_undoes_nest(spark, quote_rows):
 def test_second_refresh_changes_nothing(spark, quote_rows):
     raw = spark.createDataFrame(quote_rows, RAW_QUOTES)
     path = f"{work_root(spark)}/prop-history-{uuid.uuid4().hex}"
+    def rows():
+        # instants beyond year 9999 cannot become Python datetimes; compare microseconds
+        h = incremental.read_history(spark, path)
+        h = h.withColumn("ts", F.unix_micros("ts"))
+        return sorted(map(_key, h.collect()), key=repr)
     incremental.refresh(spark, raw, path)
-    first = sorted(map(_key, incremental.read_history(spark, path).collect()), key=repr)
+    first = rows()
     incremental.refresh(spark, raw, path)
-    again = sorted(map(_key, incremental.read_history(spark, path).collect()), key=repr)
+    again = rows()
     assert first == again and len(first) == len(quote_rows)
