@@ -33,7 +33,8 @@ def _raw(spark, folder):
     return read_table(spark, folder, "raw_quotes")
 
 
-def _universe(spark, folder):
+def configured_universe(spark: SparkSession, folder: str) -> universe.Universe:
+    """The configured bases, currencies and coins of the folder's universe_settings."""
     return universe.load_universe(read_table(spark, folder, "universe_settings"))
 
 
@@ -143,7 +144,7 @@ def round_forex_rates(spark: SparkSession, folder: str) -> DataFrame:
 def pair_rate_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Per-pair forex results that belong to configured pairs, unrounded."""
     fx = read_table(spark, folder, "forex_rates")
-    return providers.configured_forex_rates(fx, _universe(spark, folder)).select(
+    return providers.configured_forex_rates(fx, configured_universe(spark, folder)).select(
         "poll_id", "fetched_at", "base_currency", "target_currency", "rate")
 
 
@@ -163,7 +164,8 @@ def normalize_currencylayer(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_forex(spark: SparkSession, folder: str) -> DataFrame:
     return _flat(providers.forex_envelopes(read_table(spark, folder, "provider_polls"),
-                                           read_table(spark, folder, "forex_rates"), _universe(spark, folder)))
+                                           read_table(spark, folder, "forex_rates"),
+                                           configured_universe(spark, folder)))
 
 
 def normalize_coingecko(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,7 +176,7 @@ def normalize_coingecko(spark: SparkSession, folder: str) -> DataFrame:
 def _envelopes(spark, folder):
     return providers.all_envelopes(read_table(spark, folder, "provider_polls"),
                                    read_table(spark, folder, "provider_responses"),
-                                   read_table(spark, folder, "forex_rates"), _universe(spark, folder))
+                                   read_table(spark, folder, "forex_rates"), configured_universe(spark, folder))
 
 
 def union_providers(spark: SparkSession, folder: str) -> DataFrame:
@@ -346,7 +348,7 @@ def end_to_end_from_responses(spark: SparkSession, folder: str) -> DataFrame:
     from fxloom.plans.flows import end_to_end
     history_path, _report, _raw_table = end_to_end(
         spark, read_table(spark, folder, "provider_polls"), read_table(spark, folder, "provider_responses"),
-        read_table(spark, folder, "forex_rates"), _universe(spark, folder),
+        read_table(spark, folder, "forex_rates"), configured_universe(spark, folder),
         read_table(spark, folder, "quality_rules"), new_work_dir(spark, "flow"), _namespace())
     return incremental.read_history(spark, history_path)
 

@@ -52,7 +52,7 @@ def test_publish_stream_equals_batch_publish(spark, sf001):
     polls = read_table(spark, sf001, "provider_polls")
     responses = read_table(spark, sf001, "provider_responses")
     forex = read_table(spark, sf001, "forex_rates")
-    uni = jobs._universe(spark, sf001)
+    uni = jobs.configured_universe(spark, sf001)
     root = new_work_dir(spark, "test-publish")
     rows = landing_rows(polls, responses, forex)
     ns = f"rate_{uuid.uuid4().hex[:8]}"
