@@ -42,6 +42,8 @@ def main(argv=None) -> int:
     ld.add_argument("--table", default="exchange_rates")
     ld.add_argument("--checkpoint", required=True)
     ld.add_argument("--once", action="store_true", help="drain what is there and stop")
+    ld.add_argument("--max-per-trigger", type=int, default=None,
+                    help="bound each micro-batch: files of a dump, or offsets of a Kafka topic")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"fxloom-{args.cmd}").getOrCreate()
     if args.cmd == "model-run":
@@ -57,9 +59,11 @@ def main(argv=None) -> int:
         return 0 if ok else 1
     topics = args.topics.split(",")
     if args.kafka:
-        records = kafka_stream(spark, args.kafka, topics, args.starting_offsets)
+        extra = {"maxOffsetsPerTrigger": args.max_per_trigger} if args.max_per_trigger else {}
+        records = kafka_stream(spark, args.kafka, topics, args.starting_offsets, **extra)
     else:
-        records = topic_stream(spark, args.topic_dump, topics, args.starting_offsets)
+        records = topic_stream(spark, args.topic_dump, topics, args.starting_offsets,
+                               max_files_per_trigger=args.max_per_trigger)
     tables = RawTables(spark, args.namespace, args.table)
     trigger = {"availableNow": True} if args.once else None
     load_topic_to_raw(records, tables, args.checkpoint, trigger=trigger).awaitTermination()
