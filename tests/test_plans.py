@@ -36,3 +36,20 @@ def test_hash_projection_is_code_generated(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/raw_quotes.parquet")
     text = plan_text(staging.hash_keys(raw).where(F.col("hash_key").isNotNull()))
     assert "WholeStageCodegen" in text or "*(" in text
+
+
+def test_nesting_shuffles_once_after_combining(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_quotes.parquet")
+    from fxloom.operators import messages
+    text = plan_text(messages.nest_envelopes(raw))
+    # one exchange for the map-side-combined de-duplication, one for nesting
+    assert text.count("Exchange hashpartitioning") == 2
+    assert "HashAggregate(keys=[source" in text and "partial_max" in text
+
+
+def test_topic_filter_and_columns_reach_the_scan(spark, sf001):
+    from fxloom.operators import messages
+    text = plan_text(messages.flatten_messages(spark.read.parquet(f"{sf001}/rate_messages.parquet")))
+    assert "EqualTo(topic,fx_rates_live)" in text
+    assert "ReadSchema: struct<value:binary,topic:string>" in text
+    assert "Exchange" not in text
