@@ -23,11 +23,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxloom.llm.hashing import in_steps, word_hashes
 from fxloom.llm.texts import stored
 from fxloom.sources.tables import read_table
 
@@ -35,21 +34,6 @@ SHINGLE_WORDS = 4
 MIN_PERCENT = 80
 BANDS = 32
 ROWS_PER_BAND = 4
-WORDS_PER_STEP = 1_000_000
-
-
-def word_hashes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all words of the texts in a row, and where each text starts (and the last ends).
-
-    A-Z are lower-cased; words are separated by ASCII white space; null is empty."""
-    column = pa.array(texts.fillna(""), pa.large_string())
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(column))
-    flat = pieces.flatten()
-    found = np.asarray(pc.greater(pc.binary_length(flat), 0))
-    starts = np.concatenate([[0], np.cumsum(found)])[pieces.offsets.to_numpy()]
-    coded = flat.filter(pa.array(found)).dictionary_encode()
-    known = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)
-    return known[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.uint64), starts
 
 
 def shingle_sets(texts: pd.Series, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -68,14 +52,6 @@ def shingle_sets(texts: pd.Series, size: int = SHINGLE_WORDS) -> Iterator[np.nda
             yield np.zeros(0, np.uint64)
 
 
-def _in_steps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Cut batches so that their texts stay near WORDS_PER_STEP words, however long they are."""
-    for batch in batches:
-        letters = batch["text"].str.len().fillna(0).cumsum() // (6 * WORDS_PER_STEP)
-        for _, part in batch.groupby(letters.to_numpy(), sort=True):
-            yield part
-
-
 def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     """doc_id, n_shingles, digest of the set (null when empty) and its band keys (null when empty)."""
     source = np.random.default_rng(20_240_229)
@@ -84,7 +60,7 @@ def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
     shifts = source.integers(0, 2 ** 63, count, np.uint64)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _in_steps(batches):
+        for part in in_steps(batches):
             rows = []
             for doc_id, items in zip(part["doc_id"], shingle_sets(part["text"], size)):
                 if not len(items):
@@ -106,7 +82,7 @@ def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
 def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
     """The full shingle sets of some documents: id, items."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _in_steps(batches):
+        for part in in_steps(batches):
             yield pd.DataFrame({"id": part["doc_id"], "items": [x.view(np.int64) for x in shingle_sets(part["text"], size)]})
     wanted = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return wanted.mapInPandas(sets, "id long, items array<long>")

@@ -83,7 +83,7 @@ def measure(docs: DataFrame) -> DataFrame:
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("runs")).cast("long").alias("n_repeat_words"))
-    share = lambda part, whole: F.coalesce(F.col(part) / F.nullif(F.col(whole), F.lit(0)), F.lit(0.0))
+    share = lambda part, whole: F.coalesce(F.col(part) / F.nullif(F.col(whole), F.lit(0)), F.lit(0.0))
     return rows.select(
         "*", share("n_symbols", "n_words").alias("symbols_per_word"),
         share("n_capitals", "word_chars").alias("capitals_share"),

@@ -189,7 +189,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and report what each page's record holds."""
     path = new_work_dir(spark, "archive")
     write_warc(read_table(spark, sf_dir, "pages"), path)
-    page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).cast("long")
     back = read_warc(spark, path)
     return back.select(
         page("record_id").alias("page_id"),
