@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-LETTERS_PER_STEP = 6_000_000
+LETTERS_PER_STEP = 3_000_000
 
 
 def _hashes(strings: pa.Array) -> np.ndarray:
