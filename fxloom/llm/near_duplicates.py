@@ -5,15 +5,17 @@
 2. Every class gets the minima of many universal hash functions over its set,
    cut into bands; classes that agree on a band share a bucket.  At 80 %
    similarity a pair shares no bucket in fewer than one of ten million cases.
-3. Inside a bucket members are compared with one leader, never all with all.
-   Members it does not match go on to the next leader.  Similarity is computed on
-   the full shingle sets.
-4. Matches become edges; alternating large-star and small-star steps turn
-   every connected component into a star around its smallest id.
-5. A link can still be missing between two members of a bucket that ended up in
-   different components.  Distances to the leader rule out nearly all such
-   pairs (Jaccard distance obeys the triangle inequality); the rest are
-   compared as well, and the components are joined again.
+3. Signatures are compared inside each bucket, a pair only in the first bucket
+   it shares.  What leaves is not pairs but the members that have a likely
+   partner there.  Buckets of more than MEMBERS_PER_PART members are compared
+   part by part, in as many tasks.
+4. Those members meet again with their full shingle sets, at first each in the
+   one bucket where it has most likely partners.  Each is compared until all that
+   is left belongs together; only links that join two groups leave.
+5. Alternating large-star and small-star steps turn the links into stars
+   around the smallest id of every connected component.
+6. Steps 3 to 5 run once more for likely partners that are still in different
+   components, this time in every bucket they need, so that no link is missing.
 """
 
 from __future__ import annotations
@@ -34,6 +36,7 @@ SHINGLE_WORDS = 4
 MIN_PERCENT = 80
 BANDS = 32
 ROWS_PER_BAND = 4
+MEMBERS_PER_PART = 1_000
 
 
 def shingle_sets(texts: pd.Series, size: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -53,11 +56,12 @@ def shingle_sets(texts: pd.Series, size: int = SHINGLE_WORDS) -> Iterator[np.nda
 
 
 def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, n_shingles, digest of the set (null when empty) and its band keys (null when empty)."""
+    """doc_id, n_shingles, digest of the set and its bands (both null when it is empty).
+
+    A band is ROWS_PER_BAND minima of 16 bits each in one long."""
     source = np.random.default_rng(20_240_229)
-    count = BANDS * ROWS_PER_BAND
-    factors = source.integers(0, 2 ** 63, count, np.uint64) * np.uint64(2) + np.uint64(1)
-    shifts = source.integers(0, 2 ** 63, count, np.uint64)
+    factors = source.integers(0, 2 ** 63, BANDS * ROWS_PER_BAND, np.uint64) * np.uint64(2) + np.uint64(1)
+    shifts = source.integers(0, 2 ** 63, BANDS * ROWS_PER_BAND, np.uint64)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in in_steps(batches):
@@ -66,36 +70,123 @@ def fingerprints(docs: DataFrame, size: int = SHINGLE_WORDS) -> DataFrame:
                 if not len(items):
                     rows.append((doc_id, 0, None, None))
                     continue
-                minima = np.full(count, np.iinfo(np.uint64).max)
+                minima = np.full(len(factors), np.iinfo(np.uint64).max)
                 for at in range(0, len(items), 4096):  # keeps the table of hash values small
-                    values = items[at:at + 4096, None] * factors + shifts
-                    np.minimum(minima, values.min(axis=0), out=minima)
-                keys = [hashlib.blake2b(band.tobytes(), digest_size=8, salt=b"%d" % i).digest()
-                        for i, band in enumerate(minima.reshape(BANDS, ROWS_PER_BAND))]
+                    np.minimum(minima, (items[at:at + 4096, None] * factors + shifts).min(axis=0), out=minima)
+                mixed = (minima ^ (minima >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
                 rows.append((doc_id, len(items), hashlib.blake2b(items.tobytes(), digest_size=16).digest(),
-                             np.frombuffer(b"".join(keys), np.int64)))
+                             (mixed >> np.uint64(48)).astype(np.uint16).view(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "bands"])
     return docs.select("doc_id", "text").mapInPandas(
         describe, "doc_id long, n_shingles long, digest binary, bands array<long>")
 
 
-def _sets_of(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
-    """The full shingle sets of some documents: id, items."""
+def with_full_sets(docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
+    """The full shingle set of every member (bucket, id): bucket, items, id."""
     def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in in_steps(batches):
-            yield pd.DataFrame({"id": part["doc_id"], "items": [x.view(np.int64) for x in shingle_sets(part["text"], size)]})
-    wanted = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return wanted.mapInPandas(sets, "id long, items array<long>")
+            rows = [(bucket, doc_id, items.tobytes()) for doc_id, buckets, items
+                    in zip(part["doc_id"], part["buckets"], shingle_sets(part["text"], size)) for bucket in buckets]
+            yield pd.DataFrame(rows, columns=["bucket", "id", "items"])
+    wanted = members.groupBy(F.col("id").alias("doc_id")).agg(F.collect_set("bucket").alias("buckets"))
+    return (docs.select("doc_id", "text").join(wanted, "doc_id").dropDuplicates(["doc_id"])
+            .mapInPandas(sets, "bucket long, id long, items binary"))
+
+
+def by_bucket(rows: DataFrame, work, schema: str) -> DataFrame:
+    """Apply `work` to each bucket's rows (a DataFrame) as they stream by in order of bucket."""
+    def buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = None
+        for batch in batches:
+            waiting = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+            bucket = waiting["bucket"].to_numpy()
+            edges = np.flatnonzero(np.diff(bucket)) + 1
+            if len(edges):
+                yield work(waiting.iloc[:edges[-1]], np.concatenate([[0], edges]))
+                waiting = waiting.iloc[edges[-1]:]
+        if waiting is not None and len(waiting):
+            yield work(waiting, np.array([0, len(waiting)]))
+    return rows.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(buckets, schema)
+
+
+def shared_bands(classes: DataFrame) -> DataFrame:
+    """The bands (id, band, key, members) that classes (id, bands) share with others."""
+    rows = classes.select("id", F.posexplode("bands").alias("band", "key"))
+    sizes = rows.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
+    return rows.join(sizes, ["band", "key"])
+
+
+def as_buckets(shared: DataFrame, classes: DataFrame) -> DataFrame:
+    """Shared bands with what the classes (id, component, n_shingles, bands) hold, dealt into buckets.
+
+    A large bucket is cut into parts; every two of its parts meet in a bucket of their own (crossing)."""
+    parts = F.ceil(F.col("members") / MEMBERS_PER_PART).cast("int")
+    rows = shared.withColumn("part", F.pmod(F.xxhash64("id"), parts).cast("int"))
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    low, high = F.least("part", "other"), F.greatest("part", "other")
+    return rows.select("id", F.xxhash64("band", "key", low, high).alias("bucket"), "band", "part",
+                       (low != high).alias("crossing")).join(classes, "id")
+
 
+def likely_members(shared: DataFrame, min_percent: int) -> DataFrame:
+    """The members of each bucket with likely partners of other components there that they meet in no earlier band.
 
-def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add common (shingles in both sets) and total (in either) to pairs a, b."""
-    left = sets.select(F.col("id").alias("a"), F.col("items").alias("items_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("items").alias("items_b"))
-    both = pairs.join(left, "a").join(right, "b")
-    common = F.size(F.array_intersect("items_a", "items_b"))
-    return (both.select("a", "b", common.alias("common"), (F.size("items_a") + F.size("items_b")).alias("sizes"))
-            .select("a", "b", "common", (F.col("sizes") - F.col("common")).alias("total")))
+    Returns bucket, id and partners, their number."""
+    least = min_percent / 100 - 5 * np.sqrt(min_percent / 100 * (1 - min_percent / 100) / (BANDS * ROWS_PER_BAND))
+
+    def choose(rows: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
+        bands = np.stack(rows["bands"].to_numpy())
+        minima = np.ascontiguousarray(bands).view(np.uint16)
+        size, part = rows["n_shingles"].to_numpy(), rows["part"].to_numpy()
+        band, crossing = rows["band"].to_numpy(), rows["crossing"].to_numpy()
+        component, partners = rows["component"].to_numpy(), np.zeros(len(rows), np.int64)
+        for start, stop in zip(edges, [*edges[1:], len(rows)]):
+            for i in range(start, stop - 1):
+                later = i + 1 + np.flatnonzero(component[i + 1:stop] != component[i])
+                later = later[(bands[later] == bands[i]).argmax(axis=1) == band[i]]
+                later = later[((part[later] != part[i]) == crossing[i])
+                              & (100 * np.minimum(size[later], size[i]) >= min_percent * np.maximum(size[later], size[i]))]
+                later = later[(minima[later] == minima[i]).mean(axis=1) >= least]
+                partners[i] += len(later)
+                partners[later] += 1
+        return rows[["bucket", "id"]].assign(partners=partners)[partners > 0]
+    return by_bucket(shared, choose, "bucket long, id long, partners long")
+
+
+def confirmed_links(members: DataFrame, min_percent: int) -> DataFrame:
+    """Links (a, b) that join the members (bucket, id, items) of each bucket into its groups of near copies."""
+    def link(rows: pd.DataFrame, edges: np.ndarray) -> pd.DataFrame:
+        ids, links = rows["id"].to_numpy(), []
+        for start, stop in zip(edges, [*edges[1:], len(rows)]):
+            if stop - start > 1:
+                found = _links([np.frombuffer(x, np.uint64) for x in rows["items"].iloc[start:stop]], min_percent)
+                links += [(ids[start + a], ids[start + b]) for a, b in found]
+        return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+    return by_bucket(members, link, "a long, b long")
+
+
+def _links(sets: list[np.ndarray], min_percent: int) -> list[tuple[int, int]]:
+    """A spanning forest of the sets' similarity graph.
+
+    One set at a time is compared with all others, until the sets not yet
+    compared are all in one group and nothing can be missing."""
+    sizes = np.array([len(s) for s in sets])
+    shingles, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    starts = np.cumsum(sizes) - sizes
+    group, open_, links = np.arange(len(sets)), np.ones(len(sets), bool), []
+    while True:
+        groups, counts = np.unique(group[open_], return_counts=True)
+        if len(groups) < 2:
+            return links
+        i = np.flatnonzero(open_ & (group == groups[counts.argmin()]))[0]
+        open_[i] = False
+        held = np.zeros(len(shingles), np.int64)
+        held[codes[starts[i]:starts[i] + sizes[i]]] = 1
+        common = np.add.reduceat(held[codes], starts)
+        for j in np.flatnonzero(100 * common >= min_percent * (sizes + sizes[i] - common)):
+            if group[j] != group[i]:
+                links.append((i, j))
+                group[group == group[j]] = group[i]
 
 
 def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
@@ -135,44 +226,21 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
     common to both.  Null or blank texts have no shingles and stay alone.  Rows
     that repeat an id are one document; rows without an id stay alone and are kept."""
     prints = stored(spark, fingerprints(docs, shingle_words), "fingerprints")
-    copies = prints.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("class"))
-    classes = prints.join(copies.select(F.col("class").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    bands = classes.select(F.col("doc_id").alias("id"), F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("other")).where("leader != other")
-    members = stored(spark, bands.join(shared.select("band"), "band"), "buckets")
-    sets = stored(spark, _sets_of(docs, members.select(F.col("id").alias("doc_id")), shingle_words), "shingle-sets")
-
-    # Compare members with their bucket's leader; those it does not match wait for the next leader.
-    waiting, compared, first = members, None, None
-    matches = F.expr(f"100 * common >= {min_percent} * total")
-    while True:
-        leaders = waiting.groupBy("band").agg(F.min("id").alias("a"))
-        led = waiting.join(leaders, "band").where("id != a").select("band", "a", F.col("id").alias("b"))
-        new = led.select("a", "b").distinct()
-        new = new if compared is None else new.join(compared, ["a", "b"], "left_anti")
-        results = stored(spark, compare(new, sets), "compared")
-        compared = results if compared is None else compared.union(results)
-        judged = led.join(compared, ["a", "b"])
-        first = first or stored(spark, judged.select("band", "b", (1 - F.col("common") / F.col("total")).alias("distance"))
-                                .union(leaders.select("band", "a", F.lit(0.0))), "distances")
-        waiting = stored(spark, judged.where(~matches).select(F.col("b").alias("id"), "band"), "unmatched")
-        if waiting.groupBy("band").count().where("count > 1").isEmpty():
-            break
-    components = connected_components(spark, compared.where(matches))
-
-    # Members of one bucket in different components that the leader's distances cannot tell apart.
-    apart = _labelled(first.withColumnRenamed("b", "id"), components, "id", "component")
-    mixed = apart.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi").select("band")
-    apart = apart.join(mixed, "band")
-    one = apart.select("band", F.col("id").alias("a"), F.col("component").alias("ca"), F.col("distance").alias("da"))
-    two = apart.select("band", F.col("id").alias("b"), F.col("component").alias("cb"), F.col("distance").alias("db"))
-    reach = 1 - min_percent / 100 + 1e-9
-    missing = (one.join(two, "band").where((F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb"))
-                                           & (F.abs(F.col("da") - F.col("db")) <= reach) & (F.col("da") + F.col("db") > 0))
-               .select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"))
-    late = stored(spark, compare(missing, sets).where(matches), "late-links")
+    known = prints.where("digest is not null and doc_id is not null")
+    copies = known.groupBy("digest").agg(F.min("doc_id").alias("class"), F.first("n_shingles").alias("n_shingles"),
+                                         F.first("bands").alias("bands"))
+    classes = copies.select(F.col("class").alias("id"), "n_shingles", "bands")
+    shared = stored(spark, shared_bands(classes), "shared-bands")
+    likely = likely_members(as_buckets(shared, classes.withColumn("component", F.col("id"))), min_percent)
+    best = likely.groupBy("id").agg(F.max_by("bucket", F.struct("partners", "bucket")).alias("bucket"))
+    links = stored(spark, confirmed_links(with_full_sets(docs, best, shingle_words), min_percent), "links")
+    components = connected_components(spark, links)
+
+    apart = as_buckets(shared, _labelled(classes, components, "id", "component"))
+    late = with_full_sets(docs, likely_members(apart, min_percent), shingle_words)
+    late = stored(spark, confirmed_links(late, min_percent), "late-links")
     if not late.isEmpty():
-        components = connected_components(spark, compared.where(matches).union(late))
+        components = connected_components(spark, links.union(late))
 
     grouped = _labelled(copies, components, "class", "component_id").select("digest", "component_id")
     smallest = F.coalesce("component_id", "doc_id")
