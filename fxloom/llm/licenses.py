@@ -55,8 +55,8 @@ compliance with the License. You may obtain a copy of the License at http://www.
 
 
 def canonical(text: Column) -> Column:
-    """Lower case, no copyright lines, only letters and digits, one spelling, single spaces."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[\s#*/;-]*(copyright\b|\(c\)|©)[^\n]*$", " ")
+    """Lower case, no copyright lines (the word with a sign or a year), only letters and digits, one spelling, single spaces."""
+    plain = F.regexp_replace(F.lower(text), r"(?m)^[\s#*/;-]*(copyright[ \t]+(\(c\)|©|\d{4})|\(c\)|©)[^\n]*$", " ")
     words = F.split(F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), " ")
     standard = F.create_map(*[F.lit(x) for pair in SPELLINGS.items() for x in pair])
     return F.array_join(F.transform(words, lambda w: F.coalesce(F.element_at(standard, w), w)), " ")
