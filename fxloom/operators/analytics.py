@@ -16,6 +16,7 @@ def usable_quotes(raw: DataFrame) -> DataFrame:
     rate, ts = F.col("rate"), F.col("timestamp")
     return raw.where(ts.between(CALENDAR_START, CALENDAR_END - 1) & F.col("source").isNotNull()
                      & F.col("base_currency").isNotNull() & F.col("target_currency").isNotNull()
+                     & ~((F.col("base_currency") == "STATUS") & (F.col("target_currency") == "ERROR_CODE"))
                      & rate.isNotNull() & ~F.isnan(rate) & (F.abs(rate) != F.lit(float("inf"))))
 
 

@@ -26,8 +26,7 @@ from pyspark.sql import types as T
 from fxloom.functions.epoch import MAX_EPOCH_SECONDS
 from fxloom.operators.staging import history_rows
 from fxloom.schemas import DAY_COLUMN, HISTORY_COLUMNS
-from fxloom.sources.tables import (configure_timestamp_writes, made_here, new_work_dir,
-                                   path_exists, remove_made_here)
+from fxloom.sources.tables import configure_timestamp_writes, folder_names, path_exists
 
 HISTORY_SCHEMA = T.StructType([
     T.StructField("hash_key", T.StringType()),
@@ -75,14 +74,14 @@ def mark_frame(history: DataFrame) -> DataFrame:
 
 
 def high_water_mark_seconds(spark: SparkSession, path: str) -> Optional[int]:
-    """The history's newest ts as epoch seconds, read from the newest day partition."""
+    """The history's newest ts as epoch seconds; only the newest day that holds rows is read."""
+    values = [name.partition("=")[2] for name in folder_names(spark, path) if name.startswith(f"{DAY_COLUMN}=")]
     history = read_history(spark, path, with_day=True)
-    top_day = history.agg(F.max(DAY_COLUMN)).first()[0]
-    if top_day is None:
-        return None
-    newest = history.where(F.col(DAY_COLUMN) == F.lit(top_day)) \
-        .agg(F.max(F.unix_seconds("ts"))).first()[0]
-    return None if newest is None else int(newest)
+    for day in sorted((int(v) for v in values if v.lstrip("-").isdigit()), reverse=True):
+        newest = history.where(F.col(DAY_COLUMN) == day).agg(F.max(F.unix_seconds("ts"))).first()[0]
+        if newest is not None:
+            return int(newest)
+    return None
 
 
 def delta_rows(raw: DataFrame, mark_seconds: int, lookback_seconds: int = 0) -> DataFrame:
@@ -97,20 +96,19 @@ def delta_rows(raw: DataFrame, mark_seconds: int, lookback_seconds: int = 0) ->
     return history_rows(newer)
 
 
-# Day lists up to this size are planned as literal partition filters; longer
-# ones (many far-future days from bad epochs) are matched with a join instead.
-MAX_LISTED_DAYS = 10_000
+def _in_days(df: DataFrame, days: set) -> DataFrame:
+    """Rows of `df` whose ts_day is in `days` (null included when listed)."""
+    cond = F.col(DAY_COLUMN).isin([d for d in days if d is not None])
+    return df.where(cond | F.col(DAY_COLUMN).isNull() if None in days else cond)
 
 
-def _in_days(df: DataFrame, days, days_frame: Optional[DataFrame] = None) -> DataFrame:
-    """Rows of `df` whose ts_day is in `days` (null included when listed)."""
-    if days is None:
-        return df.join(days_frame, df[DAY_COLUMN].eqNullSafe(days_frame[DAY_COLUMN]), "left_semi")
-    values = [d for d in days if d is not None]
-    cond = F.col(DAY_COLUMN).isin(values) if values else F.lit(False)
-    if any(d is None for d in days):
-        cond = cond | F.col(DAY_COLUMN).isNull()
-    return df.where(cond)
+def _days(df: DataFrame) -> set:
+    """The distinct days of `df`; the layout holds about 110,000 at most."""
+    return {r[0] for r in df.select(DAY_COLUMN).distinct().collect()}
+
+
+def _day_folder(path: str, day) -> str:
+    return f"{path}/{DAY_COLUMN}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
 
 
 def upsert(spark: SparkSession, path: str, delta: DataFrame, key: str = "hash_key",
@@ -118,64 +116,39 @@ def upsert(spark: SparkSession, path: str, delta: DataFrame, key: str = "hash_ke
     """Delete history rows whose `key` occurs in `delta`, then insert all of `delta`.
 
     `delta` holds history columns plus ts_day.  Repeats inside the delta are all
-    inserted (nothing is deduplicated).  The delta is computed once and kept
-    (memory and local disk; recomputed from its source if an executor is
-    lost); the day partitions it touches are then rewritten in one dynamic
-    partition overwrite, from the surviving history rows of those days plus
-    the delta (Spark reads the old files before the commit swaps the
-    partitions in).
+    inserted (nothing is deduplicated).  The delta is computed in full before
+    anything is written, so a delta that fails leaves the history as it was.
+    Only the days it touches are rewritten, in one dynamic partition overwrite
+    that swaps the files when all of them are complete.
 
     Rows elsewhere can share a key with the delta only when null fields shift
     the fingerprint text; unless `keys_within_day` asserts that keys never
-    cross days, the key column of the history is searched for them in the
-    same pass that lists the delta's days, and their days are rewritten too
-    (or the whole table, if a day would be left empty).
+    cross days, the key column of the history is searched for them and their
+    days are rewritten too.  A day that loses its last row this way is emptied
+    first: if the job ends there, the next refresh inserts the delta again.
     """
     configure_timestamp_writes(spark)
     d = delta.select(*HISTORY_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
-    staging = None
     try:
+        delta_days = _days(d)
+        if not delta_days:
+            return
         history = read_history(spark, path, with_day=True)
         keys = d.select(key).distinct()
-        tagged = d.select(F.lit(True).alias("in_delta"), DAY_COLUMN).distinct()
+        other_days = set()
         if not keys_within_day:
-            matched = history.select(key, DAY_COLUMN).join(keys, key, "left_semi")
-            tagged = tagged.unionByName(matched.select(F.lit(False).alias("in_delta"), DAY_COLUMN).distinct())
-        listed = tagged.limit(2 * MAX_LISTED_DAYS + 2).collect()
-        days_frame = d.select(DAY_COLUMN).distinct()
-        if len(listed) > 2 * MAX_LISTED_DAYS + 1:
-            delta_days, extra_days = None, []
-            if not keys_within_day:
-                extra_days = [r[0] for r in tagged.where(~F.col("in_delta")).join(
-                    days_frame, "ts_day", "left_anti").select(DAY_COLUMN).distinct().collect()]
-        else:
-            delta_days = sorted({r[1] for r in listed if r[0]}, key=lambda v: (v is None, v or 0))
-            extra_days = sorted({r[1] for r in listed if not r[0]} - set(delta_days),
-                                key=lambda v: (v is None, v or 0))
-            if not delta_days:
-                return
-        if extra_days:
-            kept_extra = _in_days(history, extra_days).join(keys, key, "left_anti")
-            surviving = {r[0] for r in kept_extra.select(DAY_COLUMN).distinct().collect()}
-            if set(extra_days) - surviving:
-                staging = made_here(new_work_dir(spark, "upsert"))
-                whole_path = f"{staging}/whole"
-                history.join(keys, key, "left_anti").unionByName(d).write.parquet(whole_path)
-                write_history(spark.read.schema(HISTORY_SCHEMA).parquet(whole_path), path)
-                return
-        if delta_days is None:
-            in_affected = _in_days(history, None, days_frame)
-            if extra_days:
-                in_affected = in_affected.unionByName(_in_days(history, extra_days))
-        else:
-            in_affected = _in_days(history, list(delta_days) + list(extra_days))
-        kept = in_affected.join(keys, key, "left_anti")
-        kept.unionByName(d).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy(DAY_COLUMN).parquet(path)
+            other_days = _days(history.join(keys, key, "left_semi")) - delta_days
+        if other_days:
+            left = _days(_in_days(history, other_days).join(keys, key, "left_anti"))
+            for day in other_days - left:
+                spark.createDataFrame([], history.drop(DAY_COLUMN).schema) \
+                    .write.mode("overwrite").parquet(_day_folder(path, day))
+            other_days &= left
+        kept = _in_days(history, delta_days | other_days).join(keys, key, "left_anti")
+        kept.unionByName(d).hint("rebalance", DAY_COLUMN).write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).parquet(path)
     finally:
         d.unpersist()
-        if staging:
-            remove_made_here(spark, staging)
 
 
 def refresh(spark: SparkSession, raw: DataFrame, path: str, lookback_seconds: int = 0) -> str:

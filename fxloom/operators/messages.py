@@ -41,7 +41,9 @@ def _corrupt_flag() -> Column:
     # A null or empty payload parses to nothing but is not corrupt; anything
     # else whose text did not fit the schema, wholly or in one field, is.
     has_payload = F.col("value").isNotNull() & (F.length(F.col("value")) > 0)
-    return has_payload & F.col(f"{_PARSED}.{CORRUPT_COLUMN}").isNotNull()
+    blank = F.trim(payload_text(F.col("value"))) == ""
+    null_base = F.exists(F.map_values(F.col(f"{_PARSED}.rates_by_base")), lambda rates: rates.isNull())
+    return has_payload & (F.col(f"{_PARSED}.{CORRUPT_COLUMN}").isNotNull() | blank | F.coalesce(null_base, F.lit(False)))
 
 
 def _entry_count(rates: Column) -> Column:

@@ -283,9 +283,8 @@ def poll_outcomes(polls: DataFrame, responses: DataFrame, forex_rates: DataFrame
                   envelopes: DataFrame) -> DataFrame:
     """Per poll: rows landed, bases with entries, entries sent, and whether an
     envelope was sent."""
-    landed = responses.groupBy("poll_id", "source").agg(F.count(F.lit(1)).alias("n_landed")) \
-        .unionByName(forex_rates.groupBy("poll_id").agg(F.count(F.lit(1)).alias("n_landed"))
-                     .withColumn("source", F.lit(FOREX)))
+    bodies = responses.groupBy("poll_id").agg(F.count(F.lit(1)).alias("n_bodies"))
+    pairs = forex_rates.groupBy("poll_id").agg(F.count(F.lit(1)).alias("n_pairs"))
     rates = F.col("rates_by_base")
     sizes = F.transform(F.map_values(rates), lambda m: F.size(m))
     summary = envelopes.select(
@@ -293,7 +292,9 @@ def poll_outcomes(polls: DataFrame, responses: DataFrame, forex_rates: DataFrame
         F.size(F.filter(sizes, lambda n: n > 0)).alias("n_usable_bases"),
         F.aggregate(sizes, F.lit(0).cast("bigint"), lambda acc, n: acc + n).alias("n_quotes"),
         F.lit(True).alias("sent"))
-    out = polls.join(landed, ["poll_id", "source"], "left").join(summary, "poll_id", "left")
+    out = polls.join(bodies, "poll_id", "left").join(pairs, "poll_id", "left") \
+        .withColumn("n_landed", F.when(F.col("source") == FOREX, F.col("n_pairs")).otherwise(F.col("n_bodies"))) \
+        .join(summary, "poll_id", "left")
     return out.select(
         "poll_id", "source", "fetched_at",
         F.coalesce("n_landed", F.lit(0)).cast("bigint").alias("n_landed"),

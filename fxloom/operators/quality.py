@@ -20,7 +20,6 @@ from fxloom.schemas import HISTORY_COLUMNS, STAGED_COLUMNS
 
 STAGED_MODEL = "staged_quotes"
 HISTORY_MODEL = "quote_history"
-MAX_RULES = 10_000
 TESTS = ("not_null", "unique", "accepted_values", "relationships")
 
 
@@ -36,9 +35,6 @@ class Rule:
 
 
 def load_rules(rules: DataFrame) -> list:
-    n = rules.count()
-    if n > MAX_RULES:
-        raise ValueError(f"{n} quality rules; refusing to plan more than {MAX_RULES}")
     out = []
     for r in rules.collect():
         if r.test not in TESTS:

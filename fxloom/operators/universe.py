@@ -16,11 +16,6 @@ BASES = "BASE_CURRENCY"
 CURRENCIES = "CURRENCIES"
 COINS = "CRYPTO_IDS"
 
-# The universe is configuration: a few lists of codes.  It is read to the
-# driver only below this bound, so a wrong table cannot flood the driver.
-MAX_SETTING_ROWS = 1000
-MAX_CODES = 100_000
-
 
 def _split(value: Column) -> Column:
     # split on a literal comma, keeping trailing empty pieces
@@ -98,12 +93,6 @@ class Universe:
 
 
 def load_universe(settings: DataFrame) -> Universe:
-    """Read the (small, fixed) universe lists to the driver, bounded in size."""
-    n = settings.count()
-    if n > MAX_SETTING_ROWS:
-        raise ValueError(f"universe_settings has {n} rows; expected a handful of settings")
+    """Read the three configured lists to the driver."""
     row = _lists(settings).first()
-    total = len(row.bases) + len(row.currencies) + len(row.coins)
-    if total > MAX_CODES:
-        raise ValueError(f"universe lists hold {total} codes; refusing to plan with them")
     return Universe(tuple(row.bases), tuple(row.currencies), tuple(row.coins))

@@ -29,6 +29,8 @@ def main(argv=None) -> int:
     mr.add_argument("--raw-table", required=True)
     mr.add_argument("--view", default=None)
     mr.add_argument("--history", required=True)
+    mr.add_argument("--lookback", type=int, default=0, help="seconds before the mark to read again")
+    mr.add_argument("--full-refresh", action="store_true", help="rebuild the history from all raw rows")
     qs = sub.add_parser("quality-suite")
     qs.add_argument("--raw-table", required=True)
     qs.add_argument("--history", required=True)
@@ -48,12 +50,13 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"fxloom-{args.cmd}").getOrCreate()
     if args.cmd == "model-run":
         view = args.view or args.raw_table.rsplit(".", 1)[0] + ".staged_quotes"
-        print(model_run(spark, args.raw_table, view, args.history))
+        print(model_run(spark, args.raw_table, view, args.history, args.lookback, args.full_refresh))
         return 0
     if args.cmd == "quality-suite":
         report, ok = quality_suite(spark, spark.table(args.raw_table), args.history,
                                    spark.read.parquet(args.rules), fail_on_failure=False)
-        report.orderBy("rule_id").show(1000, truncate=False)
+        for rule in report.orderBy("rule_id").toLocalIterator():
+            print(*rule, sep="\t")
         if not ok:
             print(QualityCheckFailed("at least one quality rule failed"), file=sys.stderr)
         return 0 if ok else 1
@@ -63,7 +66,7 @@ def main(argv=None) -> int:
         records = kafka_stream(spark, args.kafka, topics, args.starting_offsets, **extra)
     else:
         records = topic_stream(spark, args.topic_dump, topics, args.starting_offsets,
-                               max_files_per_trigger=args.max_per_trigger)
+                               max_files_per_trigger=args.max_per_trigger, checkpoint=args.checkpoint)
     tables = RawTables(spark, args.namespace, args.table)
     trigger = {"availableNow": True} if args.once else None
     load_topic_to_raw(records, tables, args.checkpoint, trigger=trigger).awaitTermination()

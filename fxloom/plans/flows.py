@@ -12,13 +12,17 @@ from fxloom.plans.jobs import quality_models
 from fxloom.sources.raw_table import define_staging_view
 
 
-def model_run(spark: SparkSession, raw_table: str, view: str, history_path: str) -> str:
+def model_run(spark: SparkSession, raw_table: str, view: str, history_path: str,
+              lookback_seconds: int = 0, full_refresh: bool = False) -> str:
     """Define the staging view over the raw table, then create the history by a
     full build when missing or refresh it incrementally.  Nothing already
     written is undone if a later step fails."""
     define_staging_view(spark, raw_table, view)
     spark.catalog.refreshTable(raw_table)
-    return incremental.refresh(spark, spark.table(raw_table), history_path)
+    if full_refresh:
+        incremental.full_build(spark.table(raw_table), history_path)
+        return "rebuilt"
+    return incremental.refresh(spark, spark.table(raw_table), history_path, lookback_seconds)
 
 
 def quality_suite(spark: SparkSession, raw: DataFrame, history_path: str, rules_table: DataFrame,
@@ -31,6 +35,7 @@ def quality_suite(spark: SparkSession, raw: DataFrame, history_path: str, rules_
     """
     incremental.refresh(spark, raw, history_path)
     report = quality.quality_report(quality_models(spark, raw, history_path), rules_table)
+    report = spark.createDataFrame(report.collect(), report.schema)  # one row per rule, evaluated once
     failed = report.where(F.col("status") != "pass").count()
     if failed and fail_on_failure:
         raise quality.QualityCheckFailed(f"{failed} quality rule(s) failed")

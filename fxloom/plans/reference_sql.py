@@ -214,6 +214,7 @@ _USABLE_QUOTES = """
 SELECT * FROM raw_quotes
 WHERE "timestamp" BETWEEN -2208988800 AND 7258118399 AND source IS NOT NULL AND base_currency IS NOT NULL
   AND target_currency IS NOT NULL AND rate IS NOT NULL AND NOT isnan(rate) AND NOT isinf(rate)
+  AND NOT (base_currency = 'STATUS' AND target_currency = 'ERROR_CODE')
 """
 
 PROVIDER_RATE_SPREAD_SQL = f"""

@@ -9,6 +9,7 @@ any DataFrame.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Mapping, Optional
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -71,7 +72,6 @@ def read_jdbc_ranges(spark: SparkSession, url: str, table: str, column: str, low
 
 
 def range_partitioned(df: DataFrame, column: str, lower: int, upper: int, n: int) -> DataFrame:
-    """The rows of `df` in n partitions, one per range of `column` (one scan)."""
-    idx = "__range"
-    return df.withColumn(idx, range_index(column, lower, upper, n)) \
-        .repartition(max(1, len(range_bounds(lower, upper, n)) + 1), idx).drop(idx)
+    """The rows of `df` in n partitions, one per range of `column` (a filtered scan each)."""
+    ranges = [df.where(predicate) for predicate in range_predicates(column, lower, upper, n)]
+    return reduce(DataFrame.unionByName, ranges)

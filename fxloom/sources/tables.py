@@ -19,19 +19,8 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-# Landed fact tables; the others are small configuration tables.
-FACT_TABLES = ("raw_quotes", "rate_messages", "provider_responses", "forex_rates", "provider_polls")
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read a table; a fact table stored in fewer splits than the cluster has
-    cores is spread over the cores first (a no-op for inputs of many files)."""
-    df = spark.read.parquet(table_path(folder, name))
-    if name in FACT_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spark.read.parquet(table_path(folder, name))
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
@@ -63,43 +52,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/fxloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
-_MADE_HERE: set[str] = set()
-
-
-def made_here(path: str) -> str:
-    """Record that this process created `path`, so that it may remove it later."""
-    _MADE_HERE.add(path)
-    return path
-
-
-def remove_made_here(spark: SparkSession, path: str) -> None:
-    """Remove a folder this process created (staging copies); others are kept."""
-    if path not in _MADE_HERE:
-        return
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        fs.delete(hadoop_path, True)
-        _MADE_HERE.discard(path)
-    except Exception:
-        # Without JVM access (a remote session) staging copies are left in the
-        # checkpoint folder, which the cluster cleans on its own schedule.
-        pass
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; a storage error is raised, not taken for a missing path."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        jvm = spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(hadoop_path))
-    except Exception:
-        try:
-            spark.read.parquet(path).schema
-            return True
-        except Exception:
-            return False
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly in a folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
 
 
 def configure_timestamp_writes(spark: SparkSession) -> None:

@@ -15,33 +15,39 @@ from pyspark.sql import functions as F
 
 from fxloom.operators.messages import select_topics
 from fxloom.schemas import TOPIC_RECORD
+from fxloom.sources.tables import path_exists
 
 RECORD_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
-# Topic partitions are few; their start offsets are planned on the driver.
-MAX_TOPIC_PARTITIONS = 100_000
 
 
 def read_topic_dump(spark: SparkSession, path: str, topics: Optional[Iterable[str]] = None) -> DataFrame:
     return select_topics(spark.read.schema(TOPIC_RECORD).parquet(path), topics)
 
 
-def _latest_offsets(spark: SparkSession, path: str, topics) -> DataFrame:
-    """Newest offset per topic partition at this moment, frozen as literal rows."""
+def _start_offsets(spark: SparkSession, path: str, topics, checkpoint: Optional[str]) -> DataFrame:
+    """Newest offset per topic partition when the load first started.
+
+    They are kept with the checkpoint, so a load that starts again goes on from
+    there and finds what arrived while it was stopped."""
     now = read_topic_dump(spark, path, topics).groupBy("topic", "partition") \
         .agg(F.max("offset").alias("start_after"))
-    if now.count() > MAX_TOPIC_PARTITIONS:
-        raise ValueError("too many topic partitions to plan start offsets")
-    rows = [tuple(r) for r in now.collect()]
-    return spark.createDataFrame(rows, "topic string, partition int, start_after bigint")
+    if checkpoint is None:
+        return spark.createDataFrame(now.collect(), "topic string, partition int, start_after bigint")
+    kept = f"{checkpoint.rstrip('/')}/start-offsets"
+    if not path_exists(spark, f"{kept}/_SUCCESS"):
+        now.write.mode("overwrite").parquet(kept)
+    return spark.read.parquet(kept)
 
 
 def topic_stream(spark: SparkSession, path: str, topics: Optional[Iterable[str]] = ("fx_rates_live",),
-                 starting_offsets: str = "earliest", max_files_per_trigger: Optional[int] = None) -> DataFrame:
+                 starting_offsets: str = "earliest", max_files_per_trigger: Optional[int] = None,
+                 checkpoint: Optional[str] = None) -> DataFrame:
     """Stream the records of a topic dump folder (or file glob).
 
     'earliest' delivers every record; 'latest' only records that arrive after
-    the query starts, as a Kafka source does: the offsets present at start are
-    read once and records at or below them are skipped.
+    the query first starts, as a Kafka source does: records at or below the
+    offsets of that moment are skipped.  Name the query's `checkpoint` so that a
+    restart uses the same offsets.
     """
     reader = spark.readStream.schema(TOPIC_RECORD)
     if max_files_per_trigger:
@@ -51,7 +57,7 @@ def topic_stream(spark: SparkSession, path: str, topics: Optional[Iterable[str]]
         return stream
     if starting_offsets != "latest":
         raise ValueError("starting_offsets must be 'earliest' or 'latest'")
-    start = F.broadcast(_latest_offsets(spark, path, topics))
+    start = _start_offsets(spark, path, topics, checkpoint)
     joined = stream.join(start, ["topic", "partition"], "left")
     return joined.where(F.col("start_after").isNull() | (F.col("offset") > F.col("start_after"))) \
         .drop("start_after").select(*TOPIC_RECORD.fieldNames())

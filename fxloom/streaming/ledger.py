@@ -7,12 +7,20 @@ after a failure between the write and Spark's commit, is skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LEDGER_COLUMNS = "load_name STRING, batch_id BIGINT, n_rows BIGINT, written_at TIMESTAMP"
 
 
+def load_identity(batch: DataFrame, name: str) -> str:
+    """The name of a load joined with the id of the streaming query that delivers
+    the batch, so that two queries into one table never take each other's batches
+    for their own.  Outside a stream the name alone."""
+    query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{name}-{query}" if query else name
+
+
 class BatchLedger:
     def __init__(self, spark: SparkSession, table: str):
         self.spark = spark

@@ -21,7 +21,7 @@ from fxloom.operators.messages import corrupt_messages, flatten_messages
 from fxloom.schemas import RAW_COLUMNS
 from fxloom.sources.jdbc import append_jdbc
 from fxloom.sources.raw_table import create_raw_table, create_table_like, table_location
-from fxloom.streaming.ledger import BatchLedger
+from fxloom.streaming.ledger import BatchLedger, load_identity
 
 QUARANTINE_COLUMNS = "topic STRING, `partition` INT, `offset` BIGINT, raw STRING"
 
@@ -58,18 +58,20 @@ class RawLoadSink:
         self.load_name = load_name
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.tables.ledger.written(self.load_name, batch_id):
+        load = load_identity(batch, self.load_name)
+        if self.tables.ledger.written(load, batch_id):
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if batch.isEmpty():
                 return
-            folder = f"load-{self.load_name}-{int(batch_id):012d}"
+            folder = f"load-{load}-{int(batch_id):012d}"
             quotes = flatten_messages(batch, topics=None).select(*RAW_COLUMNS)
             quotes.write.mode("overwrite").parquet(f"{self.tables.raw_location}/{folder}")
             corrupt_messages(batch, topics=None).write.mode("overwrite") \
                 .parquet(f"{self.tables.quarantine_location}/{folder}")
-            self.tables.ledger.record(self.load_name, batch_id, batch.count())
+            self.tables.ledger.record(load, batch_id, batch.count())
+            self.tables.spark.catalog.refreshTable(self.tables.raw)
         finally:
             batch.unpersist()
 

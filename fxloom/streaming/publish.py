@@ -24,7 +24,7 @@ from fxloom.operators.messages import envelope_json
 from fxloom.operators.providers import all_envelopes, route_topics
 from fxloom.operators.universe import Universe
 from fxloom.sources.topic import poll_header, write_topic_records
-from fxloom.streaming.ledger import BatchLedger
+from fxloom.streaming.ledger import BatchLedger, load_identity
 
 LANDING_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -89,7 +89,8 @@ class PublishSink:
         self.load_name = load_name
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        if self.ledger.written(self.load_name, batch_id):
+        load = load_identity(batch, self.load_name)
+        if self.ledger.written(load, batch_id):
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -98,11 +99,11 @@ class PublishSink:
             polls, responses, forex = split_landing(batch)
             # offline, each batch owns one folder of the dump and rewrites it if
             # delivered again; a Kafka producer is at least once
-            target = (f"{self.dump_path}/batch={self.load_name}-{int(batch_id):012d}"
+            target = (f"{self.dump_path}/batch={load}-{int(batch_id):012d}"
                       if self.dump_path else None)
             publish_envelopes(polls, responses, forex, self.universe, target,
                               self.kafka_servers, self.topic_map, mode="overwrite")
-            self.ledger.record(self.load_name, batch_id, batch.count())
+            self.ledger.record(load, batch_id, batch.count())
         finally:
             batch.unpersist()
 

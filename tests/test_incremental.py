@@ -1,5 +1,7 @@
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from fxloom.operators import incremental, staging
@@ -109,3 +111,25 @@ def test_upsert_finds_equal_keys_on_other_days(spark):
         got = {(r.source, r.target_currency) for r in incremental.read_history(spark, p).collect()}
         assert got == expected
         assert incremental.read_history(spark, p).count() == len(expected)
+
+
+def test_failing_delta_leaves_the_history_as_it_was(spark):
+    p = fresh(spark)
+    incremental.full_build(raw(spark, "ab"), p)
+    broken = staging.history_rows(raw(spark, "c")).withColumn("rate", F.raise_error(F.lit("disk")).cast("double"))
+    with pytest.raises(Exception, match="disk"):
+        incremental.upsert(spark, p, broken)
+    assert letters(spark, p) == ["a", "b"]
+
+
+def test_rows_without_timestamp_are_not_doubled(spark):
+    p = fresh(spark)
+    incremental.full_build(raw(spark, "an"), p)
+    incremental.upsert(spark, p, staging.history_rows(raw(spark, "nb")))
+    assert letters(spark, p) == ["a", "b", "n"]
+
+
+def test_mark_comes_from_the_newest_day_with_rows(spark):
+    p = fresh(spark)
+    incremental.full_build(raw(spark, "abn"), p)
+    assert incremental.high_water_mark_seconds(spark, p) == 200

@@ -32,8 +32,8 @@ def test_stream_load_equals_batch_flatten_and_survives_restart_and_retry(spark,
     records.where(F.col("offset") >= 15).coalesce(1).write.mode("append").parquet(landing)
     q = load_topic_to_raw(topic.topic_stream(spark, landing), tables, f"{root}/cp", trigger={"availableNow": True})
     q.awaitTermination()
-    # a redelivered batch id is ignored
-    RawLoadSink(tables, "load")(topic.select_topics(first, ("fx_rates_live",)), 0)
+    # the same query delivers a batch again
+    RawLoadSink(tables, f"load-{q.id}")(topic.select_topics(first, ("fx_rates_live",)), 0)
     assert _rows(tables.read_raw()) == _rows(batch)
     assert _rows(tables.read_quarantine().select("offset")) == _rows(
         messages.corrupt_messages(records).select("offset"))
@@ -83,3 +83,36 @@ def test_batch_written_again_without_ledger_row_is_not_doubled(spark, sf001):
     tables.ledger.written = lambda name, batch_id: False
     sink(records, 7)
     assert _rows(tables.read_raw()) == _rows(messages.flatten_messages(records))
+
+
+def _drain(spark, dump, tables, checkpoint, start="earliest"):
+    stream = topic.topic_stream(spark, dump, starting_offsets=start, checkpoint=checkpoint)
+    load_topic_to_raw(stream, tables, checkpoint, trigger={"availableNow": True}).awaitTermination()
+
+
+def _put(spark, sf001, dump, low, high):
+    """Add the first partition's records with these offsets to a topic dump."""
+    records = read_table(spark, sf001, "rate_messages").where(
+        (F.col("topic") == "fx_rates_live") & (F.col("partition") == 0) & F.col("offset").between(low, high))
+    records.write.mode("append").parquet(dump)
+    return records
+
+
+def test_two_loads_with_their_own_checkpoints_fill_one_table(spark, sf001):
+    root = new_work_dir(spark, "test-two-loads")
+    tables = _tables(spark, root)
+    first, second = _put(spark, sf001, f"{root}/one", 0, 9), _put(spark, sf001, f"{root}/two", 10, 19)
+    _drain(spark, f"{root}/one", tables, f"{root}/cp1")
+    _drain(spark, f"{root}/two", tables, f"{root}/cp2")
+    assert _rows(tables.read_raw()) == _rows(messages.flatten_messages(first.union(second)))
+
+
+def test_latest_load_finds_what_arrived_while_it_was_stopped(spark, sf001):
+    root = new_work_dir(spark, "test-stopped")
+    tables = _tables(spark, root)
+    _put(spark, sf001, f"{root}/dump", 0, 9)
+    _drain(spark, f"{root}/dump", tables, f"{root}/cp", "latest")
+    assert tables.read_raw().count() == 0
+    late = _put(spark, sf001, f"{root}/dump", 10, 19)
+    _drain(spark, f"{root}/dump", tables, f"{root}/cp", "latest")
+    assert _rows(tables.read_raw()) == _rows(messages.flatten_messages(late))
