@@ -130,6 +130,16 @@ def relationships_failures(models: Mapping[str, DataFrame], rules: Sequence[Rule
     return _union(frames, empty)
 
 
+def _orphan_count(models: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
+    """Number of rows that `relationships_failures` returns; rows are counted per
+    value first, so a value met in many rows is joined once."""
+    child = _model(models, rule.model).select(F.col(rule.column_name).alias("value"))
+    parent = _model(models, rule.to_model).select(F.col(rule.to_field).alias("value"))
+    counts = child.where(F.col("value").isNotNull()).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(parent.distinct(), "value", "left_anti") \
+        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
+
+
 def rule_failure_counts(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """rule_id and failures: null rows, distinct repeated values, distinct bad
     values or orphan child rows, depending on the test."""
@@ -152,8 +162,7 @@ def rule_failure_counts(models: Mapping[str, DataFrame], rules: Sequence[Rule])
                               .select(F.lit(r.rule_id).alias("rule_id"), "failures"))
     for r in rules:
         if r.test == "relationships":
-            frames.append(relationships_failures(models, [r]).agg(F.count(F.lit(1)).alias("failures"))
-                          .select(F.lit(r.rule_id).alias("rule_id"), "failures"))
+            frames.append(_orphan_count(models, r).select(F.lit(r.rule_id).alias("rule_id"), "failures"))
     return _union(frames, spark.createDataFrame([], "rule_id int, failures bigint"))
 
 

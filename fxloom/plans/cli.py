@@ -3,6 +3,7 @@
   python -m fxloom.plans.cli model-run   --raw-table rate.exchange_rates --history PATH
   python -m fxloom.plans.cli quality-suite --raw-table rate.exchange_rates --history PATH --rules PATH
   python -m fxloom.plans.cli load --topic-dump PATH --checkpoint PATH [--kafka HOST:PORT --topics fx_rates_live]
+  python -m fxloom.plans.cli publish --landing PATH --settings PATH --checkpoint PATH --kafka HOST:PORT
 
 `quality-suite` exits with status 1 when any rule fails; nothing it built is
 rolled back.  Sessions come from spark-submit; the checkpoint folder must be
@@ -17,9 +18,15 @@ import sys
 from pyspark.sql import SparkSession
 
 from fxloom.operators.quality import QualityCheckFailed
+from fxloom.operators.universe import load_universe
 from fxloom.plans.flows import model_run, quality_suite
 from fxloom.sources.topic import kafka_stream, topic_stream
 from fxloom.streaming.load import RawTables, load_topic_to_raw
+from fxloom.streaming.publish import PublishSink, start_publish
+
+
+def view_name(args) -> str:
+    return args.view or args.raw_table.rsplit(".", 1)[0] + ".staged_quotes"
 
 
 def main(argv=None) -> int:
@@ -33,6 +40,7 @@ def main(argv=None) -> int:
     mr.add_argument("--full-refresh", action="store_true", help="rebuild the history from all raw rows")
     qs = sub.add_parser("quality-suite")
     qs.add_argument("--raw-table", required=True)
+    qs.add_argument("--view", default=None)
     qs.add_argument("--history", required=True)
     qs.add_argument("--rules", required=True, help="Parquet table of quality rules")
     ld = sub.add_parser("load")
@@ -46,20 +54,35 @@ def main(argv=None) -> int:
     ld.add_argument("--once", action="store_true", help="drain what is there and stop")
     ld.add_argument("--max-per-trigger", type=int, default=None,
                     help="bound each micro-batch: files of a dump, or offsets of a Kafka topic")
+    pb = sub.add_parser("publish")
+    pb.add_argument("--landing", required=True, help="folder in which pollers land their files")
+    pb.add_argument("--settings", required=True, help="Parquet table of the configured currencies and coins")
+    target = pb.add_mutually_exclusive_group(required=True)
+    target.add_argument("--topic-dump")
+    target.add_argument("--kafka")
+    pb.add_argument("--namespace", default="rate", help="where the list of published batches is kept")
+    pb.add_argument("--checkpoint", required=True)
+    pb.add_argument("--once", action="store_true", help="publish what has landed and stop")
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"fxloom-{args.cmd}").getOrCreate()
     if args.cmd == "model-run":
-        view = args.view or args.raw_table.rsplit(".", 1)[0] + ".staged_quotes"
-        print(model_run(spark, args.raw_table, view, args.history, args.lookback, args.full_refresh))
+        print(model_run(spark, args.raw_table, view_name(args), args.history, args.lookback, args.full_refresh))
         return 0
     if args.cmd == "quality-suite":
-        report, ok = quality_suite(spark, spark.table(args.raw_table), args.history,
+        report, ok = quality_suite(spark, args.raw_table, view_name(args), args.history,
                                    spark.read.parquet(args.rules), fail_on_failure=False)
         for rule in report.orderBy("rule_id").toLocalIterator():
             print(*rule, sep="\t")
         if not ok:
             print(QualityCheckFailed("at least one quality rule failed"), file=sys.stderr)
         return 0 if ok else 1
+    trigger = {"availableNow": True} if args.once else None
+    if args.cmd == "publish":
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {args.namespace}")
+        sink = PublishSink(spark, load_universe(spark.read.parquet(args.settings)), f"{args.namespace}.published_batches",
+                           dump_path=args.topic_dump, kafka_servers=args.kafka)
+        start_publish(spark, args.landing, sink, args.checkpoint, trigger).awaitTermination()
+        return 0
     topics = args.topics.split(",")
     if args.kafka:
         extra = {"maxOffsetsPerTrigger": args.max_per_trigger} if args.max_per_trigger else {}
@@ -68,7 +91,6 @@ def main(argv=None) -> int:
         records = topic_stream(spark, args.topic_dump, topics, args.starting_offsets,
                                max_files_per_trigger=args.max_per_trigger, checkpoint=args.checkpoint)
     tables = RawTables(spark, args.namespace, args.table)
-    trigger = {"availableNow": True} if args.once else None
     load_topic_to_raw(records, tables, args.checkpoint, trigger=trigger).awaitTermination()
     return 0
 

@@ -25,16 +25,18 @@ def model_run(spark: SparkSession, raw_table: str, view: str, history_path: str,
     return incremental.refresh(spark, spark.table(raw_table), history_path, lookback_seconds)
 
 
-def quality_suite(spark: SparkSession, raw: DataFrame, history_path: str, rules_table: DataFrame,
+def quality_suite(spark: SparkSession, raw_table: str, view: str, history_path: str, rules_table: DataFrame,
                   fail_on_failure: bool = True) -> Tuple[DataFrame, bool]:
-    """Refresh the history, then evaluate every rule after the build.
+    """Define the staging view, refresh the history, then evaluate every rule.
 
     Returns the report (one row per rule) and whether every rule passed.  With
     `fail_on_failure` a failing rule raises QualityCheckFailed once the report
     is computed; the models stay as built either way.
     """
-    incremental.refresh(spark, raw, history_path)
-    report = quality.quality_report(quality_models(spark, raw, history_path), rules_table)
+    model_run(spark, raw_table, view, history_path)
+    models = {quality.STAGED_MODEL: spark.table(view),
+              quality.HISTORY_MODEL: incremental.read_history(spark, history_path)}
+    report = quality.quality_report(models, rules_table)
     report = spark.createDataFrame(report.collect(), report.schema)  # one row per rule, evaluated once
     failed = report.where(F.col("status") != "pass").count()
     if failed and fail_on_failure:

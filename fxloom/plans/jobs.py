@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from fxloom.functions.epoch import whole_epoch_seconds
 from fxloom.functions.numbers import round_half_even_binary
-from fxloom.operators import incremental, messages, providers, quality, staging, universe
+from fxloom.operators import (analytics, curated, incremental, messages, monitoring, providers, quality, staging,
+                              universe)
 from fxloom.schemas import RAW_COLUMNS
 from fxloom.sources import jdbc, raw_table, topic
 from fxloom.sources.tables import new_work_dir, read_table, table_path
@@ -316,10 +317,10 @@ def quality_models(spark: SparkSession, raw: DataFrame, history_path: str) -> di
 
 
 def _full_build_models(spark, folder):
+    """The view and the rows of a full build, without writing a history."""
     raw = _raw(spark, folder)
-    path = new_work_dir(spark, "history")
-    incremental.full_build(raw, path)
-    return quality_models(spark, raw, path)
+    return {quality.STAGED_MODEL: staging.stage_quotes(raw),
+            quality.HISTORY_MODEL: staging.history_rows(raw, with_day=False)}
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,7 +339,7 @@ def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Every rule against the staging view and a freshly built history."""
+    """Every rule against the staging view and the rows of a full build."""
     return quality.quality_report(_full_build_models(spark, folder), read_table(spark, folder, "quality_rules"))
 
 
@@ -355,11 +356,50 @@ def end_to_end_from_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def provider_rate_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Per pair and hour, how far apart the sources quoting it are."""
-    from fxloom.operators.analytics import provider_rate_spread as spread
-    return spread(_raw(spark, folder))
+    return analytics.provider_rate_spread(_raw(spark, folder))
 
 
 def latest_rates(spark: SparkSession, folder: str) -> DataFrame:
     """The current rate board: the newest quote per source and pair."""
-    from fxloom.operators.analytics import latest_rates as board
-    return board(_raw(spark, folder))
+    return analytics.latest_rates(_raw(spark, folder))
+
+
+# ---- curated quotes and monitoring ----------------------------------------------
+
+def curated_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return curated.curated_quotes(_raw(spark, folder), configured_universe(spark, folder))
+
+
+def curate_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean quote table and the quarantine of rejected raw rows; returns the clean one."""
+    root = new_work_dir(spark, "curated")
+    curated.write_curated(_raw(spark, folder), configured_universe(spark, folder), f"{root}/clean", f"{root}/rejected")
+    return spark.read.parquet(f"{root}/clean")
+
+
+def daily_rate_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the daily opening, highest, lowest and closing rates and read them back."""
+    path = new_work_dir(spark, "daily_rate_bars")
+    curated.daily_bars(curated_rows(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def stale_pairs(spark: SparkSession, folder: str, at: int = 1706486400, more_than: int = 1) -> DataFrame:
+    """Configured pairs that their source stopped quoting, as of an epoch second."""
+    return curated.stale_pairs(curated_rows(spark, folder), read_table(spark, folder, "universe_settings"),
+                               read_table(spark, folder, "provider_polls"), at, more_than)
+
+
+def provider_outages(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods in which a provider delivered no rates."""
+    return monitoring.provider_outages(provider_poll_outcomes(spark, folder))
+
+
+def delivery_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """How late rate messages reach the topic, per source and day."""
+    return monitoring.delivery_delays(_messages(spark, folder))
+
+
+def cross_rate_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rates within an envelope that disagree across three currencies."""
+    return monitoring.cross_rates(_messages(spark, folder))

@@ -277,7 +277,59 @@ SELECT 'coingecko', NULL, 'ids=' || array_to_string(coins, ',') || '&vs_currenci
        || array_to_string(list_transform(currencies, lambda t: lower(t)), ',') FROM lists
 """
 
+CURATED_CTES = """
+codes AS (SELECT setting, unnest(string_split(value, ',')) AS code FROM universe_settings),
+mended AS (
+  SELECT source, rate, base_currency,
+         CASE WHEN "timestamp" >= 100000000000 AND "timestamp" < 100000000000000 THEN "timestamp" // 1000
+              WHEN "timestamp" >= 100000000000000 AND "timestamp" < 100000000000000000 THEN "timestamp" // 1000000
+              ELSE "timestamp" END AS epoch,
+         CASE WHEN base_currency = 'USD' AND target_currency = 'T' THEN 'USDT' ELSE target_currency END AS target_currency
+  FROM raw_quotes),
+curated AS (
+  SELECT DISTINCT source, to_timestamp(epoch) AS ts, base_currency, target_currency, rate FROM mended
+  WHERE source IS NOT NULL AND epoch BETWEEN 0 AND 99999999999 AND isfinite(rate) AND rate > 0
+    AND base_currency IN (SELECT code FROM codes WHERE setting = 'BASE_CURRENCY'
+                          UNION ALL SELECT upper(code) FROM codes WHERE setting = 'CRYPTO_IDS')
+    AND target_currency IN (SELECT code FROM codes WHERE setting = 'CURRENCIES')
+    AND base_currency <> target_currency)
+"""
+
+CURATE_QUOTES_SQL = f"WITH {CURATED_CTES} SELECT * FROM curated"
+
+DAILY_RATE_BARS_SQL = f"""
+WITH {CURATED_CTES},
+days AS (SELECT *, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM curated),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY source, base_currency, target_currency, day ORDER BY ts, rate DESC) AS up,
+                  row_number() OVER (PARTITION BY source, base_currency, target_currency, day ORDER BY ts DESC, rate DESC) AS down
+           FROM days),
+bars AS (SELECT source, base_currency, target_currency, day, max(rate) FILTER (up = 1) AS open, max(rate) AS high,
+                min(rate) AS low, max(rate) FILTER (down = 1) AS close, count(*) AS n_quotes
+         FROM ranked GROUP BY ALL)
+SELECT *, lag(close) OVER (PARTITION BY source, base_currency, target_currency ORDER BY day) AS previous_close FROM bars
+"""
+
+STALE_PAIRS_SQL = f"""
+WITH {CURATED_CTES},
+fiat AS (SELECT b.code AS base_currency, t.code AS target_currency FROM codes b JOIN codes t ON b.code <> t.code
+         WHERE b.setting = 'BASE_CURRENCY' AND t.setting = 'CURRENCIES'),
+expected AS (
+  SELECT 'currencylayer' AS source, * FROM fiat UNION SELECT 'forex-python', * FROM fiat
+  UNION SELECT 'coingecko', upper(c.code), t.code FROM codes c, codes t WHERE c.setting = 'CRYPTO_IDS' AND t.setting = 'CURRENCIES'),
+newest AS (SELECT source, base_currency, target_currency, max(ts) AS last_ts FROM curated
+           WHERE epoch(ts) <= 1706486400 GROUP BY ALL),
+counted AS (
+  SELECT e.*, n.last_ts, (SELECT count(*) FROM provider_polls p WHERE p.source = e.source
+      AND floor(epoch(p.fetched_at)) <= 1706486400
+      AND (n.last_ts IS NULL OR floor(epoch(p.fetched_at)) > epoch(n.last_ts))) AS missed_polls
+  FROM expected e LEFT JOIN newest n USING (source, base_currency, target_currency))
+SELECT * FROM counted WHERE missed_polls > 1
+"""
+
 SQL_BY_QUERY = {
+    "curate_quotes": CURATE_QUOTES_SQL,
+    "daily_rate_bars": DAILY_RATE_BARS_SQL,
+    "stale_pairs": STALE_PAIRS_SQL,
     "read_topic": READ_TOPIC_SQL,
     "topic_write": TOPIC_WRITE_SQL,
     "request_symbols": REQUEST_SYMBOLS_SQL,

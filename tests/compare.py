@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ("raw_quotes", "universe_settings", "quality_rules", "provider_polls", "provider_responses",
-          "forex_rates", "rate_messages")
+          "forex_rates", "rate_messages", "events")
 
 
 def duck_connection(folder: str):
