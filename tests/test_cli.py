@@ -27,3 +27,18 @@ def test_quality_suite_exit_status(spark):
     lenient = [(1, "staged_quotes", "source", "not_null", None, None, None)]
     table, history, rules = _setup(spark, rows, lenient)
     assert cli.main(["quality-suite", "--raw-table", table, "--history", history, "--rules", rules]) == 0
+
+
+def test_publish_sends_what_has_landed_once(spark, sf001, tmp_path):
+    from fxloom.plans import jobs
+    from fxloom.sources.tables import read_table
+    from fxloom.streaming.publish import landing_rows
+    landed = landing_rows(*(read_table(spark, sf001, t) for t in ("provider_polls", "provider_responses", "forex_rates")))
+    landed.coalesce(1).write.parquet(f"{tmp_path}/landing")
+    spark.sql(f"CREATE NAMESPACE published_once LOCATION '{tmp_path}/catalog'")
+    command = ["publish", "--landing", f"{tmp_path}/landing", "--settings", f"{sf001}/universe_settings.parquet",
+               "--topic-dump", f"{tmp_path}/topics", "--namespace", "published_once", "--checkpoint", f"{tmp_path}/checkpoint",
+               "--once"]
+    assert cli.main(command) == 0 and cli.main(command) == 0
+    sent = jobs.published_rows(spark, f"{tmp_path}/topics")
+    assert sent.count() == jobs.publish_poll_cycle(spark, sf001).count()
