@@ -23,7 +23,9 @@ from fxloom.sources.tables import read_table
 
 MIN_SENTENCES = 2
 MIN_WORDS = 16
-SENTENCE = re.compile(r"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
+# A sentence ends at . ! ? or a line's end, or after 25 words, so one long sentence is a run too.
+SENTENCE = re.compile(r"[^\S\n]*+(?:[^\s.!?]++[^\S\n]*+){0,25}+[.!?\s]*+")
+HOT_SHARE = 1_000
 
 
 def sentence_runs(text: str) -> list[tuple[int, int, int]]:
@@ -68,12 +70,20 @@ def hash_runs(docs: DataFrame) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One row per document with something to remove: doc_id and cuts, its repeated runs sorted by place."""
+    """One row per document with something to remove: doc_id and cuts, its repeated runs sorted by place.
+
+    A run that makes up more than one in HOT_SHARE of all rows would fill a task
+    of its own in the join.  There are fewer than HOT_SHARE such runs, so they are
+    broadcast and their rows stay where they are."""
     runs = stored(spark, hash_runs(docs), "sentence-runs")
     place = F.struct("doc_id", "start")
-    first = (runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("final"))
-             .where("first != final").select("hash", "first"))
-    return (runs.join(first, "hash").where(place != F.col("first"))
+    first = stored(spark, runs.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("final"),
+                                                   F.count("*").alias("places"))
+                   .where("first != final").select("hash", "first", "places"), "first-places")
+    is_hot = F.col("places") * HOT_SHARE > runs.count()
+    hot = F.broadcast(first.where(is_hot))
+    found = runs.join(hot, "hash").unionByName(runs.join(hot, "hash", "left_anti").join(first.where(~is_hot), "hash"))
+    return (found.where(place != F.col("first"))
             .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("cuts")))
 
 

@@ -93,6 +93,21 @@ def test_passages_stay_in_their_first_place_only(spark, docs):
     assert left[1] == "" and prose(99, 60)[30:-30] not in left[4] and len(left[12]) < 30
 
 
+def test_one_long_sentence_is_a_passage(spark):
+    long = " ".join(f"word{i}" for i in range(60)) + ". "
+    docs = spark.createDataFrame([(i, f"Own {i} start. {long}Own {i} end.") for i in range(3)], "doc_id long, text string")
+    left = texts_of(substring_dedup.remove_passages(docs, substring_dedup.repeated_passages(spark, docs)))
+    assert left == {0: f"Own 0 start. {long}Own 0 end.", 1: "Own 1 start. Own 1 end.", 2: "Own 2 start. Own 2 end."}
+
+
+def test_common_and_rare_passages_are_both_cut(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "HOT_SHARE", 8)
+    docs = spark.createDataFrame([(i, prose(50, 60) + ".\n" + prose(60 + i // 2, 60)) for i in range(20)], "doc_id long, text string")
+    left = texts_of(substring_dedup.remove_passages(docs, substring_dedup.repeated_passages(spark, docs)))
+    assert sorted(i for i, text in left.items() if not text.strip()) == list(range(1, 20, 2))
+    assert all(left[i].strip() == prose(60 + i // 2, 60) for i in range(2, 20, 2))
+
+
 def test_mix_meets_targets_and_repeats_itself(spark):
     rows = [(i, prose(i, 5 + 37 * (i % 11)), "en", "abc"[i % 3] if i % 7 else None, 0) for i in range(400)]
     docs = spark.createDataFrame(rows + [(999, None, None, "z", 0)], DOCS)
