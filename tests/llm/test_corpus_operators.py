@@ -102,7 +102,7 @@ def test_one_long_sentence_is_a_passage(spark):
 
 def test_common_and_rare_passages_are_both_cut(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "HOT_SHARE", 8)
-    docs = spark.createDataFrame([(i, prose(50, 60) + ".\n" + prose(60 + i // 2, 60)) for i in range(20)], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, prose(50, 63) + "\n" + prose(60 + i // 2, 60)) for i in range(20)], "doc_id long, text string")
     left = texts_of(substring_dedup.remove_passages(docs, substring_dedup.repeated_passages(spark, docs)))
     assert sorted(i for i, text in left.items() if not text.strip()) == list(range(1, 20, 2))
     assert all(left[i].strip() == prose(60 + i // 2, 60) for i in range(2, 20, 2))
