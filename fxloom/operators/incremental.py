@@ -2,12 +2,14 @@
 
 The history is a Parquet table laid out by the UTC day of `ts` (`ts_day`, days
 since 1970-01-01; null for rows without a timestamp; instants before 1900 or
-after 2199 share one overflow day on each side).  A refresh fetches the
+after 2199 share one overflow day on each side) and, within a day, by whether a
+row is `irregular`: a null field or a | in a text field.  Only such rows can share
+their fingerprint with a row of another day.  A refresh fetches the
 newest `ts` (the high-water mark, one scalar, from the newest day partition
 only), selects raw rows strictly newer than it with a filter on the raw epoch
 column that Parquet can skip row groups on, and upserts them by `hash_key`:
 history rows whose key occurs in the delta are deleted and the whole delta is
-inserted.  Only the day partitions that the delta touches are rewritten.
+inserted.  Only the partitions that the delta touches are rewritten.
 
 The affected partitions are replaced by a dynamic partition overwrite, which
 swaps whole day folders at commit.  The swap is not atomic across partitions; one
@@ -19,15 +21,17 @@ from __future__ import annotations
 from typing import Optional
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fxloom.functions.epoch import MAX_EPOCH_SECONDS
 from fxloom.operators.staging import history_rows
-from fxloom.schemas import DAY_COLUMN, HISTORY_COLUMNS
+from fxloom.schemas import DAY_COLUMN, HISTORY_COLUMNS, STAGED_COLUMNS
 from fxloom.sources.tables import configure_timestamp_writes, folder_names, path_exists
 
+IRREGULAR = "irregular"
+LAYOUT = [DAY_COLUMN, IRREGULAR]
 HISTORY_SCHEMA = T.StructType([
     T.StructField("hash_key", T.StringType()),
     T.StructField("source", T.StringType()),
@@ -36,19 +40,31 @@ HISTORY_SCHEMA = T.StructType([
     T.StructField("target_currency", T.StringType()),
     T.StructField("rate", T.DoubleType()),
     T.StructField(DAY_COLUMN, T.IntegerType()),
+    T.StructField(IRREGULAR, T.BooleanType()),
 ])
 
 
-def read_history(spark: SparkSession, path: str, with_day: bool = False) -> DataFrame:
+def read_history(spark: SparkSession, path: str, with_layout: bool = False) -> DataFrame:
     df = spark.read.schema(HISTORY_SCHEMA).parquet(path)
-    return df if with_day else df.select(*HISTORY_COLUMNS)
+    return df if with_layout else df.select(*HISTORY_COLUMNS)
+
+
+def _has_bar() -> Column:
+    return F.concat_ws("", "source", "base_currency", "target_currency").contains("|")
+
+
+def _laid_out(rows: DataFrame) -> DataFrame:
+    """History rows (with ts_day) and the other partition column, in the table's order."""
+    missing = F.lit(False)
+    for column in STAGED_COLUMNS:
+        missing = missing | F.col(column).isNull()
+    return rows.withColumn(IRREGULAR, missing | _has_bar()).select(*HISTORY_SCHEMA.fieldNames())
 
 
 def write_history(rows: DataFrame, path: str) -> None:
     """Replace the table's contents with `rows` (history columns plus ts_day)."""
     configure_timestamp_writes(rows.sparkSession)
-    rows.select(*HISTORY_SCHEMA.fieldNames()).write.mode("overwrite") \
-        .partitionBy(DAY_COLUMN).parquet(path)
+    _laid_out(rows).write.mode("overwrite").partitionBy(*LAYOUT).parquet(path)
 
 
 def full_build(raw: DataFrame, path: str, dedupe: bool = False) -> None:
@@ -76,7 +92,7 @@ def mark_frame(history: DataFrame) -> DataFrame:
 def high_water_mark_seconds(spark: SparkSession, path: str) -> Optional[int]:
     """The history's newest ts as epoch seconds; only the newest day that holds rows is read."""
     values = [name.partition("=")[2] for name in folder_names(spark, path) if name.startswith(f"{DAY_COLUMN}=")]
-    history = read_history(spark, path, with_day=True)
+    history = read_history(spark, path, with_layout=True)
     for day in sorted((int(v) for v in values if v.lstrip("-").isdigit()), reverse=True):
         newest = history.where(F.col(DAY_COLUMN) == day).agg(F.max(F.unix_seconds("ts"))).first()[0]
         if newest is not None:
@@ -96,57 +112,64 @@ def delta_rows(raw: DataFrame, mark_seconds: int, lookback_seconds: int = 0) ->
     return history_rows(newer)
 
 
-def _in_days(df: DataFrame, days: set) -> DataFrame:
-    """Rows of `df` whose ts_day is in `days` (null included when listed)."""
-    cond = F.col(DAY_COLUMN).isin([d for d in days if d is not None])
-    return df.where(cond | F.col(DAY_COLUMN).isNull() if None in days else cond)
+def _in_partitions(df: DataFrame, partitions: set) -> DataFrame:
+    """Rows of `df` in the listed (ts_day, irregular) partitions."""
+    cond = F.lit(False)
+    for irregular in (False, True):
+        days = {day for day, flag in partitions if flag == irregular}
+        in_days = F.col(DAY_COLUMN).isin([day for day in days if day is not None])
+        if None in days:
+            in_days = in_days | F.col(DAY_COLUMN).isNull()
+        cond = cond | ((F.col(IRREGULAR) == irregular) & in_days)
+    return df.where(cond)
 
 
-def _days(df: DataFrame) -> set:
-    """The distinct days of `df`; the layout holds about 110,000 at most."""
-    return {r[0] for r in df.select(DAY_COLUMN).distinct().collect()}
+def _partitions(df: DataFrame) -> set:
+    """The distinct (ts_day, irregular) of `df`; the layout holds about 220,000 at most."""
+    return {tuple(r) for r in df.select(*LAYOUT).distinct().collect()}
 
 
-def _day_folder(path: str, day) -> str:
-    return f"{path}/{DAY_COLUMN}={'__HIVE_DEFAULT_PARTITION__' if day is None else day}"
+def _folder(path: str, day: Optional[int], irregular: bool) -> str:
+    name = "__HIVE_DEFAULT_PARTITION__" if day is None else day
+    return f"{path}/{DAY_COLUMN}={name}/{IRREGULAR}={str(irregular).lower()}"
 
 
-def upsert(spark: SparkSession, path: str, delta: DataFrame, key: str = "hash_key",
-           keys_within_day: bool = False) -> None:
-    """Delete history rows whose `key` occurs in `delta`, then insert all of `delta`.
+def upsert(spark: SparkSession, path: str, delta: DataFrame) -> None:
+    """Delete history rows whose hash_key occurs in `delta`, then insert all of `delta`.
 
     `delta` holds history columns plus ts_day.  Repeats inside the delta are all
     inserted (nothing is deduplicated).  The delta is computed in full before
     anything is written, so a delta that fails leaves the history as it was.
-    Only the days it touches are rewritten, in one dynamic partition overwrite
-    that swaps the files when all of them are complete.
-
-    Rows elsewhere can share a key with the delta only when null fields shift
-    the fingerprint text; unless `keys_within_day` asserts that keys never
-    cross days, the key column of the history is searched for them and their
-    days are rewritten too.  A day that loses its last row this way is emptied
-    first: if the job ends there, the next refresh inserts the delta again.
+    Only the partitions it touches are rewritten, in one dynamic partition
+    overwrite that swaps the files when all of them are complete.
+
+    Rows of other days can share a key with the delta only when a null field
+    or a | shifts the fingerprint text.  So the keys are searched among the
+    irregular rows of the history; the regular ones of other days are read only
+    for delta rows that hold a |.  A partition that loses its last row this way is
+    emptied first: if the job ends there, the next refresh inserts the delta again.
     """
     configure_timestamp_writes(spark)
-    d = delta.select(*HISTORY_SCHEMA.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+    d = _laid_out(delta).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        delta_days = _days(d)
-        if not delta_days:
+        touched = _partitions(d)
+        if not touched:
             return
-        history = read_history(spark, path, with_day=True)
-        keys = d.select(key).distinct()
-        other_days = set()
-        if not keys_within_day:
-            other_days = _days(history.join(keys, key, "left_semi")) - delta_days
-        if other_days:
-            left = _days(_in_days(history, other_days).join(keys, key, "left_anti"))
-            for day in other_days - left:
-                spark.createDataFrame([], history.drop(DAY_COLUMN).schema) \
-                    .write.mode("overwrite").parquet(_day_folder(path, day))
-            other_days &= left
-        kept = _in_days(history, delta_days | other_days).join(keys, key, "left_anti")
-        kept.unionByName(d).hint("rebalance", DAY_COLUMN).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy(DAY_COLUMN).parquet(path)
+        history = read_history(spark, path, with_layout=True)
+        keys = d.select("hash_key").distinct()
+        matched = _partitions(history.where(F.col(IRREGULAR)).join(keys, "hash_key", "left_semi"))
+        shifted = d.where(_has_bar()).select("hash_key").distinct()
+        if not shifted.isEmpty():
+            matched |= _partitions(history.where(~F.col(IRREGULAR)).join(shifted, "hash_key", "left_semi"))
+        emptied = matched - touched
+        if emptied:
+            emptied -= _partitions(_in_partitions(history, emptied).join(keys, "hash_key", "left_anti"))
+            for day, irregular in emptied:
+                spark.createDataFrame([], history.drop(*LAYOUT).schema) \
+                    .write.mode("overwrite").parquet(_folder(path, day, irregular))
+        kept = _in_partitions(history, (touched | matched) - emptied).join(keys, "hash_key", "left_anti")
+        kept.select(*HISTORY_SCHEMA.fieldNames()).unionByName(d).hint("rebalance", DAY_COLUMN) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LAYOUT).parquet(path)
     finally:
         d.unpersist()
 

@@ -1,3 +1,4 @@
+import glob
 import uuid
 
 import pytest
@@ -113,6 +114,27 @@ def test_upsert_finds_equal_keys_on_other_days(spark):
         assert incremental.read_history(spark, p).count() == len(expected)
 
 
+def test_bar_in_a_delta_text_finds_a_regular_row_of_another_day(spark):
+    # Made-up rows with one fingerprint text, 1||200000||3||EUR||1, on different days.
+    p = fresh(spark)
+    incremental.full_build(spark.createDataFrame([("1", 200000, "3", "EUR", 1.0)], RAW_QUOTES), p)
+    delta = staging.history_rows(spark.createDataFrame([("1||200000", 3, None, "EUR", 1.0)], RAW_QUOTES))
+    incremental.upsert(spark, p, delta)
+    assert [r.source for r in incremental.read_history(spark, p).collect()] == ["1||200000"]
+
+
+def test_refresh_leaves_regular_rows_of_other_days_unread(spark):
+    p = fresh(spark)
+    incremental.full_build(spark.createDataFrame([Q["a"], ("s1", 200000, "USD", "GBP", 2.0)], RAW_QUOTES), p)
+    old_day = f"{p.removeprefix('file:')}/ts_day=0"
+    for file in glob.glob(f"{old_day}/**/*.parquet", recursive=True):
+        with open(file, "wb") as broken:        # any read of it would fail
+            broken.write(b"not Parquet")
+    incremental.upsert(spark, p, staging.history_rows(spark.createDataFrame([("s1", 200001, "USD", "CHF", 2.0)], RAW_QUOTES)))
+    history = incremental.read_history(spark, p, with_layout=True)
+    assert history.where("ts_day = 2").count() == 2 and glob.glob(f"{old_day}/**/*.parquet", recursive=True)
+
+
 def test_failing_delta_leaves_the_history_as_it_was(spark):
     p = fresh(spark)
     incremental.full_build(raw(spark, "ab"), p)
