@@ -85,6 +85,17 @@ def test_batch_written_again_without_ledger_row_is_not_doubled(spark, sf001):
     assert _rows(tables.read_raw()) == _rows(messages.flatten_messages(records))
 
 
+def test_ledger_keeps_one_row_per_load(spark):
+    ledger = _tables(spark, new_work_dir(spark, "test-ledger")).ledger
+    assert not ledger.written("a", 0)
+    for batch_id in range(3):
+        ledger.record("a", batch_id, 10)
+    ledger.record("b", 0, 10)
+    assert ledger.written("a", 1) and ledger.written("a", 2) and not ledger.written("a", 3) and not ledger.written("b", 1)
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(ledger.location).select("load_name", "batch_id").collect()
+    assert sorted(map(tuple, rows)) == [("a", 2), ("b", 0)]
+
+
 def _drain(spark, dump, tables, checkpoint, start="earliest"):
     stream = topic.topic_stream(spark, dump, starting_offsets=start, checkpoint=checkpoint)
     load_topic_to_raw(stream, tables, checkpoint, trigger={"availableNow": True}).awaitTermination()
