@@ -1,18 +1,22 @@
 """Quality rules whose cutoffs carry a guarantee against rejecting good documents.
 
 Fixed rules drop texts that are too short or mostly repetition.  Beyond those,
-each signal (symbols, capitals, repeated lines per word) gets a cutoff per
-stratum (language), chosen on labelled documents: cutoffs are tried from the
-mildest to the strictest, and one is accepted only while an exact binomial test
-shows that the share of good documents it rejects is below its part of
-`max_false_rejections`.  The error probability is divided over all strata and
-signals (Bonferroni); within one sequence the test stops at the first failure,
-which needs no further correction.  A stratum with too few labels to prove
-anything keeps everything.
+the signals (symbols, capitals, repeated lines per word) get cutoffs per stratum
+(language), chosen on labelled documents.  All signals are tightened together,
+one cutoff at a time from the mildest to the strictest, and a step is accepted
+only while an exact binomial test shows that the good documents rejected by any
+signal are a smaller share than `max_false_rejections`.  The test stops at the
+first failure, so a stratum needs no correction for the number of steps; the
+error probability is divided over the strata (Bonferroni).  A stratum with too
+few labels to prove anything keeps everything: with four strata, 2% and an
+error of 5% it takes 217 good documents.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,28 +107,38 @@ def binomial_at_most(k: Column, n: Column, p: float) -> Column:
     return F.when(k >= n * p, F.lit(1.0)).otherwise(F.aggregate(steps, start, add, lambda acc: acc["total"]))
 
 
+def tightening_steps(rules: dict[str, tuple]) -> list[dict[str, float]]:
+    """Cutoffs by signal, each step one cutoff stricter than the last; signals take turns in the order of `rules`."""
+    steps, now = [], {}
+    for level in range(max(map(len, rules.values()))):
+        for signal, cuts in rules.items():
+            if level < len(cuts):
+                now = now | {signal: cuts[level]}
+                steps.append(now)
+    return steps
+
+
 def certified_cutoffs(measured: DataFrame, labels: DataFrame, max_false_rejections: float = 0.02,
                       error: float = 0.05, rules: dict[str, tuple] | None = None) -> DataFrame:
-    """One row per stratum (lang): for every signal the strictest cutoff that is certified, else null.
+    """One row per stratum (lang): every signal's cutoff in the strictest step that is certified, else null.
 
     `labels` has doc_id and quality (1 is good); a document labelled both ways
     is left out, as are those the fixed rules drop anyway.  With probability
     1 - error, no stratum loses more than `max_false_rejections` of its good
     documents to all signals together."""
     rules = rules or CUTOFFS
+    steps = tightening_steps(rules)
     good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1").select("doc_id")
     holdout = measured.where("not base_failed").join(good, "doc_id", "left_semi")
-    counts = holdout.groupBy("lang").agg(F.count("*").alias("n"), *[
-        F.array(*[F.count_if(F.col(signal) > cut) for cut in cuts]).alias(signal) for signal, cuts in rules.items()])
-    tests = max(1, holdout.select("lang").distinct().count() * len(rules))
-    share = max_false_rejections / len(rules)
-
-    def strictest(signal, cuts):
-        holds = F.transform(signal, lambda k: binomial_at_most(k, F.col("n"), share) <= error / tests)
-        failed = F.array_position(holds, False)
-        accepted = F.when(failed == 0, F.lit(len(cuts))).otherwise(failed - 1).cast("int")
-        return F.get(F.array(*[F.lit(float(c)) for c in cuts]), accepted - 1)
-    return counts.select("lang", *[strictest(signal, cuts).alias(f"max_{signal}") for signal, cuts in rules.items()])
+    counts = holdout.groupBy("lang").agg(F.count("*").alias("n"), F.array(*[
+        F.count_if(reduce(or_, [F.col(signal) > cut for signal, cut in step.items()])) for step in steps]).alias("rejected"))
+    strata = max(1, holdout.select("lang").distinct().count())
+    holds = F.transform("rejected", lambda k: binomial_at_most(k, F.col("n"), max_false_rejections) <= error / strata)
+    failed = F.array_position(holds, False)
+    counts = counts.select("lang", F.when(failed == 0, F.lit(len(steps))).otherwise(failed - 1).cast("int").alias("accepted"))
+    return counts.select("lang", *[
+        F.get(F.array(*[F.lit(step.get(signal)).cast("double") for step in steps]), F.col("accepted") - 1).alias(f"max_{signal}")
+        for signal in rules])
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:

@@ -86,6 +86,17 @@ def test_binomial_bound_and_empty_labels(spark, docs):
     assert judged.where("kept = base_failed").count() == 0 and judged.count() == docs.count()
 
 
+def test_cutoffs_need_few_labels_and_keep_their_guarantee(spark):
+    """Made-up measures: 300 good documents per language; in the second, a third of them have many symbols."""
+    rows = [(1000 * k + i, lang, False, 0.6 if lang == "code" and i % 3 == 0 else 0.0, 0.0, 0.0)
+            for k, lang in enumerate(["de", "code", "few", None]) for i in range(20 if lang == "few" else 300)]
+    measured = spark.createDataFrame(rows, "doc_id long, lang string, base_failed boolean, symbols_per_word double, "
+                                           "capitals_share double, repeated_line_share double")
+    found = quality_rules.certified_cutoffs(measured, measured.select("doc_id", F.lit(1).alias("quality")))
+    assert {r[0]: tuple(r[1:]) for r in found.collect()} == {
+        "de": (0.1, 0.2, 0.3), None: (0.1, 0.2, 0.3), "code": (0.7, 0.7, 0.7), "few": (None, None, None)}
+
+
 def test_passages_stay_in_their_first_place_only(spark, docs):
     left = texts_of(substring_dedup.remove_passages(docs, substring_dedup.repeated_passages(spark, docs)))
     before = texts_of(docs)
