@@ -111,6 +111,15 @@ def test_one_long_sentence_is_a_passage(spark):
     assert left == {0: f"Own 0 start. {long}Own 0 end.", 1: "Own 1 start. Own 1 end.", 2: "Own 2 start. Own 2 end."}
 
 
+def test_passages_match_wherever_they_start_and_wrap(spark):
+    passages = [prose(200 + k, 50, stop=[13, 31, 99][k % 3]) for k in range(30)]
+    rows = [(k, f"{prose(300 + k, 7 + k, 99)} {p} {prose(400 + k, 20, 99)}") for k, p in enumerate(passages)]
+    rows += [(100 + k, f"{prose(500 + k, 40 - k, 99)} {p} {prose(600 + k, 20, 99)}".replace(" w3", "\nw3")) for k, p in enumerate(passages)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = texts_of(substring_dedup.remove_passages(docs, substring_dedup.repeated_passages(spark, docs)))
+    assert all((len(left[i]) < len(text)) == (i >= 100) for i, text in rows)
+
+
 def test_common_and_rare_passages_are_both_cut(spark, monkeypatch):
     monkeypatch.setattr(substring_dedup, "HOT_SHARE", 8)
     docs = spark.createDataFrame([(i, prose(50, 63) + "\n" + prose(60 + i // 2, 60)) for i in range(20)], "doc_id long, text string")
