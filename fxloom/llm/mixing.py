@@ -28,23 +28,25 @@ SLOTS_PER_CHUNK = 65_536
 MULTIPLIER = 2_147_483_647  # a prime above any block count of one source, so multiplying permutes block numbers
 
 
-def place_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, source, size (words) and start, its place in the source's line of words.
+def place_documents(spark: SparkSession, docs: DataFrame, *carried: str) -> DataFrame:
+    """One row per document: doc_id, source, size (words), start (its place in the source's line of words) and the carried columns.
 
     The running total is taken within small hashed groups of a source's
     documents and the groups are then laid end to end, so no task holds a whole
-    source.  Null texts have size 0; a null source is a source of its own."""
-    sizes = stored(spark, docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size")), "mix-sizes")
+    source.  Null texts have size 0; a null source is a source of its own.  Rows
+    without an id are told apart by their text, as are those that repeat one."""
+    sizes = stored(spark, docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"),
+                                      F.xxhash64("text").alias("text_hash"), *carried), "mix-sizes")
     groups = sizes.count() // DOCS_PER_GROUP + 1
-    sizes = sizes.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.lit(groups)))
+    sizes = sizes.withColumn("part", F.pmod(F.when(F.col("doc_id").isNull(), F.col("text_hash")).otherwise(F.xxhash64("doc_id")), F.lit(groups)))
     parts = sizes.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select(F.col("source").alias("s"), F.col("part").alias("p"),
                          F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("offset"))
-    within = Window.partitionBy("source", "part").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "part").orderBy("doc_id", "size", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
     placed = sizes.withColumn("upto", F.sum("size").over(within))
     placed = placed.join(parts, placed["source"].eqNullSafe(parts["s"]) & (placed["part"] == parts["p"]))
-    placed = placed.select("doc_id", "source", "size", (F.col("offset") + F.col("upto") - F.col("size")).alias("start"))
+    placed = placed.select("doc_id", "source", "size", (F.col("offset") + F.col("upto") - F.col("size")).alias("start"), *carried)
     return stored(spark, placed, "mix-places")
 
 
@@ -133,11 +135,13 @@ def mixed_text(spark: SparkSession, docs: DataFrame, shards: int = 64, seed: int
     """The mix itself: shard, slot, source, block, part (start of the piece in its source), doc_id and text.
 
     The pieces of one slot, in order of `part`, make one training block; words
-    are joined by single spaces.  `doc_id` must identify a document."""
-    placed = place_documents(spark, docs)
+    are joined by single spaces.  Rows without an id, or with a repeated one, each
+    give their own text: places and texts meet by a row number that is stored first."""
+    docs = stored(spark, docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), "mix-texts")
+    placed = place_documents(spark, docs, "row")
     slots = draw_slots(source_targets(placed), shards, seed)
-    texts = docs.select(F.col("doc_id").alias("id"), words(F.col("text")).alias("w"))
-    pieces = cut_blocks(placed.where("size > 0").join(texts, F.col("doc_id") == F.col("id")))
+    texts = docs.select("row", words(F.col("text")).alias("w"))
+    pieces = cut_blocks(placed.where("size > 0").join(texts, "row"))
     pieces = pieces.select("source", "block", (F.col("start") + F.col("skip")).alias("part"), "doc_id", F.array_join(
         F.slice("w", F.col("skip").cast("int") + 1, F.col("n_words").cast("int")), " ").alias("text"))
     return slots.join(pieces, _same_block(slots, pieces)).select(

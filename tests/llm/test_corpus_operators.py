@@ -140,6 +140,12 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixed == found.agg(F.sum("taken")).first()[0]
 
 
+def test_mix_holds_rows_without_an_id_and_repeated_ids_once(spark):
+    rows = [(i, prose(700 + k, 40 + k), "en", "a", 0) for k, i in enumerate([None, None, 1, 1, 1, 2])]
+    mixed = mixing.mixed_text(spark, spark.createDataFrame(rows, DOCS)).orderBy("slot", "part").collect()
+    assert sorted(w for r in mixed for w in r.text.split()) == sorted(w for r in rows for w in r[1].split())
+
+
 def test_archives_return_what_was_written(spark):
     long = "<p>é\r\n\r\nWARC/1.1\r\n</p>" * 60
     pages = spark.createDataFrame([(1, "http://a", long), (2, None, long), (3, "x\r\ny", "short"), (4, "u", "short"), (5, "u", None)],
