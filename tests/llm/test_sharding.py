@@ -53,4 +53,4 @@ def test_written_shards_keep_all_texts(spark):
     sharding.write_shards(spark, docs, path, 3)
     found = spark.read.parquet(path)
     assert Counter((r.doc_id, r.text or "") for r in found.collect()) == Counter((i, t or "") for i, t in enumerate(texts))
-    assert found.groupBy("shard").agg(F.max("slot") + 1 - F.count("*")).distinct().count() == 1
+    assert all(last + 1 == rows for _, last, rows in found.groupBy("shard").agg(F.max("slot"), F.count("*")).collect())
