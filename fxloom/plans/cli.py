@@ -22,7 +22,7 @@ from fxloom.operators.universe import load_universe
 from fxloom.plans.flows import model_run, quality_suite
 from fxloom.sources.topic import kafka_stream, topic_stream
 from fxloom.streaming.load import RawTables, load_topic_to_raw
-from fxloom.streaming.publish import PublishSink, start_publish
+from fxloom.streaming.publish import GRACE, PublishSink, start_publish
 
 
 def view_name(args) -> str:
@@ -55,7 +55,8 @@ def main(argv=None) -> int:
     ld.add_argument("--max-per-trigger", type=int, default=None,
                     help="bound each micro-batch: files of a dump, or offsets of a Kafka topic")
     pb = sub.add_parser("publish")
-    pb.add_argument("--landing", required=True, help="folder in which pollers land their files")
+    pb.add_argument("--landing", required=True, help="folder with the three tables that pollers land")
+    pb.add_argument("--grace", default=GRACE, help="how long after a poll its last rows may land")
     pb.add_argument("--settings", required=True, help="Parquet table of the configured currencies and coins")
     target = pb.add_mutually_exclusive_group(required=True)
     target.add_argument("--topic-dump")
@@ -81,7 +82,7 @@ def main(argv=None) -> int:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {args.namespace}")
         sink = PublishSink(spark, load_universe(spark.read.parquet(args.settings)), f"{args.namespace}.published_batches",
                            dump_path=args.topic_dump, kafka_servers=args.kafka)
-        start_publish(spark, args.landing, sink, args.checkpoint, trigger).awaitTermination()
+        start_publish(spark, args.landing, sink, args.checkpoint, trigger, args.grace).awaitTermination()
         return 0
     topics = args.topics.split(",")
     if args.kafka:

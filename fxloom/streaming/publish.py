@@ -1,18 +1,24 @@
 """The publishing job: landed polls to one JSON message per envelope.
 
-Pollers land each batch of complete polls as one file holding the poll rows,
-their response bodies and their per-pair forex results (`LANDING_SCHEMA`,
-one `kind` per source table).  A file is never split across micro-batches,
-so every poll is normalised with all of its rows.  Each micro-batch is
-normalised with the batch functions, routed, serialised and written to the
-topic.  Offline, every batch owns one folder of the dump (`batch=<name>-<id>`,
-then `topic=`), rewritten if the batch is delivered again, and a batch ledger
-lets a redelivered batch id be skipped, so no envelope is published twice,
-across restarts included.
+Pollers land their polls, the response bodies and the per-pair forex results in three
+tables, file by file and in any order.  The job reads all three as streams and
+holds the rows of a poll in its state until the poll is complete: every table must have
+gone on by a grace period beyond the time of the poll.  Then all of its rows are normalised at
+once with the batch functions, routed, serialised and written to the topic.
+
+A table that stops growing holds the others back rather than letting its late rows
+get lost.  Pollers that pause or find nothing to land say so with a heartbeat
+(`land_heartbeat`), a row with a time but no poll.  A row that comes later than the grace
+period after its poll is left out; the query's progress counts such rows.
+
+Offline, every batch owns one folder of the dump (`batch=<name>-<id>`, then `topic=`),
+rewritten if the batch is delivered again, and a batch ledger lets a redelivered
+batch id be skipped, so no envelope is published twice, across restarts included.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
 from typing import Mapping, Optional
 
 from pyspark import StorageLevel
@@ -23,9 +29,14 @@ from pyspark.sql import types as T
 from fxloom.operators.messages import envelope_json
 from fxloom.operators.providers import all_envelopes, route_topics
 from fxloom.operators.universe import Universe
+from fxloom.schemas import FOREX_RATES, PROVIDER_POLLS, PROVIDER_RESPONSES
+from fxloom.sources.tables import stream_table, table_path
 from fxloom.sources.topic import poll_header, write_topic_records
 from fxloom.streaming.ledger import BatchLedger, load_identity
 
+GRACE = "10 minutes"
+LANDED_TABLES = {"provider_polls": PROVIDER_POLLS, "provider_responses": PROVIDER_RESPONSES, "forex_rates": FOREX_RATES}
+
 LANDING_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("poll_id", T.LongType()),
@@ -38,23 +49,36 @@ LANDING_SCHEMA = T.StructType([
 ])
 
 
-def landing_rows(polls: DataFrame, responses: DataFrame, forex_rates: DataFrame) -> DataFrame:
-    """The three landed tables in the landing format (one `kind` each)."""
-    def shaped(df, kind):
-        cols = []
-        for f in LANDING_SCHEMA.fields:
-            if f.name == "kind":
-                cols.append(F.lit(kind).alias("kind"))
-            elif f.name in df.columns:
-                cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
-            else:
-                cols.append(F.lit(None).cast(f.dataType).alias(f.name))
-        return df.select(*cols)
-    forex = forex_rates.withColumn("source", F.lit("forex-python"))
-    return shaped(polls, "poll").unionByName(shaped(responses, "response")).unionByName(shaped(forex, "forex"))
+def _landing_rows(table: DataFrame, kind: str) -> DataFrame:
+    """A landed table in the common format, with its `kind`."""
+    given = table.withColumn("kind", F.lit(kind))
+    if kind == "forex":
+        given = given.withColumn("source", F.lit("forex-python"))
+    return given.select(*[(F.col(f.name) if f.name in given.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                          for f in LANDING_SCHEMA.fields])
+
+
+def complete_polls(polls: DataFrame, responses: DataFrame, forex_rates: DataFrame, grace: str = GRACE) -> DataFrame:
+    """The rows of three landed streams in the common format, each poll whole and in one micro-batch.
+
+    A poll's rows share its id and `fetched_at`; rows without that time belong to no poll and are left out."""
+    marked = [_landing_rows(table, kind).withWatermark("fetched_at", grace)
+              for table, kind in ((polls, "poll"), (responses, "response"), (forex_rates, "forex"))]
+    others = [f.name for f in LANDING_SCHEMA.fields if f.name not in ("poll_id", "fetched_at")]
+    return marked[0].unionByName(marked[1]).unionByName(marked[2]).where("fetched_at is not null") \
+        .groupBy("poll_id", "fetched_at").agg(F.collect_list(F.struct(*others)).alias("landed")) \
+        .select("poll_id", "fetched_at", F.inline("landed")).select(*LANDING_SCHEMA.fieldNames())
+
+
+def land_heartbeat(spark: SparkSession, landing: str, at: datetime) -> None:
+    """Tell the publishing job that time has come to `at`: polls older than that by the grace period are complete."""
+    for name, schema in LANDED_TABLES.items():
+        row = [at if field.name == "fetched_at" else None for field in schema.fields]
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(table_path(landing, name))
 
 
 def split_landing(rows: DataFrame):
+    rows = rows.where(F.col("poll_id").isNotNull())  # no heartbeats
     polls = rows.where(F.col("kind") == "poll").select("poll_id", "source", "fetched_at")
     responses = rows.where(F.col("kind") == "response").select(
         "poll_id", "source", "fetched_at", "base_currency", "body")
@@ -108,9 +132,9 @@ class PublishSink:
             batch.unpersist()
 
 
-def start_publish(spark: SparkSession, landing_path: str, sink: PublishSink, checkpoint: str,
-                  trigger: Optional[dict] = None):
-    """Start the publishing stream over the landing folder (every 30 s by default)."""
-    stream = spark.readStream.schema(LANDING_SCHEMA).parquet(landing_path)
-    return stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint) \
+def start_publish(spark: SparkSession, landing: str, sink: PublishSink, checkpoint: str,
+                  trigger: Optional[dict] = None, grace: str = GRACE):
+    """Start the publishing stream over the landed tables in a folder (every 30 s by default)."""
+    streams = [stream_table(spark, landing, name, schema) for name, schema in LANDED_TABLES.items()]
+    return complete_polls(*streams, grace=grace).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint) \
         .trigger(**(trigger or {"processingTime": "30 seconds"})).start()

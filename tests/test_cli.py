@@ -30,11 +30,13 @@ def test_quality_suite_exit_status(spark):
 
 
 def test_publish_sends_what_has_landed_once(spark, sf001, tmp_path):
+    from datetime import datetime
     from fxloom.plans import jobs
     from fxloom.sources.tables import read_table
-    from fxloom.streaming.publish import landing_rows
-    landed = landing_rows(*(read_table(spark, sf001, t) for t in ("provider_polls", "provider_responses", "forex_rates")))
-    landed.coalesce(1).write.parquet(f"{tmp_path}/landing")
+    from fxloom.streaming.publish import LANDED_TABLES, land_heartbeat
+    for name in LANDED_TABLES:
+        read_table(spark, sf001, name).write.parquet(f"{tmp_path}/landing/{name}.parquet")
+    land_heartbeat(spark, f"{tmp_path}/landing", datetime(2024, 2, 1))
     spark.sql(f"CREATE NAMESPACE published_once LOCATION '{tmp_path}/catalog'")
     command = ["publish", "--landing", f"{tmp_path}/landing", "--settings", f"{sf001}/universe_settings.parquet",
                "--topic-dump", f"{tmp_path}/topics", "--namespace", "published_once", "--checkpoint", f"{tmp_path}/checkpoint",

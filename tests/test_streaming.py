@@ -1,5 +1,6 @@
 import uuid
 from collections import Counter
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from fxloom.plans import jobs
 from fxloom.sources import topic
 from fxloom.sources.tables import new_work_dir, read_table, table_path
 from fxloom.streaming.load import RawLoadSink, RawTables, load_topic_to_raw
-from fxloom.streaming.publish import PublishSink, landing_rows, start_publish
+from fxloom.streaming.publish import LANDED_TABLES, PublishSink, land_heartbeat, start_publish
 
 
 def _rows(df):
@@ -48,19 +49,30 @@ def test_latest_start_skips_existing_records(spark, sf001):
     assert spark.read.schema("offset bigint").parquet(f"{root}/out").count() == 0
 
 
-def test_publish_stream_equals_batch_publish(spark, sf001):
-    polls = read_table(spark, sf001, "provider_polls")
-    responses = read_table(spark, sf001, "provider_responses")
-    forex = read_table(spark, sf001, "forex_rates")
-    uni = jobs.configured_universe(spark, sf001)
+def _publish(spark, sf001, root, namespace):
+    sink = PublishSink(spark, jobs.configured_universe(spark, sf001), f"{namespace}.batches", dump_path=f"{root}/topics")
+    start_publish(spark, f"{root}/landing", sink, f"{root}/cp", trigger={"availableNow": True}).awaitTermination()
+
+
+def test_polls_split_over_files_and_restarts_are_published_whole(spark, sf001):
     root = new_work_dir(spark, "test-publish")
-    rows = landing_rows(polls, responses, forex)
     ns = f"rate_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE NAMESPACE {ns} LOCATION '{root}/catalog'")
-    for part in (rows.where(F.col("poll_id") <= 15), rows.where(F.col("poll_id") > 15)):
-        part.repartition(2, "poll_id").write.mode("append").parquet(f"{root}/landing")
-        sink = PublishSink(spark, uni, f"{ns}.batches", dump_path=f"{root}/topics")
-        start_publish(spark, f"{root}/landing", sink, f"{root}/cp", trigger={"availableNow": True}).awaitTermination()
+    landed = {name: read_table(spark, sf001, name) for name in LANDED_TABLES}
+    by_time = [r.fetched_at for r in landed["provider_polls"].select("fetched_at").distinct().orderBy("fetched_at").collect()]
+    middle = by_time[len(by_time) // 2]
+    seen = []
+    for late in (False, True):
+        for name, rows in landed.items():
+            # the poll in the middle lands in two parts: some of its rows come after the restart
+            part = (F.col("fetched_at") > middle) | ((F.col("fetched_at") == middle) & (F.pmod(F.xxhash64(*rows.columns), F.lit(2)) == 0))
+            rows.where(part == F.lit(late)).write.mode("append").parquet(f"{root}/landing/{name}.parquet")
+        _publish(spark, sf001, root, ns)
+        seen.append({r.poll_id for r in jobs.published_rows(spark, f"{root}/topics").select("poll_id").distinct().collect()})
+    assert seen[0] and seen[0] < seen[1]
+    land_heartbeat(spark, f"{root}/landing", by_time[-1] + timedelta(minutes=11))
+    _publish(spark, sf001, root, ns)
+    _publish(spark, sf001, root, ns)
     streamed = jobs.published_rows(spark, f"{root}/topics")
     assert _rows(streamed) == _rows(jobs.publish_poll_cycle(spark, sf001))
     assert streamed.select("poll_id").distinct().count() == topic.read_published(spark, f"{root}/topics").count()
