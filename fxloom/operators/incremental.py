@@ -1,24 +1,23 @@
 """The quote history: full build, high-water mark, delta selection and keyed upsert.
 
-The history is a Parquet table laid out by the UTC day of `ts` (`ts_day`, days
-since 1970-01-01; null for rows without a timestamp; instants before 1900 or
-after 2199 share one overflow day on each side) and, within a day, by whether a
-row is `irregular`: a null field or a | in a text field.  Only such rows can share
-their fingerprint with a row of another day.  A refresh fetches the
-newest `ts` (the high-water mark, one scalar, from the newest day partition
-only), selects raw rows strictly newer than it with a filter on the raw epoch
-column that Parquet can skip row groups on, and upserts them by `hash_key`:
-history rows whose key occurs in the delta are deleted and the whole delta is
-inserted.  Only the partitions that the delta touches are rewritten.
-
-The affected partitions are replaced by a dynamic partition overwrite, which
-swaps whole day folders at commit.  The swap is not atomic across partitions; one
-writer per table is assumed.
+The history is a table with versions (`sources.versions`): every load writes a folder of its own, laid
+out by the UTC day of `ts` (`ts_day`, days since 1970-01-01; null for rows without a timestamp;
+instants before 1900 or after 2199 share one overflow day on each side) and, within a day,
+by whether a row is `irregular`: a null field or a | in a text field.  Only such rows can share
+their fingerprint with a row of another day.  The current version names the folder that each day is in.
+
+A refresh fetches the newest `ts` (the high-water mark, one scalar, from the newest day only),
+selects raw rows strictly newer than it with a filter on the raw epoch column that Parquet
+can skip row groups on, and upserts them by `hash_key`: history rows whose key occurs in the
+delta are deleted and the whole delta is inserted.  Only the days that the delta touches
+are written again, into new folders, and one switch makes them current.  A refresh that
+ends early therefore changes nothing.
 """
 
 from __future__ import annotations
 
-from typing import Optional
+import uuid
+from typing import Iterable, Optional
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,7 +27,8 @@ from pyspark.sql import types as T
 from fxloom.functions.epoch import MAX_EPOCH_SECONDS
 from fxloom.operators.staging import history_rows
 from fxloom.schemas import DAY_COLUMN, HISTORY_COLUMNS, STAGED_COLUMNS
-from fxloom.sources.tables import configure_timestamp_writes, folder_names, path_exists
+from fxloom.sources.tables import configure_timestamp_writes, hadoop_path
+from fxloom.sources.versions import current_version, put_version
 
 IRREGULAR = "irregular"
 LAYOUT = [DAY_COLUMN, IRREGULAR]
@@ -44,8 +44,19 @@ HISTORY_SCHEMA = T.StructType([
 ])
 
 
+def _read(spark: SparkSession, path: str, folders: Iterable[str]) -> DataFrame:
+    folders = [f"{path}/{folder}" for folder in folders]
+    if not folders:
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    return spark.read.schema(HISTORY_SCHEMA).option("basePath", path).parquet(*folders).select(*HISTORY_SCHEMA.fieldNames())
+
+
 def read_history(spark: SparkSession, path: str, with_layout: bool = False) -> DataFrame:
-    df = spark.read.schema(HISTORY_SCHEMA).parquet(path)
+    """The current rows.  Later refreshes don't disturb whoever still reads them."""
+    version = current_version(spark, path)
+    if version is None:
+        raise ValueError(f"no quote history at {path}")
+    df = _read(spark, path, version.folders)
     return df if with_layout else df.select(*HISTORY_COLUMNS)
 
 
@@ -61,13 +72,22 @@ def _laid_out(rows: DataFrame) -> DataFrame:
     return rows.withColumn(IRREGULAR, missing | _has_bar()).select(*HISTORY_SCHEMA.fieldNames())
 
 
-def write_history(rows: DataFrame, path: str) -> None:
+def _written(rows: DataFrame, path: str) -> list[str]:
+    """Write rows in the table's layout into a load folder of their own; returns the day folders in it."""
+    spark, load = rows.sparkSession, f"load={uuid.uuid4().hex}"
+    configure_timestamp_writes(spark)
+    rows.hint("rebalance", *LAYOUT).write.partitionBy(*LAYOUT).parquet(f"{path}/{load}")
+    fs, days = hadoop_path(spark, f"{path}/{load}/{DAY_COLUMN}=*/{IRREGULAR}=*")
+    return ["/".join([load, found.getPath().getParent().getName(), found.getPath().getName()]) for found in fs.globStatus(days) or []]
+
+
+def write_history(rows: DataFrame, path: str, notes: Optional[dict] = None) -> None:
     """Replace the table's contents with `rows` (history columns plus ts_day)."""
-    configure_timestamp_writes(rows.sparkSession)
-    _laid_out(rows).write.mode("overwrite").partitionBy(*LAYOUT).parquet(path)
+    before = current_version(rows.sparkSession, path)
+    put_version(rows.sparkSession, path, before, dict.fromkeys(_written(_laid_out(rows), path), {}), notes)
 
 
-def full_build(raw: DataFrame, path: str, dedupe: bool = False) -> None:
+def full_build(raw: DataFrame, path: str, dedupe: bool = False, notes: Optional[dict] = None) -> None:
     """First run or full refresh: every raw row, fingerprinted and staged.
 
     With `dedupe`, one row per distinct hash_key is kept, so that the unique
@@ -77,7 +97,7 @@ def full_build(raw: DataFrame, path: str, dedupe: bool = False) -> None:
     rows = history_rows(raw)
     if dedupe:
         rows = rows.dropDuplicates(["hash_key"])
-    write_history(rows, path)
+    write_history(rows, path, notes)
 
 
 def create_empty_history(spark: SparkSession, path: str) -> None:
@@ -89,12 +109,17 @@ def mark_frame(history: DataFrame) -> DataFrame:
     return history.agg(F.max("ts").alias("mark"))
 
 
+def _partition(folder: str) -> tuple:
+    """(ts_day, irregular) of a day folder."""
+    day, irregular = (part.partition("=")[2] for part in folder.split("/")[-2:])
+    return (int(day) if day.lstrip("-").isdigit() else None), irregular == "true"
+
+
 def high_water_mark_seconds(spark: SparkSession, path: str) -> Optional[int]:
     """The history's newest ts as epoch seconds; only the newest day that holds rows is read."""
-    values = [name.partition("=")[2] for name in folder_names(spark, path) if name.startswith(f"{DAY_COLUMN}=")]
-    history = read_history(spark, path, with_layout=True)
-    for day in sorted((int(v) for v in values if v.lstrip("-").isdigit()), reverse=True):
-        newest = history.where(F.col(DAY_COLUMN) == day).agg(F.max(F.unix_seconds("ts"))).first()[0]
+    folders = current_version(spark, path).folders
+    for day in sorted({_partition(f)[0] for f in folders} - {None}, reverse=True):
+        newest = _read(spark, path, [f for f in folders if _partition(f)[0] == day]).agg(F.max(F.unix_seconds("ts"))).first()[0]
         if newest is not None:
             return int(newest)
     return None
@@ -112,64 +137,40 @@ def delta_rows(raw: DataFrame, mark_seconds: int, lookback_seconds: int = 0) ->
     return history_rows(newer)
 
 
-def _in_partitions(df: DataFrame, partitions: set) -> DataFrame:
-    """Rows of `df` in the listed (ts_day, irregular) partitions."""
-    cond = F.lit(False)
-    for irregular in (False, True):
-        days = {day for day, flag in partitions if flag == irregular}
-        in_days = F.col(DAY_COLUMN).isin([day for day in days if day is not None])
-        if None in days:
-            in_days = in_days | F.col(DAY_COLUMN).isNull()
-        cond = cond | ((F.col(IRREGULAR) == irregular) & in_days)
-    return df.where(cond)
-
-
-def _partitions(df: DataFrame) -> set:
-    """The distinct (ts_day, irregular) of `df`; the layout holds about 220,000 at most."""
-    return {tuple(r) for r in df.select(*LAYOUT).distinct().collect()}
+def _rewritten(spark: SparkSession, path: str, folders: Iterable[str], delta: DataFrame) -> set:
+    """The partitions that hold delta rows or keys of theirs.
 
+    Rows of other days can share a key with the delta only when a null field or a | shifts the
+    fingerprint text.  So the keys are searched among the irregular rows of the history; the
+    regular ones of other days are read only for delta rows that hold a |."""
+    def holding(irregular: bool, keys: DataFrame) -> DataFrame:
+        rows = _read(spark, path, [f for f in folders if _partition(f)[1] == irregular])
+        return rows.join(keys.select("hash_key").distinct(), "hash_key", "left_semi").select(*LAYOUT, F.lit(False).alias("bar")).distinct()
+    found = delta.groupBy(*LAYOUT).agg(F.max(_has_bar()).alias("bar")).union(holding(True, delta)).collect()  # one row per day
+    if any(row.bar for row in found):
+        found += holding(False, delta.where(_has_bar())).collect()
+    return {(row[DAY_COLUMN], row[IRREGULAR]) for row in found}
 
-def _folder(path: str, day: Optional[int], irregular: bool) -> str:
-    name = "__HIVE_DEFAULT_PARTITION__" if day is None else day
-    return f"{path}/{DAY_COLUMN}={name}/{IRREGULAR}={str(irregular).lower()}"
 
-
-def upsert(spark: SparkSession, path: str, delta: DataFrame) -> None:
+def upsert(spark: SparkSession, path: str, delta: DataFrame, notes: Optional[dict] = None) -> None:
     """Delete history rows whose hash_key occurs in `delta`, then insert all of `delta`.
 
     `delta` holds history columns plus ts_day.  Repeats inside the delta are all
-    inserted (nothing is deduplicated).  The delta is computed in full before
-    anything is written, so a delta that fails leaves the history as it was.
-    Only the partitions it touches are rewritten, in one dynamic partition
-    overwrite that swaps the files when all of them are complete.
-
-    Rows of other days can share a key with the delta only when a null field
-    or a | shifts the fingerprint text.  So the keys are searched among the
-    irregular rows of the history; the regular ones of other days are read only
-    for delta rows that hold a |.  A partition that loses its last row this way is
-    emptied first: if the job ends there, the next refresh inserts the delta again.
-    """
-    configure_timestamp_writes(spark)
+    inserted (nothing is deduplicated).  Only the days it touches are written again; the
+    history changes when all of them are complete, or not at all.  `notes` replace those of the version."""
+    before = current_version(spark, path)
+    notes = before.notes if notes is None else notes
     d = _laid_out(delta).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        touched = _partitions(d)
-        if not touched:
+        partitions = _rewritten(spark, path, before.folders, d)
+        if not partitions:
+            if notes != before.notes:
+                put_version(spark, path, before, before.folders, notes)
             return
-        history = read_history(spark, path, with_layout=True)
-        keys = d.select("hash_key").distinct()
-        matched = _partitions(history.where(F.col(IRREGULAR)).join(keys, "hash_key", "left_semi"))
-        shifted = d.where(_has_bar()).select("hash_key").distinct()
-        if not shifted.isEmpty():
-            matched |= _partitions(history.where(~F.col(IRREGULAR)).join(shifted, "hash_key", "left_semi"))
-        emptied = matched - touched
-        if emptied:
-            emptied -= _partitions(_in_partitions(history, emptied).join(keys, "hash_key", "left_anti"))
-            for day, irregular in emptied:
-                spark.createDataFrame([], history.drop(*LAYOUT).schema) \
-                    .write.mode("overwrite").parquet(_folder(path, day, irregular))
-        kept = _in_partitions(history, (touched | matched) - emptied).join(keys, "hash_key", "left_anti")
-        kept.select(*HISTORY_SCHEMA.fieldNames()).unionByName(d).hint("rebalance", DAY_COLUMN) \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*LAYOUT).parquet(path)
+        old = [f for f in before.folders if _partition(f) in partitions]
+        kept = _read(spark, path, old).join(d.select("hash_key").distinct(), "hash_key", "left_anti")
+        new = _written(kept.select(*HISTORY_SCHEMA.fieldNames()).unionByName(d), path)
+        put_version(spark, path, before, {f: {} for f in [*(f for f in before.folders if f not in old), *new]}, notes)
     finally:
         d.unpersist()
 
@@ -182,7 +183,7 @@ def refresh(spark: SparkSession, raw: DataFrame, path: str, lookback_seconds: in
     load nothing.  Otherwise the mark is fetched first, then the delta of rows
     newer than mark - lookback is upserted.  Returns what was done.
     """
-    if not path_exists(spark, path):
+    if current_version(spark, path) is None:
         full_build(raw, path)
         return "created"
     mark = high_water_mark_seconds(spark, path)

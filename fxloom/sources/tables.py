@@ -52,18 +52,22 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/fxloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds a path, and the path as it takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists; a storage error is raised, not taken for a missing path."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+    fs, found = hadoop_path(spark, path)
+    return bool(fs.exists(found))
 
 
 def folder_names(spark: SparkSession, path: str) -> list[str]:
     """Names of what lies directly in a folder."""
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+    fs, found = hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(found)]
 
 
 def configure_timestamp_writes(spark: SparkSession) -> None:

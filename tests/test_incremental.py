@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fxloom.operators import incremental, staging
 from fxloom.schemas import RAW_QUOTES
+from fxloom.sources import versions
 from fxloom.sources.tables import work_root
 
 # A letter is a distinct quote and the number its epoch.
@@ -126,7 +127,7 @@ def test_bar_in_a_delta_text_finds_a_regular_row_of_another_day(spark):
 def test_refresh_leaves_regular_rows_of_other_days_unread(spark):
     p = fresh(spark)
     incremental.full_build(spark.createDataFrame([Q["a"], ("s1", 200000, "USD", "GBP", 2.0)], RAW_QUOTES), p)
-    old_day = f"{p.removeprefix('file:')}/ts_day=0"
+    old_day = f"{p.removeprefix('file:')}/load=*/ts_day=0"
     for file in glob.glob(f"{old_day}/**/*.parquet", recursive=True):
         with open(file, "wb") as broken:        # any read of it would fail
             broken.write(b"not Parquet")
@@ -144,6 +145,37 @@ def test_failing_delta_leaves_the_history_as_it_was(spark):
     assert letters(spark, p) == ["a", "b"]
 
 
+@pytest.mark.parametrize("step", ["_written", "put_version"])
+def test_a_refresh_that_ends_early_changes_nothing(spark, monkeypatch, step):
+    p = fresh(spark)
+    incremental.full_build(raw(spark, "ab"), p)
+    reader = incremental.read_history(spark, p)
+    write = incremental._written
+
+    def killed(*args):
+        if step == "_written":
+            write(*args)                        # all files are there, but nobody is told
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched:
+        patched.setattr(incremental, step, killed)
+        with pytest.raises(KeyboardInterrupt):
+            incremental.upsert(spark, p, staging.history_rows(raw(spark, "bc")))
+    assert letters(spark, p) == ["a", "b"]
+    incremental.upsert(spark, p, staging.history_rows(raw(spark, "bc")))
+    assert letters(spark, p) == ["a", "b", "c"] and reader.count() == 2     # an open reader keeps its version
+    assert len(versions.unused_folders(spark, p)) == 1
+
+
+def test_the_slower_of_two_writers_fails(spark):
+    p = fresh(spark)
+    incremental.full_build(raw(spark, "a"), p)
+    seen = versions.current_version(spark, p)
+    incremental.upsert(spark, p, staging.history_rows(raw(spark, "b")))
+    with pytest.raises(Exception, match="exist"):
+        versions.put_version(spark, p, seen, {})
+    assert letters(spark, p) == ["a", "b"]
+
+
 def test_rows_without_timestamp_are_not_doubled(spark):
     p = fresh(spark)
     incremental.full_build(raw(spark, "an"), p)
