@@ -16,8 +16,8 @@ ends early therefore changes nothing.
 
 from __future__ import annotations
 
-import uuid
-from typing import Iterable, Optional
+from datetime import date
+from typing import Callable, Iterable, Optional
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +27,9 @@ from pyspark.sql import types as T
 from fxloom.functions.epoch import MAX_EPOCH_SECONDS
 from fxloom.operators.staging import history_rows
 from fxloom.schemas import DAY_COLUMN, HISTORY_COLUMNS, STAGED_COLUMNS
+from fxloom.sources.raw_table import quotes_since
 from fxloom.sources.tables import configure_timestamp_writes, hadoop_path
-from fxloom.sources.versions import current_version, put_version
+from fxloom.sources.versions import current_version, new_folder, put_version
 
 IRREGULAR = "irregular"
 LAYOUT = [DAY_COLUMN, IRREGULAR]
@@ -74,7 +75,7 @@ def _laid_out(rows: DataFrame) -> DataFrame:
 
 def _written(rows: DataFrame, path: str) -> list[str]:
     """Write rows in the table's layout into a load folder of their own; returns the day folders in it."""
-    spark, load = rows.sparkSession, f"load={uuid.uuid4().hex}"
+    spark, load = rows.sparkSession, new_folder()
     configure_timestamp_writes(spark)
     rows.hint("rebalance", *LAYOUT).write.partitionBy(*LAYOUT).parquet(f"{path}/{load}")
     fs, days = hadoop_path(spark, f"{path}/{load}/{DAY_COLUMN}=*/{IRREGULAR}=*")
@@ -175,13 +176,15 @@ def upsert(spark: SparkSession, path: str, delta: DataFrame, notes: Optional[dic
         d.unpersist()
 
 
-def refresh(spark: SparkSession, raw: DataFrame, path: str, lookback_seconds: int = 0) -> str:
+def refresh(spark: SparkSession, raw: DataFrame, path: str, lookback_seconds: int = 0,
+            newer_than: Optional[Callable[[int], DataFrame]] = None) -> str:
     """Incremental refresh of the history at `path` against the raw quotes.
 
     A missing table is created by a full build.  An existing but empty table
     (no mark) is also loaded in full, where a strict `ts > max(ts)` filter would
     load nothing.  Otherwise the mark is fetched first, then the delta of rows
-    newer than mark - lookback is upserted.  Returns what was done.
+    newer than mark - lookback is upserted.  `newer_than` may give a smaller part of
+    the raw quotes that holds all rows after an epoch.  Returns what was done.
     """
     if current_version(spark, path) is None:
         full_build(raw, path)
@@ -190,5 +193,34 @@ def refresh(spark: SparkSession, raw: DataFrame, path: str, lookback_seconds: in
     if mark is None:
         full_build(raw, path)
         return "loaded_empty_target"
-    upsert(spark, path, delta_rows(raw, mark, lookback_seconds))
+    newer = newer_than(mark - lookback_seconds) if newer_than else raw
+    upsert(spark, path, delta_rows(newer, mark, lookback_seconds))
     return "refreshed"
+
+
+def refresh_by_arrival(spark: SparkSession, raw_table: str, path: str) -> str:
+    """Bring all raw rows into the history that arrived since it last did so, however old they are.
+
+    The history's version notes the version of the raw table that it has taken in, in the same
+    step as the rows themselves, so every append is taken once.  A history without that note is built anew."""
+    history = current_version(spark, path)
+    taken = history.notes.get("raw_version") if history else None
+    arrived, number = quotes_since(spark, raw_table, taken)
+    if taken is None:
+        full_build(arrived, path, notes={"raw_version": number})
+        return "created"
+    if number > taken:
+        upsert(spark, path, history_rows(arrived), notes={"raw_version": number})
+    return "refreshed"
+
+
+def rebuild_days(spark: SparkSession, raw: DataFrame, path: str, first: date, last: date) -> None:
+    """Build the history of some UTC days anew from the raw quotes, late rows included; other days stay as they are.
+
+    Days before 1900 or after 2199 share a partition and can't be chosen."""
+    low, high = ((day - date(1970, 1, 1)).days for day in (first, last))
+    before = current_version(spark, path)
+    in_period = raw.where(F.col("timestamp").between(low * 86400, high * 86400 + 86399))
+    new = _written(_laid_out(history_rows(in_period)), path)
+    others = [f for f in before.folders if _partition(f)[0] is None or not low <= _partition(f)[0] <= high]
+    put_version(spark, path, before, dict.fromkeys([*others, *new], {}), before.notes)

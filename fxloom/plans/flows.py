@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fxloom.operators import incremental, quality
 from fxloom.plans.jobs import quality_models
-from fxloom.sources.raw_table import define_staging_view
+from fxloom.sources.raw_table import define_staging_view, quotes_newer_than
 
 
 def model_run(spark: SparkSession, raw_table: str, view: str, history_path: str,
@@ -22,7 +22,8 @@ def model_run(spark: SparkSession, raw_table: str, view: str, history_path: str,
     if full_refresh:
         incremental.full_build(spark.table(raw_table), history_path)
         return "rebuilt"
-    return incremental.refresh(spark, spark.table(raw_table), history_path, lookback_seconds)
+    return incremental.refresh(spark, spark.table(raw_table), history_path, lookback_seconds,
+                               newer_than=lambda epoch: quotes_newer_than(spark, raw_table, epoch))
 
 
 def quality_suite(spark: SparkSession, raw_table: str, view: str, history_path: str, rules_table: DataFrame,

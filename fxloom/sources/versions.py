@@ -8,8 +8,8 @@ step.  Readers go by the newest version file.  So a job that ends early, at any
 table as it was, and a reader never sees half a change.  What no version names any more stays on
 disk for readers of older versions; `unused_folders` lists it for whoever cleans the storage.
 
-One writer at a time is assumed: the slower of two finds its number taken and fails without
-changing the table.
+Of two writers at once, the slower finds its number taken.  `put_version` then fails without changing the
+table; `change_version` applies its change to the version that was faster.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass, field
-from typing import Mapping, Optional
+from typing import Callable, Mapping, Optional
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from fxloom.sources.tables import folder_names, hadoop_path, path_exists
@@ -26,6 +27,10 @@ from fxloom.sources.tables import folder_names, hadoop_path, path_exists
 VERSIONS = "_versions"
 
 
+def new_folder() -> str:
+    return f"load={uuid.uuid4().hex}"
+
+
 @dataclass(frozen=True)
 class Version:
     """`folders` maps each current folder, relative to the table, to notes on it."""
@@ -77,6 +82,18 @@ def put_version(spark: SparkSession, table: str, before: Optional[Version], fold
     return version
 
 
+def change_version(spark: SparkSession, table: str, change: Callable[[Version], tuple[dict, dict]]) -> Version:
+    """Replace the newest version by what `change` makes of it (folders and notes), whoever else writes."""
+    while True:
+        before = current_version(spark, table)
+        folders, notes = change(before)
+        try:
+            return put_version(spark, table, before, folders, notes)
+        except Py4JJavaError:
+            if _numbers(spark, table)[-1] == before.number:
+                raise
+
+
 def unused_folders(spark: SparkSession, table: str, keep_versions: int = 1) -> list[str]:
     """Folders that older versions name but none of the newest `keep_versions` does."""
     numbers = _numbers(spark, table)

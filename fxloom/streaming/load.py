@@ -2,12 +2,10 @@
 
 Each micro-batch is parsed and flattened exactly as in batch; quotes are
 appended to the raw table and records the parse rejects to a quarantine table
-beside it.  Progress lives in the query's checkpoint.  Each batch is written
-to a folder of its own below the table's location, named by load and batch
-id, with overwrite: a batch delivered again (after a failure anywhere between
-the write and Spark's commit) replaces its own folder instead of adding rows.
-A batch ledger beside the table records what was written and lets a
-redelivered batch be skipped outright.  Empty micro-batches write nothing.
+beside it.  Progress lives in the query's checkpoint.  The raw table notes a load's
+last batch in the same step that adds its rows, so a batch delivered again (after a
+failure anywhere before Spark's commit) is skipped.  Its rejects have a folder
+of their own, which is then written again.  Empty micro-batches write nothing.
 """
 
 from __future__ import annotations
@@ -20,14 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fxloom.operators.messages import corrupt_messages, flatten_messages
 from fxloom.schemas import RAW_COLUMNS
 from fxloom.sources.jdbc import append_jdbc
-from fxloom.sources.raw_table import create_raw_table, create_table_like, table_location
-from fxloom.streaming.ledger import BatchLedger, load_identity
+from fxloom.sources.raw_table import append_raw, create_raw_table, create_table_like, holds_batch, table_location
+from fxloom.streaming.ledger import load_identity
 
 QUARANTINE_COLUMNS = "topic STRING, `partition` INT, `offset` BIGINT, raw STRING"
 
 
 class RawTables:
-    """The raw table with its quarantine and batch ledger, in one namespace."""
+    """The raw table with its quarantine, in one namespace."""
 
     def __init__(self, spark: SparkSession, namespace: str = "rate", table: str = "exchange_rates",
                  root: Optional[str] = None):
@@ -37,12 +35,9 @@ class RawTables:
                                     namespace_location=root)
         self.quarantine = create_table_like(spark, f"{namespace}.{table}_rejects", QUARANTINE_COLUMNS,
                                             loc(f"{table}_rejects"))
-        self.ledger = BatchLedger(spark, f"{namespace}.{table}_batches")
-        self.raw_location = table_location(spark, self.raw)
         self.quarantine_location = table_location(spark, self.quarantine)
 
     def read_raw(self) -> DataFrame:
-        self.spark.catalog.refreshTable(self.raw)
         return self.spark.table(self.raw).select(*RAW_COLUMNS)
 
     def read_quarantine(self) -> DataFrame:
@@ -59,19 +54,15 @@ class RawLoadSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         load = load_identity(batch, self.load_name)
-        if self.tables.ledger.written(load, batch_id):
+        if holds_batch(self.tables.spark, self.tables.raw, load, batch_id):
             return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if batch.isEmpty():
                 return
-            folder = f"load-{load}-{int(batch_id):012d}"
-            quotes = flatten_messages(batch, topics=None).select(*RAW_COLUMNS)
-            quotes.write.mode("overwrite").parquet(f"{self.tables.raw_location}/{folder}")
             corrupt_messages(batch, topics=None).write.mode("overwrite") \
-                .parquet(f"{self.tables.quarantine_location}/{folder}")
-            self.tables.ledger.record(load, batch_id, batch.count())
-            self.tables.spark.catalog.refreshTable(self.tables.raw)
+                .parquet(f"{self.tables.quarantine_location}/load-{load}-{int(batch_id):012d}")
+            append_raw(flatten_messages(batch, topics=None), self.tables.raw, load, batch_id)
         finally:
             batch.unpersist()
 

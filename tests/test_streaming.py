@@ -2,12 +2,14 @@ import uuid
 from collections import Counter
 from datetime import timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from fxloom.operators import messages
 from fxloom.plans import jobs
-from fxloom.sources import topic
+from fxloom.sources import raw_table, topic
 from fxloom.sources.tables import new_work_dir, read_table, table_path
+from fxloom.streaming.ledger import BatchLedger
 from fxloom.streaming.load import RawLoadSink, RawTables, load_topic_to_raw
 from fxloom.streaming.publish import LANDED_TABLES, PublishSink, land_heartbeat, start_publish
 
@@ -86,19 +88,28 @@ def test_end_to_end_raw_rows_equal_published_rows(spark, sf001):
     assert history.select("hash_key").where(F.col("hash_key").isNull()).count() == 0
 
 
-def test_batch_written_again_without_ledger_row_is_not_doubled(spark, sf001):
+def test_batch_that_broke_off_is_written_once(spark, sf001, monkeypatch):
     records = read_table(spark, sf001, "rate_messages").where(F.col("topic") == "fx_rates_live")
     tables = _tables(spark, new_work_dir(spark, "test-rewrite"))
     sink = RawLoadSink(tables, "load")
+
+    def killed(*args):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched:
+        patched.setattr(raw_table, "change_version", killed)     # after the data, before it counts
+        with pytest.raises(KeyboardInterrupt):
+            sink(records, 7)
+    assert tables.read_raw().count() == 0
     sink(records, 7)
-    # a crash after the data but before the ledger row: the same batch id comes again
-    tables.ledger.written = lambda name, batch_id: False
     sink(records, 7)
     assert _rows(tables.read_raw()) == _rows(messages.flatten_messages(records))
+    assert tables.read_quarantine().count() == messages.corrupt_messages(records).count()
 
 
 def test_ledger_keeps_one_row_per_load(spark):
-    ledger = _tables(spark, new_work_dir(spark, "test-ledger")).ledger
+    root, ns = new_work_dir(spark, "test-ledger"), f"rate_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE NAMESPACE {ns} LOCATION '{root}'")
+    ledger = BatchLedger(spark, f"{ns}.batches")
     assert not ledger.written("a", 0)
     for batch_id in range(3):
         ledger.record("a", batch_id, 10)
