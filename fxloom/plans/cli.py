@@ -3,6 +3,8 @@
   python -m fxloom.plans.cli model-run   --raw-table rate.exchange_rates --history PATH
   python -m fxloom.plans.cli quality-suite --raw-table rate.exchange_rates --history PATH --rules PATH
   python -m fxloom.plans.cli load --topic-dump PATH --checkpoint PATH [--kafka HOST:PORT --topics fx_rates_live]
+  python -m fxloom.plans.cli hourly-rates --topic-dump PATH --settings PATH --rates PATH --checkpoint PATH
+  python -m fxloom.plans.cli pack --raw-table rate.exchange_rates
   python -m fxloom.plans.cli publish --landing PATH --settings PATH --checkpoint PATH --kafka HOST:PORT
 
 `quality-suite` exits with status 1 when any rule fails; nothing it built is
@@ -17,10 +19,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from fxloom.operators.incremental import refresh_by_arrival
 from fxloom.operators.quality import QualityCheckFailed
 from fxloom.operators.universe import load_universe
 from fxloom.plans.flows import model_run, quality_suite
+from fxloom.sources.raw_table import pack_raw
 from fxloom.sources.topic import kafka_stream, topic_stream
+from fxloom.streaming.hourly import HourlyRatesSink, start_hourly_rates
 from fxloom.streaming.load import RawTables, load_topic_to_raw
 from fxloom.streaming.publish import GRACE, PublishSink, start_publish
 
@@ -37,23 +42,29 @@ def main(argv=None) -> int:
     mr.add_argument("--view", default=None)
     mr.add_argument("--history", required=True)
     mr.add_argument("--lookback", type=int, default=0, help="seconds before the mark to read again")
+    mr.add_argument("--by-arrival", action="store_true", help="take in what arrived since the last such run, however old")
     mr.add_argument("--full-refresh", action="store_true", help="rebuild the history from all raw rows")
     qs = sub.add_parser("quality-suite")
     qs.add_argument("--raw-table", required=True)
     qs.add_argument("--view", default=None)
     qs.add_argument("--history", required=True)
     qs.add_argument("--rules", required=True, help="Parquet table of quality rules")
-    ld = sub.add_parser("load")
-    ld.add_argument("--topic-dump")
-    ld.add_argument("--kafka")
-    ld.add_argument("--topics", default="fx_rates_live")
-    ld.add_argument("--starting-offsets", default="latest")
+    ld, hr = sub.add_parser("load"), sub.add_parser("hourly-rates")
+    for reader, start in ((ld, "latest"), (hr, "earliest")):
+        reader.add_argument("--topic-dump")
+        reader.add_argument("--kafka")
+        reader.add_argument("--topics", default="fx_rates_live")
+        reader.add_argument("--starting-offsets", default=start)
+        reader.add_argument("--checkpoint", required=True)
+        reader.add_argument("--once", action="store_true", help="drain what is there and stop")
+        reader.add_argument("--max-per-trigger", type=int, default=None,
+                            help="bound each micro-batch: files of a dump, or offsets of a Kafka topic")
+    hr.add_argument("--settings", required=True, help="Parquet table of the configured currencies and coins")
+    hr.add_argument("--rates", required=True, help="folder of the hourly rates")
     ld.add_argument("--namespace", default="rate")
     ld.add_argument("--table", default="exchange_rates")
-    ld.add_argument("--checkpoint", required=True)
-    ld.add_argument("--once", action="store_true", help="drain what is there and stop")
-    ld.add_argument("--max-per-trigger", type=int, default=None,
-                    help="bound each micro-batch: files of a dump, or offsets of a Kafka topic")
+    pk = sub.add_parser("pack")
+    pk.add_argument("--raw-table", required=True)
     pb = sub.add_parser("publish")
     pb.add_argument("--landing", required=True, help="folder with the three tables that pollers land")
     pb.add_argument("--grace", default=GRACE, help="how long after a poll its last rows may land")
@@ -67,7 +78,11 @@ def main(argv=None) -> int:
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName(f"fxloom-{args.cmd}").getOrCreate()
     if args.cmd == "model-run":
-        print(model_run(spark, args.raw_table, view_name(args), args.history, args.lookback, args.full_refresh))
+        print(refresh_by_arrival(spark, args.raw_table, args.history) if args.by_arrival else
+              model_run(spark, args.raw_table, view_name(args), args.history, args.lookback, args.full_refresh))
+        return 0
+    if args.cmd == "pack":
+        print(pack_raw(spark, args.raw_table))
         return 0
     if args.cmd == "quality-suite":
         report, ok = quality_suite(spark, args.raw_table, view_name(args), args.history,
@@ -91,6 +106,10 @@ def main(argv=None) -> int:
     else:
         records = topic_stream(spark, args.topic_dump, topics, args.starting_offsets,
                                max_files_per_trigger=args.max_per_trigger, checkpoint=args.checkpoint)
+    if args.cmd == "hourly-rates":
+        hourly = HourlyRatesSink(spark, load_universe(spark.read.parquet(args.settings)), args.rates)
+        start_hourly_rates(records, hourly, args.checkpoint, trigger).awaitTermination()
+        return 0
     tables = RawTables(spark, args.namespace, args.table)
     load_topic_to_raw(records, tables, args.checkpoint, trigger=trigger).awaitTermination()
     return 0

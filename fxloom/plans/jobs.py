@@ -20,6 +20,7 @@ from fxloom.operators import (analytics, curated, incremental, messages, monitor
 from fxloom.schemas import RAW_COLUMNS
 from fxloom.sources import jdbc, raw_table, topic
 from fxloom.sources.tables import new_work_dir, read_table, table_path
+from fxloom.streaming.hourly import HourlyRatesSink, read_hourly_rates, start_hourly_rates
 from fxloom.streaming.load import RawTables, load_topic_to_raw
 from fxloom.streaming.publish import envelope_records
 
@@ -290,6 +291,15 @@ def stream_load_raw(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_raw()
 
 
+def stream_hourly_rates(spark: SparkSession, folder: str, topics=("fx_rates_live",)) -> DataFrame:
+    """The hourly rates after the message topic was drained once."""
+    root = new_work_dir(spark, "hourly")
+    sink = HourlyRatesSink(spark, configured_universe(spark, folder), f"{root}/rates")
+    stream = topic.topic_stream(spark, table_path(folder, "rate_messages") + "*", topics)
+    start_hourly_rates(stream, sink, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
+    return read_hourly_rates(spark, f"{root}/rates")
+
+
 # ---- catalog tables -----------------------------------------------------------
 
 def create_raw_table(spark: SparkSession, folder: str) -> DataFrame:
