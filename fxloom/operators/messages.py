@@ -37,26 +37,33 @@ def _parse(records: DataFrame) -> DataFrame:
     return records.withColumn(_PARSED, parsed)
 
 
+def _has_null_base() -> Column:
+    missing = F.exists(F.map_values(F.col(f"{_PARSED}.rates_by_base")), lambda rates: rates.isNull())
+    return F.coalesce(missing, F.lit(False))
+
+
+def _rates() -> Column:
+    """The parsed rates; null as a whole if any base has something else than an object."""
+    return F.when(~_has_null_base(), F.col(f"{_PARSED}.rates_by_base"))
+
+
 def _corrupt_flag() -> Column:
     # A null or empty payload parses to nothing but is not corrupt; anything
-    # else whose text did not fit the schema, wholly or in one field, is.
+    # else that is no object or did not fit the schema, wholly or in one field, is.
     has_payload = F.col("value").isNotNull() & (F.length(F.col("value")) > 0)
-    blank = F.trim(payload_text(F.col("value"))) == ""
-    null_base = F.exists(F.map_values(F.col(f"{_PARSED}.rates_by_base")), lambda rates: rates.isNull())
-    return has_payload & (F.col(f"{_PARSED}.{CORRUPT_COLUMN}").isNotNull() | blank | F.coalesce(null_base, F.lit(False)))
+    is_object = F.btrim(payload_text(F.col("value")), F.lit(" \t\r\n")).startswith("{")
+    return has_payload & (F.col(f"{_PARSED}.{CORRUPT_COLUMN}").isNotNull() | ~is_object | _has_null_base())
 
 
 def _entry_count(rates: Column) -> Column:
-    return F.aggregate(
-        F.map_values(rates), F.lit(0),
-        lambda acc, m: acc + F.when(m.isNull(), F.lit(0)).otherwise(F.size(m)))
+    return F.aggregate(F.map_values(rates), F.lit(0), lambda acc, m: acc + F.size(m))
 
 
 def parse_envelopes(records: DataFrame) -> DataFrame:
     """One row per record: topic, partition, offset, source, timestamp, n_bases,
     n_rates and corrupt."""
     p = _parse(records)
-    rates = F.col(f"{_PARSED}.rates_by_base")
+    rates = _rates()
     return p.select(
         "topic", "partition", "offset",
         F.col(f"{_PARSED}.source").alias("source"),
@@ -74,7 +81,7 @@ def parsed_envelopes(records: DataFrame) -> DataFrame:
         "*",
         F.col(f"{_PARSED}.source").alias("env_source"),
         F.col(f"{_PARSED}.timestamp").alias("env_timestamp"),
-        F.col(f"{_PARSED}.rates_by_base").alias("env_rates"),
+        _rates().alias("env_rates"),
         _corrupt_flag().alias("corrupt"),
     ).drop(_PARSED)
 
@@ -89,7 +96,7 @@ def flatten_messages(records: DataFrame, topics: Optional[Iterable[str]] = DEFAU
     by_base = p.select(
         F.col(f"{_PARSED}.source").alias("source"),
         F.col(f"{_PARSED}.timestamp").alias("timestamp"),
-        F.explode(F.col(f"{_PARSED}.rates_by_base")).alias("base_currency", "targets"))
+        F.explode(_rates()).alias("base_currency", "targets"))
     return by_base.select(
         "source", "timestamp", "base_currency",
         F.explode("targets").alias("target_currency", "rate"))

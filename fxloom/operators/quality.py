@@ -20,6 +20,7 @@ from fxloom.schemas import HISTORY_COLUMNS, STAGED_COLUMNS
 
 STAGED_MODEL = "staged_quotes"
 HISTORY_MODEL = "quote_history"
+FREQUENT_SHARE = 0.001
 TESTS = ("not_null", "unique", "accepted_values", "relationships")
 
 
@@ -78,40 +79,45 @@ def not_null_failures(models: Mapping[str, DataFrame], rules: Sequence[Rule]) ->
     return _union(frames, empty).select(F.col("rule_id").cast("int"), *HISTORY_COLUMNS)
 
 
-def _value_counts(m: DataFrame, column: str) -> DataFrame:
-    c = F.col(column)
-    return m.where(c.isNotNull()).groupBy(c.cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+def _value_counts(m: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """How often each value that matters to a rule occurs: rule_id, value and n, in one pass over the model.
 
+    Nulls matter to not_null, values outside the list to accepted_values, all others to unique."""
+    entries = []
+    for r in rules:
+        c = F.col(r.column_name)
+        matters = {"not_null": c.isNull(), "unique": c.isNotNull(),
+                   "accepted_values": c.isNotNull() & ~c.isin(list(r.accepted_values or ()))}[r.test]
+        entries.append(F.when(matters, F.struct(F.lit(r.rule_id).alias("rule_id"), c.cast("string").alias("value"))))
+    found = m.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+    return found.groupBy("e.rule_id", "e.value").agg(F.count(F.lit(1)).alias("n"))
 
-def unique_failures(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """Each non-null value occurring in two or more rows, with its row count."""
-    frames = [_value_counts(_model(models, r.model), r.column_name).where(F.col("n") > 1)
-              .select(F.lit(r.rule_id).alias("rule_id"), "value", "n")
-              for r in rules if r.test == "unique"]
+
+def _counts_by_model(models: Mapping[str, DataFrame], rules: Sequence[Rule], tests: Sequence[str]) -> DataFrame:
+    wanted = [r for r in rules if r.test in tests]
+    frames = [_value_counts(_model(models, name), [r for r in wanted if r.model == name])
+              for name in dict.fromkeys(r.model for r in wanted)]
     spark = next(iter(models.values())).sparkSession
     return _union(frames, spark.createDataFrame([], "rule_id int, value string, n bigint"))
 
 
+def unique_failures(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
+    """Each non-null value occurring in two or more rows, with its row count."""
+    return _counts_by_model(models, rules, ["unique"]).where(F.col("n") > 1)
+
+
 def accepted_values_failures(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """Each distinct non-null value outside the accepted list (exact comparison)."""
-    frames = []
-    for r in rules:
-        if r.test != "accepted_values":
-            continue
-        m = _model(models, r.model)
-        c = F.col(r.column_name)
-        bad = m.where(c.isNotNull() & ~c.isin(list(r.accepted_values or ())))
-        frames.append(_value_counts(bad, r.column_name).select(F.lit(r.rule_id).alias("rule_id"), "value", "n"))
-    spark = next(iter(models.values())).sparkSession
-    return _union(frames, spark.createDataFrame([], "rule_id int, value string, n bigint"))
+    return _counts_by_model(models, rules, ["accepted_values"])
 
 
 def relationships_failures(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """Child rows whose non-null value equals no non-null value of the parent field.
 
     Values compare as Spark join keys compare them: for doubles NaN equals NaN
-    and -0.0 equals 0.0.  The parent side is reduced to its distinct values
-    before the anti join; a hot child value is split by adaptive skew handling.
+    and -0.0 equals 0.0.  Only distinct values are matched with the parent's; what is
+    left picks the rows.  Values that hold a thousandth of the rows or more, at most about a thousand,
+    are looked up apart and never shuffled, so no task gets all rows of one.
     """
     frames = []
     for r in rules:
@@ -119,10 +125,14 @@ def relationships_failures(models: Mapping[str, DataFrame], rules: Sequence[Rule
             continue
         child = _model(models, r.model)
         parent = _model(models, r.to_model)
-        values = parent.select(F.col(r.to_field).alias("__parent_value")) \
-            .where(F.col("__parent_value").isNotNull()).distinct()
-        c = child[r.column_name]
-        orphans = child.where(c.isNotNull()).join(values, c == values["__parent_value"], "left_anti")
+        c, known = F.col(r.column_name), parent.select(F.col(r.to_field).alias("value")).where("value IS NOT NULL")
+        valued = child.where(c.isNotNull())
+        frequent = valued.select(c.alias("value")).freqItems(["value"], FREQUENT_SHARE).first()[0] or []
+        matched = [row.value for row in known.where(F.col("value").isin(frequent)).distinct().collect()]
+        rare = valued.where(~c.isin(frequent))
+        missing = rare.select(c.alias("value")).distinct().join(known.distinct(), "value", "left_anti")
+        orphans = valued.where(c.isin(frequent) & ~c.isin(matched)) \
+            .unionByName(rare.join(missing, c == missing["value"], "left_semi"))
         frames.append(orphans.select(F.lit(r.rule_id).alias("rule_id"), *STAGED_COLUMNS))
     spark = next(iter(models.values())).sparkSession
     empty = spark.createDataFrame([], "rule_id int, source string, ts timestamp, base_currency string, "
@@ -142,28 +152,16 @@ def _orphan_count(models: Mapping[str, DataFrame], rule: Rule) -> DataFrame:
 
 def rule_failure_counts(models: Mapping[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
     """rule_id and failures: null rows, distinct repeated values, distinct bad
-    values or orphan child rows, depending on the test."""
-    spark = next(iter(models.values())).sparkSession
-    frames = []
-    for name in dict.fromkeys(r.model for r in rules if r.test == "not_null"):
-        rs = [r for r in rules if r.test == "not_null" and r.model == name]
-        counts = _model(models, name).agg(
-            *[F.count_if(F.col(r.column_name).isNull()).alias(f"r{r.rule_id}") for r in rs])
-        frames.append(counts.select(F.explode(F.array(*[
-            F.struct(F.lit(r.rule_id).alias("rule_id"), F.col(f"r{r.rule_id}").cast("bigint").alias("failures"))
-            for r in rs])).alias("x")).select("x.*"))
-    per_rule = [
-        (unique_failures, "unique"), (accepted_values_failures, "accepted_values"),
-    ]
-    for fn, test in per_rule:
-        for r in rules:
-            if r.test == test:
-                frames.append(fn(models, [r]).agg(F.count(F.lit(1)).alias("failures"))
-                              .select(F.lit(r.rule_id).alias("rule_id"), "failures"))
+    values or orphan child rows, depending on the test.  A rule without failures may be missing."""
+    counts = _counts_by_model(models, rules, ["not_null", "unique", "accepted_values"])
+    ids = {test: [r.rule_id for r in rules if r.test == test] for test in TESTS}
+    failures = F.when(F.col("rule_id").isin(ids["not_null"]), F.sum("n")) \
+        .when(F.col("rule_id").isin(ids["unique"]), F.count_if(F.col("n") > 1)).otherwise(F.count("*"))
+    frames = [counts.groupBy("rule_id").agg(failures.alias("failures"))]
     for r in rules:
         if r.test == "relationships":
             frames.append(_orphan_count(models, r).select(F.lit(r.rule_id).alias("rule_id"), "failures"))
-    return _union(frames, spark.createDataFrame([], "rule_id int, failures bigint"))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def quality_report(models: Mapping[str, DataFrame], rules_table: DataFrame,
@@ -172,7 +170,8 @@ def quality_report(models: Mapping[str, DataFrame], rules_table: DataFrame,
     rules = load_rules(rules_table) if rules is None else rules
     counts = rule_failure_counts(models, rules)
     fields = rules_table.select(F.col("rule_id").cast("int").alias("rule_id"), "model", "column_name", "test")
-    out = fields.join(F.broadcast(counts.withColumn("rule_id", F.col("rule_id").cast("int"))), "rule_id", "left")
+    out = fields.join(F.broadcast(counts.withColumn("rule_id", F.col("rule_id").cast("int"))), "rule_id", "left") \
+        .withColumn("failures", F.coalesce("failures", F.lit(0)))
     return out.select(
         "rule_id", "model", "column_name", "test",
         F.col("failures").cast("bigint").alias("failures"),

@@ -38,8 +38,6 @@ def parse_envelope(value: bytes | None):
         return None, None, None, False
     text = bytes(value).decode("utf-8", errors="replace")
     obj, bad = _pairs(text)
-    if obj is None and not bad:
-        return None, None, None, False
     if bad or not _is_obj(obj):
         return None, None, None, True
     fields = {}
@@ -60,8 +58,6 @@ def parse_envelope(value: bytes | None):
         ok = _is_obj(rates)
         if ok:
             for _b, inner in rates[1]:
-                if inner is None:
-                    continue
                 if not _is_obj(inner) or not all(v is None or _is_number(v) for _t, v in inner[1]):
                     ok = False
                     break
@@ -77,8 +73,6 @@ def flatten(values):
         if rates is None:
             continue
         for base, inner in rates[1]:
-            if inner is None:
-                continue
             for target, rate in inner[1]:
                 out.append((source, ts, base, target, None if rate is None else float(rate)))
     return out

@@ -31,6 +31,8 @@ CASES = [
     ('{"source":"a","timestamp":1,"rates_by_base":{"USD":{"EUR":1,"EUR":2}}}', 2, False),
     ('{"source":"a","timestamp":1,"rates_by_base":{"USD":{"EUR":1}}}trailing', 1, False),
     ('{"source":"a","timestamp":1,"rates_by_base":{"USD":{"EUR":1}', 0, True),
+    ('{"source":"a","timestamp":1,"rates_by_base":{"USD":{"EUR":1},"GBP":null}}', 0, True),
+    ("\t", 0, True), (" \r\n", 0, True), ("null", 0, True), ("5", 0, True),
     ('{"source":"a","timestamp":1704067200000,"rates_by_base":{"USD":{"EUR":1}}}', 1, False),
 ]
 

@@ -48,6 +48,25 @@ def test_checks(models, rules_table):
     assert rel == [2.0, 9.0]
 
 
+def test_values_that_hold_most_rows_are_matched_apart(spark, rules_table):
+    # Made-up rates: 5.0 and 6.0 hold a third of the rows each, only 6.0 is known
+    rates = [5.0] * 500 + [6.0] * 500 + [float(i) for i in range(100, 600)]
+    staged = spark.createDataFrame([("a", T, "USD", "EUR", r) for r in rates],
+                                   "source string, ts timestamp, base_currency string, target_currency string, rate double")
+    history = spark.createDataFrame([(6.0,), (101.0,), (None,)], "rate double")
+    rules = [r for r in quality.load_rules(rules_table) if r.test == "relationships"]
+    found = quality.relationships_failures({"staged_quotes": staged, "quote_history": history}, rules)
+    assert sorted(r.rate for r in found.collect()) == sorted(r for r in rates if r not in (6.0, 101.0))
+
+
+def test_one_scan_for_all_value_rules(spark, models, rules_table, tmp_path):
+    models["quote_history"].write.parquet(f"{tmp_path}/history")
+    stored = {**models, "quote_history": spark.read.parquet(f"{tmp_path}/history")}
+    rules = [r for r in quality.load_rules(rules_table) if r.test != "relationships"]
+    plan = quality.rule_failure_counts(stored, rules)._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("FileScan parquet") == 1
+
+
 def test_report(models, rules_table):
     got = {r.rule_id: (r.failures, r.status) for r in quality.quality_report(models, rules_table).collect()}
     assert got == {1: (1, "fail"), 2: (3, "fail"), 3: (2, "fail"), 4: (1, "fail"), 5: (1, "fail")}
