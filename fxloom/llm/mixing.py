@@ -4,8 +4,8 @@ The words of a source form one long line, cut into blocks of BLOCK_WORDS
 words.  Every source is given as many output slots as its target asks for; the
 slots fall onto the output shards at random, so a shard's counts per source are
 a multinomial draw with exact totals.  Slot n of a source takes the block that
-a pseudorandom permutation of the source's block numbers puts in place n; when
-a source is used more than once over, each pass has a permutation of its own.
+a keyed permutation of the source's block numbers puts in place n; every source, and every
+pass over a source that is used more than once, has a key of its own.
 Slots and blocks meet in a join on (source, block number), which spreads a
 large source over all tasks.
 
@@ -23,41 +23,50 @@ from fxloom.sources.tables import read_table
 BLOCK_WORDS = 128
 MAX_PASSES = 3
 WEIGHTS = (1, 2, 3)
+SHARDS = 64
 DOCS_PER_GROUP = 10_000
 SLOTS_PER_CHUNK = 65_536
-MULTIPLIER = 2_147_483_647  # a prime above any block count of one source, so multiplying permutes block numbers
+ROUNDS = 4
+LONGEST_WALK = 64
 
 
-def place_documents(spark: SparkSession, docs: DataFrame, *carried: str) -> DataFrame:
-    """One row per document: doc_id, source, size (words), start (its place in the source's line of words) and the carried columns.
+def _measured(docs: DataFrame) -> DataFrame:
+    """The documents with their size in words, and the small hashed group of their source that they belong to.
 
-    The running total is taken within small hashed groups of a source's
-    documents and the groups are then laid end to end, so no task holds a whole
-    source.  Null texts have size 0; a null source is a source of its own.  Rows
-    without an id are told apart by their text, as are those that repeat one."""
-    sizes = stored(spark, docs.select("doc_id", "source", F.size(words(F.col("text"))).cast("long").alias("size"),
-                                      F.xxhash64("text").alias("text_hash"), *carried), "mix-sizes")
-    groups = sizes.count() // DOCS_PER_GROUP + 1
-    sizes = sizes.withColumn("part", F.pmod(F.when(F.col("doc_id").isNull(), F.col("text_hash")).otherwise(F.xxhash64("doc_id")), F.lit(groups)))
-    parts = sizes.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
+    Rows without an id are told apart by their text, as are those that repeat one."""
+    groups = docs.count() // DOCS_PER_GROUP + 1
+    text_hash = F.xxhash64("text")
+    return docs.select("doc_id", "source", "text", F.size(words(F.col("text"))).cast("long").alias("size"), text_hash.alias("text_hash"),
+                       F.pmod(F.when(F.col("doc_id").isNull(), text_hash).otherwise(F.xxhash64("doc_id")), F.lit(groups)).alias("part"))
+
+
+def group_offsets(spark: SparkSession, measured: DataFrame) -> DataFrame:
+    """Where each group of documents starts in its source's line of words: source, part, part_size, offset."""
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select(F.col("source").alias("s"), F.col("part").alias("p"),
-                         F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("offset"))
+    parts = measured.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
+    return stored(spark, parts.withColumn("offset", F.coalesce(F.sum("part_size").over(before), F.lit(0))), "mix-offsets")
+
+
+def place_documents(measured: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The measured documents with `start`, their place in their source's line of words.
+
+    The running total is taken within a group, so no task holds a whole source.
+    Null texts have size 0; a null source is a source of its own."""
     within = Window.partitionBy("source", "part").orderBy("doc_id", "size", "text_hash").rowsBetween(Window.unboundedPreceding, 0)
-    placed = sizes.withColumn("upto", F.sum("size").over(within))
-    placed = placed.join(parts, placed["source"].eqNullSafe(parts["s"]) & (placed["part"] == parts["p"]))
-    placed = placed.select("doc_id", "source", "size", (F.col("offset") + F.col("upto") - F.col("size")).alias("start"), *carried)
-    return stored(spark, placed, "mix-places")
+    placed = measured.withColumn("upto", F.sum("size").over(within))
+    offsets = offsets.select(F.col("source").alias("s"), F.col("part").alias("p"), "offset")
+    return (placed.join(offsets, placed["source"].eqNullSafe(offsets["s"]) & (placed["part"] == offsets["p"]))
+            .withColumn("start", F.col("offset") + F.col("upto") - F.col("size")).drop("s", "p", "offset", "upto", "part", "text_hash"))
 
 
-def source_targets(placed: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = MAX_PASSES) -> DataFrame:
+def source_targets(offsets: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes: int = MAX_PASSES) -> DataFrame:
     """One row per source: source_size, target (words), blocks and slots.
 
     Sources in code-point order (null last) take the weights in turn and share
     the total size by weight.  A target stops at `passes` times the source's
     size; what is over goes to the others by weight, until none is above."""
     ranked = Window.orderBy(F.asc_nulls_last("source"))
-    sizes = placed.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = offsets.groupBy("source").agg(F.sum("part_size").alias("source_size"))
     sizes = sizes.withColumn("weight", F.get(F.array(*[F.lit(float(w)) for w in weights]),
                                              (F.row_number().over(ranked) - 1) % len(weights)))
     limit = (passes * F.col("source_size")).cast("double")
@@ -79,11 +88,24 @@ def source_targets(placed: DataFrame, weights: tuple[int, ...] = WEIGHTS, passes
             .select("*", blocks.cast("long").alias("blocks"), slots.cast("long").alias("slots")))
 
 
-def _permuted(place: Column, blocks: Column, shift: Column) -> Column:
-    """The block number that a permutation of 0..blocks-1 puts in this place."""
-    step = F.lit(MULTIPLIER) % blocks
-    product = place.cast("decimal(20,0)") * step.cast("decimal(18,0)") + F.pmod(shift, blocks)
-    return F.when(blocks == 1, F.lit(0)).otherwise(product % blocks).cast("long")
+def _permuted(place: Column, blocks: Column, key: Column) -> Column:
+    """The block number that a keyed permutation of 0..blocks-1 puts in this place.
+
+    A Feistel network turns the column and the row of a number in a nearly square grid by
+    hashes of each other in turn.  The grid has fewer than `columns` numbers too many; whoever lands
+    on one goes on until it is back among the blocks."""
+    columns = F.ceil(F.sqrt(blocks))
+    rows = F.ceil(blocks / columns)
+
+    def turned(x: Column, turn: Column) -> Column:
+        row, column = F.floor(x / columns), x % columns
+        return F.when(turn % 2 == 0, row * columns + F.pmod(column + F.pmod(F.xxhash64(key, turn, row), columns), columns)) \
+            .otherwise(F.pmod(row + F.pmod(F.xxhash64(key, turn, column), rows), rows) * columns + column)
+
+    def step(x: Column, walked: Column) -> Column:
+        there = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), x, turned)
+        return F.when((walked > 1) & (x < blocks), x).otherwise(there)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(LONGEST_WALK)), place.cast("long"), step)
 
 
 def draw_slots(targets: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -100,12 +122,10 @@ def draw_slots(targets: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 
 def cut_blocks(placed: DataFrame) -> DataFrame:
-    """The rows of `placed` once per block they reach into: block, skip and n_words (the stretch inside it).
-
-    Documents without words get one row without a block."""
+    """The rows of `placed` once per block they reach into: block, skip and n_words (the stretch inside it)."""
     stop = F.col("start") + F.col("size")
-    numbers = F.when(F.col("size") > 0, F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((stop - 1) / BLOCK_WORDS)))
-    cut = placed.select("*", F.explode_outer(numbers).alias("block"))
+    numbers = F.sequence(F.floor(F.col("start") / BLOCK_WORDS), F.floor((stop - 1) / BLOCK_WORDS))
+    cut = placed.select("*", F.explode(numbers).alias("block"))
     first = F.greatest(F.col("start"), F.col("block") * BLOCK_WORDS)
     last = F.least(stop, (F.col("block") + 1) * BLOCK_WORDS)
     return cut.select("*", (first - F.col("start")).alias("skip"), (last - first).alias("n_words"))
@@ -115,37 +135,39 @@ def _same_block(left: DataFrame, right: DataFrame):
     return left["source"].eqNullSafe(right["source"]) & (left["block"] == right["block"])
 
 
-def mix_shares(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, size, source_size, target (of its source) and taken, the words the mix takes from it.
-
-    Repeated ids with equal sizes are summed together and share one row's worth each."""
-    placed = place_documents(spark, docs)
-    targets = source_targets(placed)
-    uses = draw_slots(targets, 1).groupBy("source", "block").count()
-    pieces = cut_blocks(placed)
-    taken = (pieces.join(uses, _same_block(pieces, uses), "left")
-             .groupBy("doc_id", pieces["source"], "start", "size")
-             .agg(F.sum(F.coalesce(F.col("n_words") * F.col("count"), F.lit(0))).alias("taken")))
-    sources = targets.withColumnRenamed("source", "s")
-    return (taken.join(sources, taken["source"].eqNullSafe(sources["s"]))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+def _mixed(measured: DataFrame, offsets: DataFrame, targets: DataFrame, shards: int, seed: int) -> DataFrame:
+    """The pieces of text in every slot, with the `start` of the document that each comes from."""
+    placed = place_documents(measured.where("size > 0"), offsets).withColumn("w", words(F.col("text"))).drop("text")
+    pieces = cut_blocks(placed).select("source", "start", "block", "doc_id", (F.col("start") + F.col("skip")).alias("part"), F.array_join(
+        F.slice("w", F.col("skip").cast("int") + 1, F.col("n_words").cast("int")), " ").alias("text"))
+    slots = draw_slots(targets, shards, seed)
+    return slots.join(pieces, _same_block(slots, pieces)).select(
+        "shard", "slot", slots["source"], slots["block"], "part", "doc_id", "text", "start")
 
 
-def mixed_text(spark: SparkSession, docs: DataFrame, shards: int = 64, seed: int = 0) -> DataFrame:
+def mixed_text(spark: SparkSession, docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """The mix itself: shard, slot, source, block, part (start of the piece in its source), doc_id and text.
 
     The pieces of one slot, in order of `part`, make one training block; words
     are joined by single spaces.  Rows without an id, or with a repeated one, each
-    give their own text: places and texts meet by a row number that is stored first."""
-    docs = stored(spark, docs.select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row")), "mix-texts")
-    placed = place_documents(spark, docs, "row")
-    slots = draw_slots(source_targets(placed), shards, seed)
-    texts = docs.select("row", words(F.col("text")).alias("w"))
-    pieces = cut_blocks(placed.where("size > 0").join(texts, "row"))
-    pieces = pieces.select("source", "block", (F.col("start") + F.col("skip")).alias("part"), "doc_id", F.array_join(
-        F.slice("w", F.col("skip").cast("int") + 1, F.col("n_words").cast("int")), " ").alias("text"))
-    return slots.join(pieces, _same_block(slots, pieces)).select(
-        "shard", "slot", slots["source"], slots["block"], "part", "doc_id", "text")
+    give their own text."""
+    measured = _measured(docs)
+    offsets = group_offsets(spark, measured)
+    return _mixed(measured, offsets, source_targets(offsets), shards, seed).drop("start")
+
+
+def mix_shares(spark: SparkSession, docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:
+    """Per row of docs: doc_id, size, source_size, target (of its source) and taken, its words in the mixed text."""
+    measured = _measured(docs)
+    offsets = group_offsets(spark, measured)
+    targets = stored(spark, source_targets(offsets), "mix-targets")
+    used = _mixed(measured, offsets, targets, shards, seed).groupBy(F.col("source").alias("s"), F.col("start").alias("at")) \
+        .agg(F.sum(F.size(F.split("text", " "))).alias("taken"))
+    placed = place_documents(measured.drop("text"), offsets)
+    found = placed.join(used, placed["source"].eqNullSafe(used["s"]) & (placed["start"] == used["at"]) & (placed["size"] > 0), "left").drop("s")
+    sources = targets.withColumnRenamed("source", "s")
+    return (found.join(sources, found["source"].eqNullSafe(sources["s"]))
+            .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken")))
 
 
 def mix_report(spark: SparkSession, sf_dir: str) -> DataFrame:

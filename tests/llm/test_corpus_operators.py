@@ -140,6 +140,22 @@ def test_mix_meets_targets_and_repeats_itself(spark):
     assert mixed == found.agg(F.sum("taken")).first()[0]
 
 
+def test_blocks_are_permuted_by_key(spark):
+    for blocks in (1, 2, 3, 7, 126, 1000):
+        places = spark.range(blocks).select(*[mixing._permuted(F.col("id"), F.lit(blocks), F.lit(key)).alias(f"k{key}") for key in (1, 2)])
+        orders = [list(order) for order in zip(*places.collect())]
+        assert all(sorted(order) == list(range(blocks)) for order in orders)
+    half = sorted(orders[0][:500])              # half a source is spread over all of it
+    assert orders[0] != orders[1] and sum(b - a > 1 for a, b in zip(half, half[1:])) > 150
+
+
+def test_mix_counts_every_row(spark):
+    rows = [(1, None, "en", "a", 0)] * 2 + [(None, "", "en", "a", 0)] * 2 + [(1, prose(1, 200), "en", None, 0)] * 2 + [(None, "x y", "en", "a", 0)]
+    found = mixing.mix_shares(spark, spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted(r.size for r in found) == [0, 0, 0, 0, 2, 200, 200]
+    assert mixing.mix_shares(spark, spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_mix_holds_rows_without_an_id_and_repeated_ids_once(spark):
     rows = [(i, prose(700 + k, 40 + k), "en", "a", 0) for k, i in enumerate([None, None, 1, 1, 1, 2])]
     mixed = mixing.mixed_text(spark, spark.createDataFrame(rows, DOCS)).orderBy("slot", "part").collect()
