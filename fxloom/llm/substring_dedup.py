@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom.llm.texts import stored
@@ -90,18 +90,23 @@ def passage_runs(text: str) -> list[tuple[int, int, int]]:
     return [(place[i], place[j], xxhash.xxh64_intdigest(packed[8 * i:8 * j]) - 2 ** 63) for i, j in runs]
 
 
+def _copy() -> Column:
+    """Tells texts apart that come under one doc_id."""
+    return F.hash("text")
+
+
 def hash_runs(docs: DataFrame) -> DataFrame:
-    """One row per run: doc_id, start, stop, hash.  Rows without an id or a text have none."""
+    """One row per run: doc_id, copy, start, stop, hash.  Rows without an id or a text have none."""
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for at in range(0, len(batch), 500):
                 part = batch.iloc[at:at + 500]
-                rows = [(i, *run) for i, text in zip(part["doc_id"], part["text"]) for run in passage_runs(text)]
+                rows = [(i, copy, *run) for i, copy, text in zip(part["doc_id"], part["copy"], part["text"]) for run in passage_runs(text)]
                 if rows:
-                    yield pd.DataFrame(rows, columns=["doc_id", "start", "stop", "hash"])
+                    yield pd.DataFrame(rows, columns=["doc_id", "copy", "start", "stop", "hash"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-            .mapInPandas(runs, f"doc_id {kind}, start int, stop int, hash long"))
+    return (docs.where("doc_id is not null and text is not null").select("doc_id", _copy().alias("copy"), "text")
+            .mapInPandas(runs, f"doc_id {kind}, copy int, start int, stop int, hash long"))
 
 
 def _meet(runs: DataFrame, facts: DataFrame, total: int) -> DataFrame:
@@ -116,30 +121,32 @@ def _meet(runs: DataFrame, facts: DataFrame, total: int) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One row per document with something to remove: doc_id and cuts, its repeated runs sorted by place.
+    """One row per text with something to remove: doc_id, copy (of the text) and cuts, its repeated runs sorted by place.
 
     Bare hashes are counted first, so only runs that occur twice carry their places further."""
     runs = stored(spark, hash_runs(docs), "passage-runs")
     total = runs.count()
     repeated = stored(spark, runs.groupBy("hash").agg(F.count("*").alias("places")).where("places > 1"), "repeated-runs")
     found = stored(spark, _meet(runs, repeated, total), "repeated-places")
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "copy", "start")
     first = stored(spark, found.groupBy("hash", "places").agg(F.min(place).alias("first")), "first-places")
     return (_meet(found.drop("places"), first, total).where(place != F.col("first"))
-            .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("cuts")))
+            .groupBy("doc_id", "copy").agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("cuts")))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """The documents with their repeated passages cut out of the text, other columns unchanged.
 
-    A row that repeats another's id counts as the same document.  A text made
-    up of repeated passages only becomes empty; null texts stay null."""
-    n, length = "size(cuts)", "char_length(text)"
+    Rows with one id and different texts are documents of their own; those with the same text
+    count as one.  A text made up of repeated passages only becomes empty; null texts stay null."""
+    n, length = "size(cuts)", "char_length(doc.text)"
     gaps = (f"filter(transform(sequence(0, {n}), i -> struct(if(i = 0, 0, get(cuts, i - 1).stop) as start, "
             f"if(i = {n}, {length}, get(cuts, i).start) as stop)), gap -> gap.stop > gap.start)")
-    left = F.expr(f"array_join(transform({gaps}, gap -> substring(text, gap.start + 1, gap.stop - gap.start)), '')")
-    joined = docs.join(passages, "doc_id", "left")
-    return joined.withColumn("text", F.when(F.col("cuts").isNull(), F.col("text")).otherwise(left)).select(docs.columns)
+    left = F.expr(f"array_join(transform({gaps}, gap -> substring(doc.text, gap.start + 1, gap.stop - gap.start)), '')")
+    whole = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("id"), _copy().alias("text_copy"))
+    joined = whole.join(passages, (F.col("id") == passages["doc_id"]) & (F.col("text_copy") == passages["copy"]), "left")
+    text = F.when(F.col("cuts").isNull(), F.col("doc.text")).otherwise(left)
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def unrepeated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
