@@ -1,10 +1,9 @@
 """Token totals by source, language and tokenizer version, kept up to date by deltas.
 
-Every batch of changes is reduced to one signed row per total (documents and
-tokens added minus removed) and written to a folder named after the batch.  The
-totals are the sum over all batches, so inserts, deletes and revised counts are
-the same operation, and a batch that is delivered again finds its folder
-finished and changes nothing.
+Every batch of changes is reduced to one signed row per total (documents and tokens
+added minus removed) and added to the running totals, so inserts, deletes and revised
+counts are the same operation.  The new totals and the batch's name become current in one
+step: a batch that breaks off counts for nothing, and one that is delivered again changes nothing.
 """
 
 from __future__ import annotations
@@ -20,9 +19,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom.llm.texts import stored
-from fxloom.sources.tables import new_work_dir, path_exists, read_table
+from fxloom.sources.tables import new_work_dir, read_table
+from fxloom.sources.versions import current_version, new_folder, put_version
 
 KEYS = ["source", "lang", "tokenizer"]
+TOTALS = "source string, lang string, tokenizer string, n_documents long, n_tokens long"
 # How the byte-pair vocabularies expect text to be split before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -60,22 +61,25 @@ def apply_batch(spark: SparkSession, store: str, batch_id: str, added: DataFrame
     A revised count removes the old row and adds the new one.  Repeated rows
     count as often as they occur; null keys are totals of their own; a null
     count adds no tokens."""
-    folder = f"{store}/batch={batch_id}"
-    if path_exists(spark, f"{folder}/_SUCCESS"):
+    before = current_version(spark, store) or put_version(spark, store, None, {}, {"batches": []})
+    if batch_id in before.notes["batches"]:
         return False
-    signed = [rows.select(*KEYS, F.lit(sign).alias("n_documents"), (sign * F.coalesce("n_tokens", F.lit(0))).alias("n_tokens"))
-              for rows, sign in ((added, 1), (removed, -1)) if rows is not None]
-    changes = signed[0] if len(signed) == 1 else signed[0].union(signed[1])
+    changes = token_totals(spark, store)
+    for rows, sign in ((added, 1), (removed, -1)):
+        if rows is not None:
+            changes = changes.union(rows.select(*KEYS, F.lit(sign).alias("n_documents"), sign * F.coalesce("n_tokens", F.lit(0))))
     totals = changes.groupBy(*KEYS).agg(F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
-    totals.write.mode("overwrite").parquet(folder)
+    folder = new_folder()
+    totals.where("n_documents != 0 or n_tokens != 0").write.parquet(f"{store}/{folder}")
+    put_version(spark, store, before, {folder: {}}, {"batches": [*before.notes["batches"], batch_id]})
     return True
 
 
 def token_totals(spark: SparkSession, store: str) -> DataFrame:
     """The current totals: source, lang, tokenizer, n_documents, n_tokens; totals that fell to nothing are left out."""
-    deltas = spark.read.parquet(store)
-    return (deltas.groupBy(*KEYS).agg(F.sum("n_documents").alias("n_documents"), F.sum("n_tokens").alias("n_tokens"))
-            .where("n_documents != 0 or n_tokens != 0"))
+    version = current_version(spark, store)
+    folders = [f"{store}/{folder}" for folder in version.folders] if version else []
+    return spark.read.schema(TOTALS).parquet(*folders) if folders else spark.createDataFrame([], TOTALS)
 
 
 def clean_token_totals(spark: SparkSession, sf_dir: str, ranks_file: str | None = None) -> DataFrame:
