@@ -24,8 +24,8 @@ def vectors(page: list[Block]) -> np.ndarray:
         for name in block.path:
             row[crc32(name.encode()) % PATH_SLOTS] = 1
         words = block.text.split(" ")
-        for word in words[:50]:
-            row[PATH_SLOTS + crc32(word.lower().encode()) % WORD_SLOTS] += 0.5 / min(len(words), 50)
+        slots = [crc32(word) % WORD_SLOTS for word in block.text.lower().encode().split(b" ")]
+        row[PATH_SLOTS:PATH_SLOTS + WORD_SLOTS] = 0.5 * np.bincount(slots, minlength=WORD_SLOTS) / len(slots)
         row[-MEASURES:] = (np.log1p(len(words)) / 5, block.link_letters / max(len(block.text), 1),
                            block.text[-1] in ".!?", 1)
     return rows
