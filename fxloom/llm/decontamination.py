@@ -124,15 +124,16 @@ def cut_hit_words(docs: DataFrame, report: DataFrame) -> DataFrame:
     """The documents with hit words cut out of their text, each with the separators after it.
 
     `doc_id` must identify a document; texts without hits stay as they are."""
-    hits = report.where("n_hit > 0").select("doc_id", "hit_words")
+    hits = report.where("n_hit > 0").select(F.col("doc_id").alias("id"), "hit_words")
     word = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]".replace(r"\x60", r"\x40\x5B-\x60")
-    pieces = F.regexp_extract_all(F.col("text"), F.lit(f"{word}+(?:(?!{word})[\\s\\S])*"), 0)
-    lead = F.regexp_extract("text", f"^(?:(?!{word})[\\s\\S])*", 0)
+    pieces = F.regexp_extract_all(F.col("doc.text"), F.lit(f"{word}+(?:(?!{word})[\\s\\S])*"), 0)
+    lead = F.regexp_extract("doc.text", f"^(?:(?!{word})[\\s\\S])*", 0)
     kept = F.filter(F.transform(pieces, lambda p, i: F.struct(p.alias("piece"), (i + 1).alias("at"))),
                     lambda x: ~F.array_contains("hit_words", x["at"]))
-    text = F.when(F.col("hit_words").isNull(), F.col("text")).otherwise(
+    text = F.when(F.col("hit_words").isNull(), F.col("doc.text")).otherwise(
         F.concat(lead, F.array_join(F.transform(kept, lambda x: x["piece"]), "")))
-    return docs.join(hits, "doc_id", "left").withColumn("text", text).select(docs.columns)
+    joined = docs.select(F.struct(*docs.columns).alias("doc")).join(hits, F.col("doc.doc_id") == F.col("id"), "left")
+    return joined.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def contamination_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -243,7 +243,7 @@ def near_duplicate_groups(spark: SparkSession, docs: DataFrame, shingle_words: i
         components = connected_components(spark, links.union(late))
 
     grouped = _labelled(copies, components, "class", "component_id").select("digest", "component_id")
-    smallest = F.coalesce("component_id", "doc_id")
+    smallest = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
     return (prints.join(grouped, "digest", "left")
             .select("doc_id", "n_shingles", smallest.alias("component_id"),
                     F.coalesce(F.col("doc_id") == smallest, F.lit(True)).alias("kept")))

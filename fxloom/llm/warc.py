@@ -47,7 +47,8 @@ def write_warc(pages: DataFrame, path: str, crawled_at: str = "1970-01-01T00:00:
 
     Among equal payloads of at least `min_revisit_bytes` the row with the
     largest page_id is the response and the others revisit it; smaller payloads
-    are always responses.  A null html is an empty payload."""
+    are always responses.  A null html is an empty payload.  Repeated rows are records of their own,
+    and rows without a page_id are responses."""
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.select("*", F.sha1(F.col("html").cast("binary")).alias("digest"), F.octet_length("html").alias("bytes"))
     held = (rows.where(F.col("bytes") >= min_revisit_bytes).groupBy("digest")
@@ -71,7 +72,7 @@ def write_warc(pages: DataFrame, path: str, crawled_at: str = "1970-01-01T00:00:
 
 
 def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path if ":" in path else f"file:{path}"))
+    return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", re.sub("^s3[an]:", "s3:", path if ":" in path else f"file:{path}")))
 
 
 class ArchiveFiles(InputPartition):
@@ -189,7 +190,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and report what each page's record holds."""
     path = new_work_dir(spark, "archive")
     write_warc(read_table(spark, sf_dir, "pages"), path)
-    page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).cast("long")
+    page = lambda column: F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     back = read_warc(spark, path)
     return back.select(
         page("record_id").alias("page_id"),

@@ -57,6 +57,12 @@ def test_near_duplicates_equal_all_pairs(spark, docs):
         i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+def test_near_duplicates_without_an_id_stay_alone(spark):
+    docs = spark.createDataFrame([(None, prose(1, 50)), (None, prose(1, 50)), (3, prose(1, 50))], "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(spark, docs).collect()
+    assert sorted((str(r.component_id), r.kept) for r in found) == [("3", True), ("None", True), ("None", True)]
+
+
 def test_decontamination_equals_window_search(spark, docs):
     items = spark.createDataFrame([(1, prose(99, 60)), (2, "One two"), (3, None), (4, "--")], "item_id long, text string")
     found = {r.doc_id: r for r in decontamination.find_contamination(docs, items).collect()}
@@ -104,6 +110,14 @@ def test_passages_stay_in_their_first_place_only(spark, docs):
     assert left[1] == "" and prose(99, 60)[30:-30] not in left[4] and len(left[12]) < 30
 
 
+def test_texts_under_one_id_are_cut_for_themselves(spark):
+    rows = [(1, prose(1, 80), 0), (2, prose(2, 90), 0), (2, prose(1, 80), 0), (2, prose(3, 100), 0), (2, prose(3, 100), 0), (None, prose(1, 80), 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, cuts int")
+    left = substring_dedup.remove_passages(docs, substring_dedup.repeated_passages(spark, docs))
+    assert left.columns == docs.columns
+    assert sorted(r.text for r in left.collect()) == sorted(["", *(row[1] for i, row in enumerate(rows) if i != 2)])
+
+
 def test_one_long_sentence_is_a_passage(spark):
     long = " ".join(f"word{i}" for i in range(60)) + ". "
     docs = spark.createDataFrame([(i, f"Own {i} start. {long}Own {i} end.") for i in range(3)], "doc_id long, text string")
@@ -175,6 +189,15 @@ def test_archives_return_what_was_written(spark):
     assert warc.read_warc(spark, path).where("record_type = 'revisit'").count() == 1
 
 
+def test_pages_without_an_id_are_archived(spark):
+    long = "<p>text</p>" * 200
+    path = new_work_dir(spark, "test-archive")
+    spark.createDataFrame([(None, "u", long), (None, "u", long), (7, "u", long)], "page_id long, url string, html string") \
+        .write.parquet(f"{path}/pages.parquet")
+    found = sorted(map(str, warc.archived_pages(spark, path).select("page_id", "record_type", "refers_to").collect()))
+    assert found == ["Row(page_id=7, record_type='response', refers_to=None)"] + ["Row(page_id=None, record_type='response', refers_to=None)"] * 2
+
+
 def test_token_totals_follow_signed_batches(spark):
     kind = "doc_id long, source string, lang string, tokenizer string, n_tokens long"
     one = spark.createDataFrame([(1, "a", "en", "v1", 5), (2, "a", None, "v1", 7)], kind)
@@ -186,6 +209,21 @@ def test_token_totals_follow_signed_batches(spark):
     assert [tuple(r) for r in token_totals.token_totals(spark, store).collect()] == [("a", "en", "v1", 1, 9)]
 
 
+def test_a_batch_of_counts_that_breaks_off_counts_for_nothing(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, None, "en", "v1", 5), (1, None, "en", "v1", None)], "doc_id long, source string, lang string, tokenizer string, n_tokens long")
+    store = new_work_dir(spark, "test-totals")
+    assert token_totals.token_totals(spark, store).count() == 0
+    token_totals.apply_batch(spark, store, "1", added=rows)
+
+    def killed(*args):
+        raise KeyboardInterrupt
+    with monkeypatch.context() as patched:
+        patched.setattr(token_totals, "put_version", killed)
+        with pytest.raises(KeyboardInterrupt):
+            token_totals.apply_batch(spark, store, "2", removed=rows)
+    assert [tuple(r) for r in token_totals.token_totals(spark, store).collect()] == [(None, "en", "v1", 2, 5)]
+
+
 def test_licences_match_whatever_their_layout(spark):
     mit = licenses.KNOWN[2][1]
     docs = spark.createDataFrame([(1, "Copyright (c) 2020 Someone\n\n" + mit.upper().replace(" ", "\n")), (2, "Story.\nreleased under THE mit licence\nEnd"),
