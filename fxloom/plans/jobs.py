@@ -9,6 +9,7 @@ shared working root and return them read back.
 from __future__ import annotations
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -394,6 +395,14 @@ def daily_rate_bars(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def reference_rates(spark: SparkSession, folder: str, first: date = date(2024, 1, 1), last: date = date(2024, 1, 28)) -> DataFrame:
+    """Write one agreed US-dollar value per currency or coin and day, and read the table back."""
+    path = new_work_dir(spark, "reference_rates")
+    bars = curated.daily_bars(curated_rows(spark, folder))
+    curated.reference_rates(bars, configured_universe(spark, folder), first, last).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def stale_pairs(spark: SparkSession, folder: str, at: int = 1706486400, more_than: int = 1) -> DataFrame:
     """Configured pairs that their source stopped quoting, as of an epoch second."""
     return curated.stale_pairs(curated_rows(spark, folder), read_table(spark, folder, "universe_settings"),

@@ -326,7 +326,23 @@ counted AS (
 SELECT * FROM counted WHERE missed_polls > 1
 """
 
+REFERENCE_RATES_SQL = f"""
+WITH daily_bars AS ({DAILY_RATE_BARS_SQL}),
+codes AS (SELECT DISTINCT CASE WHEN setting = 'CRYPTO_IDS' THEN upper(code) ELSE code END AS code
+          FROM (SELECT setting, unnest(string_split(value, ',')) AS code FROM universe_settings)),
+dollar AS (SELECT base_currency AS code, day, close AS value FROM daily_bars WHERE target_currency = 'USD'
+           UNION ALL SELECT target_currency, day, 1 / close FROM daily_bars WHERE base_currency = 'USD'),
+medians AS (SELECT code, day, median(value) AS value, count(*) AS n FROM dollar GROUP BY ALL),
+asked AS (SELECT code, CAST(d AS DATE) AS day FROM codes, range(DATE '2024-01-01', DATE '2024-01-29', INTERVAL 1 DAY) t(d)
+          WHERE code <> 'USD')
+SELECT a.code, a.day, m.value AS usd_value, coalesce(own.n, 0) AS n_values, m.day AS rate_day
+FROM asked a LEFT JOIN medians own ON own.code = a.code AND own.day = a.day
+LEFT JOIN medians m ON m.code = a.code
+  AND m.day = (SELECT max(day) FROM medians x WHERE x.code = a.code AND x.day <= a.day)
+"""
+
 SQL_BY_QUERY = {
+    "reference_rates": REFERENCE_RATES_SQL,
     "curate_quotes": CURATE_QUOTES_SQL,
     "daily_rate_bars": DAILY_RATE_BARS_SQL,
     "stale_pairs": STALE_PAIRS_SQL,
