@@ -81,7 +81,7 @@ def with_float8_text(df: DataFrame, source: str, target: str) -> DataFrame:
     candidates are equally short).
     """
     p = "__f8_"
-    c = lambda name: F.col(p + name)
+    c = lambda name: F.col(p + name)
     x = F.col(source)
     stages = [
         {"m": F.abs(x)},

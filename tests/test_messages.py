@@ -68,7 +68,7 @@ def test_flatten_matches_plain_python(spark, sf01):
     expected = Counter(brute.flatten([r.value for r in recs.select("value").collect()]))
     got = Counter(tuple(r) for r in messages.flatten_messages(recs).collect())
     norm = lambda c: Counter({tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in k): n
-                              for k, n in c.items()})
+                              for k, n in c.items()})
     assert norm(got) == norm(expected)
 
 
@@ -94,7 +94,7 @@ def test_nest_serialise_flatten_roundtrip(spark):
     env = messages.nest_envelopes(raw)
     assert env.count() == 5
     back = messages.flatten_messages(messages.serialise_envelopes(env), topics=None)
-    key = lambda r: tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
+    key = lambda r: tuple("nan" if isinstance(v, float) and math.isnan(v) else v for v in r)
     expected = {key(r) for r in rows if r[2] is not None and r[3] is not None}
     got = [key(tuple(r)) for r in back.collect()]
     assert len(got) == len(set(got)) == len(expected)
