@@ -17,6 +17,8 @@ from fxloom.schemas import CORRUPT_COLUMN, ENVELOPE_WITH_CORRUPT
 
 DEFAULT_TOPICS = ("fx_rates_live",)
 _PARSED = "__envelope"
+_LOOSE_ENVELOPE = "source string, timestamp bigint, rates_by_base map<string,string>"
+_NUMBER = r"\A(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?|NaN|-?Infinity)\z"
 
 
 def select_topics(records: DataFrame, topics: Optional[Iterable[str]]) -> DataFrame:
@@ -109,6 +111,28 @@ def corrupt_messages(records: DataFrame, topics: Optional[Iterable[str]] = DEFAU
         "topic", "partition", "offset", payload_text(F.col("value")).alias("raw"))
 
 
+def recovered_quotes(records: DataFrame) -> DataFrame:
+    """The quotes inside records that gave none, read entry by entry: topic, partition, offset and the quote.
+
+    Envelopes may be wrapped in an array.  Entries whose rate is a number, null or a text that is
+    exactly a number are kept as they are; other entries, and bases that are no object, are left out one by
+    one.  Source and timestamp are null where they do not fit.  Payloads that are cut off
+    or not JSON give nothing, and neither do records that `flatten_messages` can read."""
+    p = _parse(records)
+    unread = p.where(_corrupt_flag() & (F.coalesce(_entry_count(_rates()), F.lit(0)) == 0))
+    text = F.btrim(payload_text(F.col("value")), F.lit(" \t\r\n"))
+    found = F.when(text.startswith("["), F.from_json(text, "array<string>")).otherwise(F.array(text))
+    record = ["topic", "partition", "offset"]
+    envelopes = unread.select(*record, F.explode(found).alias("text")).where(F.col("text").startswith("{")) \
+        .select(*record, F.from_json("text", _LOOSE_ENVELOPE).alias("e"))
+    bases = envelopes.select(*record, "e.source", "e.timestamp", F.explode("e.rates_by_base").alias("base_currency", "text"))
+    entries = bases.where(F.col("text").startswith("{")).select(
+        *record, "source", "timestamp", "base_currency",
+        F.explode(F.from_json("text", "map<string,string>")).alias("target_currency", "text"))
+    return entries.where(F.col("text").isNull() | F.col("text").rlike(_NUMBER)).select(
+        *record, "source", "timestamp", "base_currency", "target_currency", F.col("text").cast("double").alias("rate"))
+
+
 def nest_envelopes(quotes: DataFrame) -> DataFrame:
     """One envelope per (source, timestamp) of flat quotes.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fxloom.operators.messages import DEFAULT_TOPICS, parsed_envelopes, select_topics
 from fxloom.operators.providers import last_wins_map
 from fxloom.operators.staging import hash_keys, stage_quotes
+from fxloom.schemas import RAW_COLUMNS
 
 
 def _last_values(m: Column) -> Column:
@@ -110,3 +111,30 @@ def late_rows(raw: DataFrame, mark: Optional[int]) -> DataFrame:
 def dropped_rows(raw: DataFrame, history: DataFrame) -> DataFrame:
     """Raw rows whose fingerprint is not in the history."""
     return hash_keys(raw).join(history.select("hash_key").distinct(), "hash_key", "left_anti")
+
+
+def load_differences(sent: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Envelopes (source and timestamp) whose quotes the raw table lacks or holds too often.
+
+    A quote sent n times should be there n times.  n_missing and n_surplus add up what the
+    envelope's quotes lack and have too many.  Nulls equal nulls and NaN equals NaN.  Repeats are
+    counted before the shuffle, so a hot pair or a replayed block costs one row."""
+    counted = sent.select(*RAW_COLUMNS, F.lit(1).alias("n")).unionByName(loaded.select(*RAW_COLUMNS, F.lit(-1).alias("n")))
+    lacking = counted.groupBy(*RAW_COLUMNS).agg(F.sum("n").alias("n")).where("n <> 0")
+    return lacking.groupBy("source", "timestamp").agg(
+        F.sum(F.greatest("n", F.lit(0))).alias("n_missing"), F.sum(F.greatest(-F.col("n"), F.lit(0))).alias("n_surplus"))
+
+
+def rate_alerts(quotes: DataFrame, span: int = 86400, limit: float = 0.1) -> DataFrame:
+    """Quotes that lie more than `limit` above the lowest or below the highest rate of the `span` seconds before.
+
+    `quotes` are distinct curated quotes; each is compared with earlier ones of its source and pair,
+    and low and high are theirs.  A task orders two spans of one pair at a time, not its whole past."""
+    pair = ["source", "base_currency", "target_currency"]
+    at = F.unix_seconds("ts")
+    own = F.floor(at / span)
+    before = Window.partitionBy(*pair, "group").orderBy("at").rangeBetween(-span, -1)
+    compared = quotes.select(*pair, "ts", "rate", at.alias("at"), own.alias("own"), F.explode(F.array(own, own + 1)).alias("group")) \
+        .withColumns({"low": F.min("rate").over(before), "high": F.max("rate").over(before)})
+    moved = (F.col("rate") > F.col("low") * (1 + limit)) | (F.col("rate") < F.col("high") * (1 - limit))
+    return compared.where((F.col("own") == F.col("group")) & moved).select(*pair, "ts", "rate", "low", "high")

@@ -25,7 +25,7 @@ from fxloom.operators.universe import load_universe
 from fxloom.plans.flows import model_run, quality_suite
 from fxloom.sources.raw_table import pack_raw
 from fxloom.sources.topic import kafka_stream, topic_stream
-from fxloom.streaming.hourly import HourlyRatesSink, start_hourly_rates
+from fxloom.streaming.hourly import HourlyRatesSink, start_updates
 from fxloom.streaming.load import RawTables, load_topic_to_raw
 from fxloom.streaming.publish import GRACE, PublishSink, start_publish
 
@@ -108,7 +108,7 @@ def main(argv=None) -> int:
                                max_files_per_trigger=args.max_per_trigger, checkpoint=args.checkpoint)
     if args.cmd == "hourly-rates":
         hourly = HourlyRatesSink(spark, load_universe(spark.read.parquet(args.settings)), args.rates)
-        start_hourly_rates(records, hourly, args.checkpoint, trigger).awaitTermination()
+        start_updates(records, hourly, args.checkpoint, trigger).awaitTermination()
         return 0
     tables = RawTables(spark, args.namespace, args.table)
     load_topic_to_raw(records, tables, args.checkpoint, trigger=trigger).awaitTermination()

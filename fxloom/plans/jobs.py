@@ -21,8 +21,9 @@ from fxloom.operators import (analytics, curated, incremental, messages, monitor
 from fxloom.schemas import RAW_COLUMNS
 from fxloom.sources import jdbc, raw_table, topic
 from fxloom.sources.tables import new_work_dir, read_table, table_path
-from fxloom.streaming.hourly import HourlyRatesSink, read_hourly_rates, start_hourly_rates
+from fxloom.streaming.hourly import HourlyRatesSink, RateAlertsSink, read_hourly_rates, read_rate_alerts, start_updates
 from fxloom.streaming.load import RawTables, load_topic_to_raw
+from fxloom.streaming.load import replay_quarantine as replay_rejected
 from fxloom.streaming.publish import envelope_records
 
 ALL_TOPICS = ("fx_rates_live", "crypto_rates_live")
@@ -297,10 +298,26 @@ def stream_hourly_rates(spark: SparkSession, folder: str, topics=("fx_rates_live
     root = new_work_dir(spark, "hourly")
     sink = HourlyRatesSink(spark, configured_universe(spark, folder), f"{root}/rates")
     stream = topic.topic_stream(spark, table_path(folder, "rate_messages") + "*", topics)
-    start_hourly_rates(stream, sink, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
+    start_updates(stream, sink, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
     return read_hourly_rates(spark, f"{root}/rates")
 
 
+def stream_rate_alerts(spark: SparkSession, folder: str, topics=("fx_rates_live",), span: int = 86400, limit: float = 0.1) -> DataFrame:
+    """Quotes that moved by more than `limit` within `span` seconds, after the message topic was drained once."""
+    root = new_work_dir(spark, "alerts")
+    sink = RateAlertsSink(spark, configured_universe(spark, folder), f"{root}/alerts", span, limit)
+    stream = topic.topic_stream(spark, table_path(folder, "rate_messages") + "*", topics)
+    start_updates(stream, sink, f"{root}/checkpoint", {"availableNow": True}).awaitTermination()
+    return read_rate_alerts(spark, f"{root}/alerts")
+
+
+def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantine the FX topic's rejected records, then recover the quotes that they still hold."""
+    tables = RawTables(spark, _namespace(), root=new_work_dir(spark, "raw"))
+    messages.corrupt_messages(_messages(spark, folder)).write.insertInto(tables.quarantine)
+    return replay_rejected(tables)
+
+
 # ---- catalog tables -----------------------------------------------------------
 
 def create_raw_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -403,6 +420,11 @@ def reference_rates(spark: SparkSession, folder: str, first: date = date(2024, 1
     return spark.read.parquet(path)
 
 
+def rate_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    """How strongly every two currencies or coins move together."""
+    return curated.rate_correlations(reference_rates(spark, folder))
+
+
 def stale_pairs(spark: SparkSession, folder: str, at: int = 1706486400, more_than: int = 1) -> DataFrame:
     """Configured pairs that their source stopped quoting, as of an epoch second."""
     return curated.stale_pairs(curated_rows(spark, folder), read_table(spark, folder, "universe_settings"),

@@ -341,6 +341,32 @@ LEFT JOIN medians m ON m.code = a.code
   AND m.day = (SELECT max(day) FROM medians x WHERE x.code = a.code AND x.day <= a.day)
 """
 
+# The next two give doubles that depend on the order of summing or of reading: compare them with a tolerance.
+RATE_CORRELATIONS_SQL = f"""
+WITH reference AS ({REFERENCE_RATES_SQL}),
+steps AS (
+  SELECT a.code AS code_a, b.code AS code_b, a.usd_value AS a, b.usd_value AS b,
+         ln(a.usd_value / lag(a.usd_value) OVER w) AS move_a, ln(b.usd_value / lag(b.usd_value) OVER w) AS move_b
+  FROM reference a JOIN reference b ON a.day = b.day AND a.code < b.code
+  WHERE a.n_values > 0 AND b.n_values > 0 WINDOW w AS (PARTITION BY a.code, b.code ORDER BY a.day)),
+found AS (
+  SELECT code_a, code_b, count(move_a) AS n, CASE WHEN count(move_a) > 1 AND min(a) < max(a) AND min(b) < max(b)
+         THEN corr(move_a, move_b) END AS correlation
+  FROM steps GROUP BY ALL)
+SELECT a.code AS code_a, b.code AS code_b, coalesce(n, 0) AS n_returns, correlation
+FROM (SELECT DISTINCT code FROM reference) a JOIN (SELECT DISTINCT code FROM reference) b ON a.code < b.code
+LEFT JOIN found f ON f.code_a = a.code AND f.code_b = b.code
+"""
+
+RATE_ALERTS_SQL = f"""
+WITH {CURATED_CTES},
+compared AS (SELECT *, min(rate) OVER w AS low, max(rate) OVER w AS high FROM curated
+             WINDOW w AS (PARTITION BY source, base_currency, target_currency ORDER BY epoch(ts)
+                          RANGE BETWEEN 86400 PRECEDING AND 1 PRECEDING))
+SELECT source, base_currency, target_currency, ts, rate, low, high FROM compared
+WHERE rate > low * 1.1 OR rate < high * 0.9
+"""
+
 SQL_BY_QUERY = {
     "reference_rates": REFERENCE_RATES_SQL,
     "curate_quotes": CURATE_QUOTES_SQL,

@@ -11,7 +11,7 @@ after a version, however old their rows are.
 
 from __future__ import annotations
 
-from typing import Optional
+from typing import Mapping, Optional
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,20 +95,27 @@ def table_location(spark: SparkSession, name: str) -> str:
     raise ValueError(f"{name} has no location")
 
 
+def last_batches(spark: SparkSession, table: str) -> dict[str, int]:
+    """The last batch of every load that the table holds."""
+    return current_version(spark, quotes_location(spark, table)).notes.get("loads", {})
+
+
 def holds_batch(spark: SparkSession, table: str, load: str, batch_id: int) -> bool:
     """Whether a load's batch is in the table; batch ids of a load only grow."""
-    return batch_id <= current_version(spark, quotes_location(spark, table)).notes.get("loads", {}).get(load, -1)
+    return batch_id <= last_batches(spark, table).get(load, -1)
 
 
-def append_raw(quotes: DataFrame, table: str, load: Optional[str] = None, batch_id: int = 0) -> None:
+def append_raw(quotes: DataFrame, table: str, load: Optional[str] = None, batch_id: int = 0,
+               batches: Optional[Mapping[str, int]] = None) -> None:
     """Append flat quotes as they are; nothing is merged or deduplicated.
 
-    With the name of a load, its batch is noted in the same step (see `holds_batch`)."""
+    With the name of a load, its batch is noted in the same step (see `holds_batch`); `batches`
+    does so for several loads at once."""
     spark, location = quotes.sparkSession, quotes_location(quotes.sparkSession, table)
     folder, about = _written(quotes, location)
 
     def added(version: Version) -> tuple[dict, dict]:
-        loads = version.notes.get("loads", {}) | ({load: int(batch_id)} if load else {})
+        loads = version.notes.get("loads", {}) | ({load: int(batch_id)} if load else {}) | dict(batches or {})
         return {**version.folders, folder: about}, {"loads": loads, "added": [folder]}
     change_version(spark, location, added)
     _publish(spark, table, location)

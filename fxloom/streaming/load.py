@@ -14,11 +14,13 @@ from typing import Mapping, Optional
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fxloom.operators.messages import corrupt_messages, flatten_messages
+from fxloom.operators.messages import corrupt_messages, flatten_messages, recovered_quotes
 from fxloom.schemas import RAW_COLUMNS
 from fxloom.sources.jdbc import append_jdbc
-from fxloom.sources.raw_table import append_raw, create_raw_table, create_table_like, holds_batch, table_location
+from fxloom.sources.raw_table import (append_raw, create_raw_table, create_table_like, holds_batch, last_batches,
+                                      table_location)
 from fxloom.streaming.ledger import load_identity
 
 QUARANTINE_COLUMNS = "topic STRING, `partition` INT, `offset` BIGINT, raw STRING"
@@ -67,6 +69,25 @@ class RawLoadSink:
             batch.unpersist()
 
 
+def replay_quarantine(tables: RawTables) -> DataFrame:
+    """Append the quotes that can still be read from quarantined records to the raw table; returns them.
+
+    The raw table notes, in the step that adds the quotes, up to which offset of every topic partition
+    the quarantine was replayed, so another run adds only what was rejected since.  The quarantine keeps all
+    its records.  Run one replay at a time."""
+    spark, rejected = tables.spark, tables.read_quarantine()
+    done = last_batches(spark, tables.raw)
+    ends = rejected.groupBy("topic", "partition").agg(F.max("offset").alias("offset")).collect()
+    spans = [(row.topic, row.partition, done.get(f"replay-{row.topic}-{row.partition}", -1), row.offset) for row in ends]
+    asked = spark.createDataFrame(spans, "topic string, partition int, after bigint, until bigint")
+    records = rejected.join(asked, ["topic", "partition"]).where("offset > after AND offset <= until") \
+        .select("topic", "partition", "offset", F.col("raw").cast("binary").alias("value"))
+    quotes = recovered_quotes(records)
+    if any(after < until for _, _, after, until in spans):
+        append_raw(quotes, tables.raw, batches={f"replay-{topic}-{part}": until for topic, part, _, until in spans})
+    return quotes
+
+
 class JdbcLoadSink:
     """foreachBatch sink appending each non-empty batch to a relational table.
 

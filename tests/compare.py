@@ -82,3 +82,13 @@ def compare(df: DataFrame, con, sql: str, limit_report: int = 5):
     only_b = list((b - a).elements())[:limit_report]
     return (f"spark {sum(a.values())} rows, sql {sum(b.values())} rows; "
             f"only spark: {only_a}; only sql: {only_b}")
+
+
+def assert_close(df: DataFrame, con, sql: str, key: int):
+    """Equal rows by their first `key` columns, which identify them; doubles may differ in the last digits."""
+    import pytest
+    (found, columns), (stated, names) = _spark_rows(df), _duck_rows(con, sql)
+    assert columns == names and len(found) == len(stated)
+    wanted = {row[:key]: row[key:] for row in stated}
+    for row in found:
+        assert row[key:] == pytest.approx(wanted[row[:key]], rel=1e-9, abs=1e-9, nan_ok=True), row
