@@ -15,6 +15,7 @@ from fxloom.llm.html_blocks import Block
 
 PATH_SLOTS, WORD_SLOTS, MEASURES, HIDDEN = 96, 16, 4, 16
 INPUTS = PATH_SLOTS + WORD_SLOTS + MEASURES
+BLOCKS_PER_STEP = 8_000
 
 
 def vectors(page: list[Block]) -> np.ndarray:
@@ -49,10 +50,10 @@ class BlockLabeller:
         self.weights |= {f"{name}_bias": np.zeros(4 * HIDDEN, np.float32) for name in ("ahead", "back")}
         self.weights |= {"out": (draw.standard_normal(2 * HIDDEN) / 8).astype(np.float32), "out_bias": np.zeros(1, np.float32)}
 
-    def _run(self, name: str, x: np.ndarray):
-        """States of one LSTM over (time, batch, inputs), with what the gradient needs."""
+    def _run(self, name: str, x: np.ndarray, steps: list | None = None) -> np.ndarray:
+        """States of one LSTM over (time, batch, inputs); what the gradient needs is added to `steps`."""
         h = c = np.zeros((x.shape[1], HIDDEN), np.float32)
-        states, steps = [], []
+        states = []
         for now in x:
             joined = np.concatenate([now, h], 1)
             z = joined @ self.weights[name] + self.weights[f"{name}_bias"]
@@ -61,8 +62,9 @@ class BlockLabeller:
             before, c = c, f * c + i * new
             h = o * np.tanh(c)
             states.append(h)
-            steps.append((joined, i, f, o, new, before, c))
-        return np.stack(states), steps
+            if steps is not None:
+                steps.append((joined, i, f, o, new, before, c))
+        return np.stack(states)
 
     def _gradient(self, name: str, steps: list, upstream: np.ndarray) -> dict[str, np.ndarray]:
         weight = self.weights[name]
@@ -77,11 +79,10 @@ class BlockLabeller:
             dh, dc = (dz @ weight.T)[:, INPUTS:], dc * f
         return {name: total, f"{name}_bias": bias}
 
-    def _forward(self, x, lengths):
-        ahead, first = self._run("ahead", x)
-        back, second = self._run("back", _reversed(x, lengths))
-        both = np.concatenate([ahead, _reversed(back, lengths)], 2)
-        return _sigmoid(both @ self.weights["out"] + self.weights["out_bias"]), both, first, second
+    def _forward(self, x, lengths, first: list | None = None, second: list | None = None):
+        back = self._run("back", _reversed(x, lengths), second)
+        both = np.concatenate([self._run("ahead", x, first), _reversed(back, lengths)], 2)
+        return _sigmoid(both @ self.weights["out"] + self.weights["out_bias"]), both
 
     @staticmethod
     def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -103,7 +104,8 @@ class BlockLabeller:
                 chosen = [data[k] for k in shuffled[at:at + batch]]
                 x, lengths = self._padded([c[0] for c in chosen])
                 wanted, _ = self._padded([c[1] for c in chosen])
-                p, both, first, second = self._forward(x, lengths)
+                first, second = [], []
+                p, both = self._forward(x, lengths, first, second)
                 error = (p - wanted[:, :, 0]) * (np.arange(len(x))[:, None] < lengths) / lengths.sum()
                 spreadout = error[:, :, None] * self.weights["out"]
                 slopes = self._gradient("ahead", first, spreadout[:, :, :HIDDEN])
@@ -117,12 +119,17 @@ class BlockLabeller:
                                                          / (np.sqrt(spread[k] / (1 - 0.99 ** step)) + 1e-7)).astype(np.float32)
         return self
 
-    def label(self, pages: list[list[Block]], batch: int = 64) -> list[np.ndarray]:
-        """For every page, which blocks belong to the article; pages of similar length are read together."""
+    def label(self, pages: list[list[Block]], blocks_per_step: int = BLOCKS_PER_STEP) -> list[np.ndarray]:
+        """For every page, which blocks belong to the article.
+
+        Pages of similar length are read together, as many as fit into `blocks_per_step`; a longer page is read alone."""
         result: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
-        order = sorted((k for k, p in enumerate(pages) if p), key=lambda k: len(pages[k]))
-        for at in range(0, len(order), batch):
-            chosen = order[at:at + batch]
+        steps: list[list[int]] = []
+        for k in sorted((k for k, p in enumerate(pages) if p), key=lambda k: len(pages[k])):
+            if not steps or len(pages[k]) * (len(steps[-1]) + 1) > blocks_per_step:
+                steps.append([])
+            steps[-1].append(k)
+        for chosen in steps:
             x, lengths = self._padded([vectors(pages[k]) for k in chosen])
             scores = self._forward(x, lengths)[0]
             for column, k in enumerate(chosen):

@@ -65,9 +65,15 @@ def training_page(texts: list[str], draw: np.random.Generator) -> str:
 
 
 def train_labeller(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, training_pages: int = TRAINING_PAGES) -> BlockLabeller:
-    """Train on texts of the `sample_pages` pages with the smallest ids; an empty table trains on a stand-in text."""
-    sample = pages.where("html is not null").select("page_id", "html")
-    texts = [b.text for row in sample.orderBy("page_id").limit(sample_pages).collect() for b in blocks(row["html"])]
+    """Train on texts of the `sample_pages` pages with the smallest ids; an empty table trains on a stand-in text.
+
+    The ids are chosen first, so that only the sample's own pages leave their tasks; of
+    pages that share an id, some are taken."""
+    filled = pages.where("html is not null").select("page_id", "html")
+    ids = [row[0] for row in filled.select("page_id").orderBy("page_id").limit(sample_pages).collect()]
+    chosen = F.col("page_id").isin([i for i in ids if i is not None]) | (F.col("page_id").isNull() & F.lit(None in ids))
+    sample = sorted(filled.where(chosen).limit(sample_pages).collect(), key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
+    texts = [b.text for row in sample for b in blocks(row["html"])]
     draw = np.random.default_rng(3)
     made = [blocks(training_page(texts or ["Some text."], draw)) for _ in range(training_pages)]
     return BlockLabeller().train(made)

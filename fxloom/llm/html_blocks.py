@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span "
@@ -16,16 +16,22 @@ REPEATED = {"li": "ul ol menu", "dt": "dl", "dd": "dl", "tr": "table", "td": "tr
 @dataclass
 class Block:
     text: str
-    path: tuple[str, ...]
+    path: frozenset[str]  # tags, classes and ids around it
     link_letters: int = 0
     keep: bool = False
 
 
-@dataclass
+@dataclass(frozen=True)
 class _Open:
-    tag: str
-    names: tuple[str, ...] = field(default=())
-    keep: bool | None = None
+    """An open element with what it takes over from those around it, so that deep nesting costs no more than flat text."""
+    tag: str = ""
+    path: frozenset[str] = frozenset()
+    keep: bool = False
+    unseen: bool = False
+    link: bool = False
+
+
+_PAGE = _Open()
 
 
 class _Blocks(HTMLParser):
@@ -36,12 +42,14 @@ class _Blocks(HTMLParser):
         self.pieces: list[str] = []
         self.links = 0
 
+    @property
+    def around(self) -> _Open:
+        return self.open[-1] if self.open else _PAGE
+
     def flush(self) -> None:
         text = " ".join("".join(self.pieces).split())
         if text:
-            keeps = [x.keep for x in self.open if x.keep is not None]
-            path = tuple(name for x in self.open if x.tag not in INLINE for name in x.names)
-            self.blocks.append(Block(text, path, self.links, bool(keeps and keeps[-1])))
+            self.blocks.append(Block(text, self.around.path, self.links, self.around.keep))
         self.pieces, self.links = [], 0
 
     def close_to(self, at: int) -> None:
@@ -62,10 +70,12 @@ class _Blocks(HTMLParser):
         elif tag == "br":
             self.pieces.append(" ")
         if tag not in VOID:
-            given = {name: value or "" for name, value in attrs}
+            given, around = {name: value or "" for name, value in attrs}, self.around
             words = " ".join(given.get(name, "") for name in ("class", "id", "role")).lower()
-            names = (tag, *(f".{w}" for w in words.replace("-", " ").replace("_", " ").split()))
-            self.open.append(_Open(tag, names, {"1": True, "0": False}.get(given.get("data-keep"))))
+            names = {tag, *(f".{w}" for w in words.replace("-", " ").replace("_", " ").split())}
+            path = around.path if tag in INLINE or names <= around.path else around.path | names
+            keep = {"1": True, "0": False}.get(given.get("data-keep"), around.keep)
+            self.open.append(_Open(tag, path, keep, around.unseen or tag in UNSEEN, around.link or tag == "a"))
 
     def handle_endtag(self, tag):
         for at in range(len(self.open) - 1, -1, -1):
@@ -74,9 +84,9 @@ class _Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
-        if not any(x.tag in UNSEEN for x in self.open):
+        if not self.around.unseen:
             self.pieces.append(data)
-            if any(x.tag == "a" for x in self.open):
+            if self.around.link:
                 self.links += len(data)
 
 
