@@ -16,12 +16,11 @@ def _hashes(strings: pa.Array) -> np.ndarray:
     return pd.util.hash_array(strings.to_numpy(zero_copy_only=False), categorize=False)
 
 
-def word_hashes(texts: pd.Series, ending_classes: int = 1) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of the texts in a row, and where each text starts (and the last ends).
 
     A-Z are lower-cased; words are separated by ASCII white space; null is
-    empty.  The remainder of a hash by `ending_classes` depends on the word's
-    last letter only."""
+    empty."""
     column = pa.array(texts.fillna(""), pa.large_string())
     pieces = pc.ascii_split_whitespace(pc.ascii_lower(column))
     flat = pieces.flatten()
@@ -29,10 +28,6 @@ def word_hashes(texts: pd.Series, ending_classes: int = 1) -> tuple[np.ndarray,
     starts = np.concatenate([[0], np.cumsum(found)])[pieces.offsets.to_numpy()]
     coded = flat.filter(pa.array(found)).dictionary_encode()
     known = _hashes(coded.dictionary)
-    if ending_classes > 1:
-        classes = np.uint64(ending_classes)
-        ending = _hashes(pc.utf8_slice_codeunits(coded.dictionary, -1, None))
-        known = known // classes * classes + ending % classes
     return known[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.uint64), starts
 
 

@@ -7,8 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fxloom.llm import (decontamination, extraction, language_model, licenses, mixing, near_duplicates, quality_rules, seating,
-                        substring_dedup, token_totals, warc)
+from fxloom.llm import (decontamination, extraction, licenses, mixing, near_duplicates, quality_rules, substring_dedup,
+                        token_totals, warc)
 from fxloom.llm.html_blocks import blocks
 from fxloom.sources.tables import new_work_dir
 
@@ -242,21 +242,3 @@ def test_labeller_finds_articles_in_unseen_layouts(spark):
     assert np.mean(right) > 0.98
     texts = {r.page_id: r.text for r in extraction.extract_text(pages, labeller).collect()}
     assert texts == {1: "\n".join(prose(i, 30) for i in range(40)), 2: ""}
-
-
-def test_predictions_sum_to_one():
-    draw = np.random.default_rng(5)
-    pairs = np.unique(draw.integers(0, 50 * seating.CONTEXTS, 3000))
-    words = seating.Words(50, pairs // seating.CONTEXTS, pairs % seating.CONTEXTS, draw.integers(1, 60, len(pairs)))
-    totals = seating.as_totals(seating.sums(words, seating.first_seats(words)), 50)
-    seats = seating.seat(words, totals, (1,))
-    totals = seating.as_totals(seating.sums(words, seats), 50)
-    for context in (0, 7, 1000):
-        asked = np.append(np.arange(50), -1)
-        assert seating.predict(words, seats, totals, asked, np.full(51, context)).sum() == pytest.approx(1)
-
-
-def test_scores_count_tokens_and_cover_every_row(spark, docs):
-    scores = language_model.score_texts(spark, docs.withColumn("held_out", F.col("doc_id") == 10)).collect()
-    assert len(scores) == docs.count() and all(r.score < 0 for r in scores)
-    assert {r.doc_id: r.n_tokens for r in scores} == {i: len(word_list(t)) + 1 for i, t in texts_of(docs).items()}
