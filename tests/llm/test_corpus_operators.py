@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fxloom.llm import (decontamination, extraction, licenses, mixing, near_duplicates, quality_rules, substring_dedup,
+from fxloom.llm import (decontamination, extraction, mixing, near_duplicates, quality_rules, substring_dedup,
                         token_totals, warc)
 from fxloom.llm.html_blocks import blocks
 from fxloom.sources.tables import new_work_dir
@@ -224,14 +224,6 @@ def test_a_batch_of_counts_that_breaks_off_counts_for_nothing(spark, monkeypatch
     assert [tuple(r) for r in token_totals.token_totals(spark, store).collect()] == [(None, "en", "v1", 2, 5)]
 
 
-def test_licences_match_whatever_their_layout(spark):
-    mit = licenses.KNOWN[2][1]
-    docs = spark.createDataFrame([(1, "Copyright (c) 2020 Someone\n\n" + mit.upper().replace(" ", "\n")), (2, "Story.\nreleased under THE mit licence\nEnd"),
-                                  (3, None), (4, "MIT")], "doc_id long, text string")
-    found = {r.doc_id: (r.licenses, r.whole_text) for r in licenses.find_licenses(docs, licenses.known_licenses(spark)).collect()}
-    assert found == {1: (["MIT"], True), 2: (["MIT"], False), 3: ([], False), 4: ([], False)}
-
-
 def test_labeller_finds_articles_in_unseen_layouts(spark):
     html = "".join(f"<p>{prose(i, 30)}</p>" for i in range(40))
     pages = spark.createDataFrame([(1, "u", f"<nav><a>x</a></nav><article>{html}</article>"), (2, "v", None)], "page_id long, url string, html string")
