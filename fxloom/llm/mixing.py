@@ -6,8 +6,8 @@ slots fall onto the output shards at random, so a shard's counts per source are
 a multinomial draw with exact totals.  Slot n of a source takes the block that
 a keyed permutation of the source's block numbers puts in place n; every source, and every
 pass over a source that is used more than once, has a key of its own.
-Slots and blocks meet in a join on (source, block number), which spreads a
-large source over all tasks.
+The permutation also runs backwards, so a piece of text finds the slots that take its block by
+itself: slots are never listed apart from the text, and nothing but one row per source is looked up.
 
 Everything is derived from hashes of stable values, so a rerun gives the same mix.
 """
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fxloom.llm.texts import stored, words
+from fxloom.llm.texts import let, stored, words
 from fxloom.sources.tables import read_table
 
 BLOCK_WORDS = 128
@@ -25,7 +25,6 @@ MAX_PASSES = 3
 WEIGHTS = (1, 2, 3)
 SHARDS = 64
 DOCS_PER_GROUP = 10_000
-SLOTS_PER_CHUNK = 65_536
 ROUNDS = 4
 LONGEST_WALK = 64
 
@@ -88,37 +87,39 @@ def source_targets(offsets: DataFrame, weights: tuple[int, ...] = WEIGHTS, passe
             .select("*", blocks.cast("long").alias("blocks"), slots.cast("long").alias("slots")))
 
 
-def _permuted(place: Column, blocks: Column, key: Column) -> Column:
-    """The block number that a keyed permutation of 0..blocks-1 puts in this place.
+def _permuted(place: Column, blocks: Column, key: Column, back: bool = False) -> Column:
+    """The block number that a keyed permutation of 0..blocks-1 puts in this place; with `back`, the place of this block.
 
     A Feistel network turns the column and the row of a number in a nearly square grid by
     hashes of each other in turn.  The grid has fewer than `columns` numbers too many; whoever lands
     on one goes on until it is back among the blocks."""
     columns = F.ceil(F.sqrt(blocks))
     rows = F.ceil(blocks / columns)
+    turns = F.sequence(F.lit(ROUNDS), F.lit(1)) if back else F.sequence(F.lit(1), F.lit(ROUNDS))
+
+    def moved(at: Column, by: Column, among: Column) -> Column:
+        by = F.pmod(by, among)
+        return F.pmod(at - by if back else at + by, among)
 
     def turned(x: Column, turn: Column) -> Column:
         row, column = F.floor(x / columns), x % columns
-        return F.when(turn % 2 == 0, row * columns + F.pmod(column + F.pmod(F.xxhash64(key, turn, row), columns), columns)) \
-            .otherwise(F.pmod(row + F.pmod(F.xxhash64(key, turn, column), rows), rows) * columns + column)
+        return F.when(turn % 2 == 0, row * columns + moved(column, F.xxhash64(key, turn, row), columns)) \
+            .otherwise(moved(row, F.xxhash64(key, turn, column), rows) * columns + column)
 
     def step(x: Column, walked: Column) -> Column:
-        there = F.aggregate(F.sequence(F.lit(1), F.lit(ROUNDS)), x, turned)
-        return F.when((walked > 1) & (x < blocks), x).otherwise(there)
+        return F.when((walked > 1) & (x < blocks), x).otherwise(F.aggregate(turns, x, turned))
     return F.aggregate(F.sequence(F.lit(1), F.lit(LONGEST_WALK)), place.cast("long"), step)
 
 
-def draw_slots(targets: DataFrame, shards: int, seed: int = 0) -> DataFrame:
-    """One row per output slot: shard, source, slot and the number of the block it takes."""
-    chunks = (targets.where("slots > 0")
-              .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slots") - 1, F.lit(SLOTS_PER_CHUNK).cast("long"))).alias("first"))
-              .repartition(F.col("source"), F.col("first")))
-    slots = chunks.select("source", "blocks", F.explode(F.sequence(
-        F.col("first"), F.least(F.col("first") + SLOTS_PER_CHUNK, F.col("slots")) - 1)).alias("slot"))
-    turn = F.floor(F.col("slot") / F.col("blocks"))
-    block = _permuted(F.col("slot") % F.col("blocks"), F.col("blocks"), F.xxhash64(F.lit(seed), "source", turn))
-    shard = F.pmod(F.xxhash64(F.lit(seed), "source", "slot"), F.lit(shards))
-    return slots.select(shard.alias("shard"), "source", "slot", block.alias("block"))
+def slots_of_block(seed: int) -> Column:
+    """The output slots that take a block (columns source, block, blocks and slots): at most one in each pass over the source."""
+    blocks, slots = F.col("blocks"), F.col("slots")
+
+    def slot(turn: Column) -> Column:
+        place = _permuted(F.col("block"), blocks, F.xxhash64(F.lit(seed), "source", turn), back=True)
+        return let(place, lambda at: F.when(at < blocks, turn * blocks + at))
+    turns = F.sequence(F.lit(0).cast("long"), F.floor((slots - 1) / blocks))
+    return F.filter(F.transform(turns, slot), lambda at: at < slots)
 
 
 def cut_blocks(placed: DataFrame) -> DataFrame:
@@ -131,18 +132,16 @@ def cut_blocks(placed: DataFrame) -> DataFrame:
     return cut.select("*", (first - F.col("start")).alias("skip"), (last - first).alias("n_words"))
 
 
-def _same_block(left: DataFrame, right: DataFrame):
-    return left["source"].eqNullSafe(right["source"]) & (left["block"] == right["block"])
-
-
 def _mixed(measured: DataFrame, offsets: DataFrame, targets: DataFrame, shards: int, seed: int) -> DataFrame:
     """The pieces of text in every slot, with the `start` of the document that each comes from."""
     placed = place_documents(measured.where("size > 0"), offsets).withColumn("w", words(F.col("text"))).drop("text")
-    pieces = cut_blocks(placed).select("source", "start", "block", "doc_id", (F.col("start") + F.col("skip")).alias("part"), F.array_join(
+    sources = targets.where("slots > 0").select(F.col("source").alias("s"), "blocks", "slots")
+    used = placed.join(sources, placed["source"].eqNullSafe(sources["s"])).drop("s")
+    pieces = cut_blocks(used).select("source", "start", "block", "blocks", "slots", "doc_id", (F.col("start") + F.col("skip")).alias("part"), F.array_join(
         F.slice("w", F.col("skip").cast("int") + 1, F.col("n_words").cast("int")), " ").alias("text"))
-    slots = draw_slots(targets, shards, seed)
-    return slots.join(pieces, _same_block(slots, pieces)).select(
-        "shard", "slot", slots["source"], slots["block"], "part", "doc_id", "text", "start")
+    drawn = pieces.select("source", "start", "block", "doc_id", "part", "text", F.explode(slots_of_block(seed)).alias("slot"))
+    shard = F.pmod(F.xxhash64(F.lit(seed), "source", "slot"), F.lit(shards))
+    return drawn.select(shard.alias("shard"), "slot", "source", "block", "part", "doc_id", "text", "start")
 
 
 def mixed_text(spark: SparkSession, docs: DataFrame, shards: int = SHARDS, seed: int = 0) -> DataFrame:

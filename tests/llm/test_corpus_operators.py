@@ -163,6 +163,21 @@ def test_blocks_are_permuted_by_key(spark):
     assert orders[0] != orders[1] and sum(b - a > 1 for a, b in zip(half, half[1:])) > 150
 
 
+def test_blocks_find_their_places_backwards(spark):
+    for blocks in (1, 3, 126, 1000):
+        there = mixing._permuted(F.col("id"), F.lit(blocks), F.lit(5)).alias("block")
+        places = spark.range(blocks).select("id", there).select("id", mixing._permuted(F.col("block"), F.lit(blocks), F.lit(5), back=True).alias("back"))
+        assert places.where("id = back").count() == blocks
+
+
+def test_text_finds_its_slots_without_a_list_of_all_slots(spark):
+    """Only one row per source and per group of documents is looked up, so nothing that grows with the slots is broadcast."""
+    docs = spark.createDataFrame([(i, prose(i, 300), "en", "ab"[i % 2], 0) for i in range(9)], DOCS)
+    plan = mixing.mixed_text(spark, docs)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 2 and not any("block" in line for line in joins)
+
+
 def test_mix_counts_every_row(spark):
     rows = [(1, None, "en", "a", 0)] * 2 + [(None, "", "en", "a", 0)] * 2 + [(1, prose(1, 200), "en", None, 0)] * 2 + [(None, "x y", "en", "a", 0)]
     found = mixing.mix_shares(spark, spark.createDataFrame(rows, DOCS)).collect()
