@@ -129,12 +129,21 @@ def rate_alerts(quotes: DataFrame, span: int = 86400, limit: float = 0.1) -> Dat
     """Quotes that lie more than `limit` above the lowest or below the highest rate of the `span` seconds before.
 
     `quotes` are distinct curated quotes; each is compared with earlier ones of its source and pair,
-    and low and high are theirs.  A task orders two spans of one pair at a time, not its whole past."""
+    and low and high are theirs.  A task orders two spans of one pair at a time, not its whole past.
+
+    Time is cut into spans.  What lies before a quote in its own span is a running value forwards; what
+    is left of the span before is one backwards, over copies of its quotes moved on by `span` seconds.  So
+    the work grows with the quotes, however many a span holds."""
     pair = ["source", "base_currency", "target_currency"]
     at = F.unix_seconds("ts")
     own = F.floor(at / span)
-    before = Window.partitionBy(*pair, "group").orderBy("at").rangeBetween(-span, -1)
-    compared = quotes.select(*pair, "ts", "rate", at.alias("at"), own.alias("own"), F.explode(F.array(own, own + 1)).alias("group")) \
-        .withColumns({"low": F.min("rate").over(before), "high": F.max("rate").over(before)})
+    group = Window.partitionBy(*pair, "group")
+    before = group.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    left_over = group.orderBy(F.desc("at")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    compared = quotes.select(*pair, "ts", "rate", own.alias("own"), at.alias("second"), F.explode(F.array(F.lit(0), F.lit(1))).alias("moved")) \
+        .select(*pair, "ts", "rate", "own", (F.col("own") + F.col("moved")).alias("group"), (F.col("second") + F.col("moved") * span).alias("at"))
+    now, past = (F.when(F.col("own") == F.col("group") - moved, F.col("rate")) for moved in (0, 1))
+    compared = compared.withColumns({"low": F.least(F.min(now).over(before), F.min(past).over(left_over)),
+                                     "high": F.greatest(F.max(now).over(before), F.max(past).over(left_over))})
     moved = (F.col("rate") > F.col("low") * (1 + limit)) | (F.col("rate") < F.col("high") * (1 - limit))
     return compared.where((F.col("own") == F.col("group")) & moved).select(*pair, "ts", "rate", "low", "high")

@@ -1,6 +1,7 @@
 """Correlations, alerts, and the comparison of the raw table with the topic."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +35,20 @@ def test_alerts_match_reference_sql(spark, tables):
     assert_close(found, con, RATE_ALERTS_SQL, 5)
 
 
+def test_alerts_look_back_exactly_one_span(spark):
+    rows = [(0, 10.0), (99, 5.0), (100, 5.0), (101, 5.0), (199, 9.0), (200, 5.0), (201, 5.0), (305, 9.0)]
+    quotes = spark.createDataFrame(rows, "at long, rate double").selectExpr(
+        "'s' source", "timestamp_seconds(at) ts", "'A' base_currency", "'B' target_currency", "rate")
+    found = rate_alerts(quotes, span=100, limit=0.1).selectExpr("unix_seconds(ts)", "rate", "low", "high").collect()
+    assert sorted(map(tuple, found)) == [(99, 5.0, 10.0, 10.0), (100, 5.0, 5.0, 10.0), (199, 9.0, 5.0, 5.0),
+                                         (200, 5.0, 5.0, 9.0), (201, 5.0, 5.0, 9.0)]
+
+
+def test_alerts_need_no_frame_that_is_read_anew_for_every_quote(spark, sf001):
+    plan = rate_alerts(jobs.curated_rows(spark, sf001))._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"specifiedwindowframe\(RangeFrame, ([^,]+),", plan)) == {"unboundedpreceding$()"}
+
+
 def test_streamed_alerts_do_not_depend_on_batches(spark, sf001):
     records, universe = select_topics(read_table(spark, sf001, "rate_messages"), ["fx_rates_live"]), jobs.configured_universe(spark, sf001)
     rows = lambda df: sorted(map(tuple, df.collect()))
