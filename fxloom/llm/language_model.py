@@ -29,7 +29,7 @@ END = np.uint64(0)
 NO_ID = -2 ** 63  # stands for a null doc_id inside chunks
 CHUNK_TOKENS = 1_000_000
 TOKENS_PER_TASK = 1_000_000
-TOKENS_PER_PARENT = 250_000
+PARENTS = 4096  # a word with one in so many tokens has its contexts dealt over two parents
 STEPS = 4096  # logarithms travel as whole numbers of 1/STEPS
 CHUNKS = "chunk string, task int, words binary, counts binary, docs binary, tokens binary"
 COUNTED = "chunk string, task int, codes binary, counts binary, n_words long, n_tokens long"
@@ -108,6 +108,13 @@ def count_words(chunks: DataFrame, tasks: int) -> DataFrame:
     return chunks.where("task >= 0").select("chunk", "task", "words", "counts").groupBy("task").applyInPandas(count, COUNTED)
 
 
+def parents_of(count: np.ndarray, n_tokens: int) -> np.ndarray:
+    """Over how many parents the contexts after words are dealt that were learnt so often.
+
+    Their share of the text decides, so the model is the same one for a small and a large corpus."""
+    return count * PARENTS // max(n_tokens, 1) + 1
+
+
 class Chunk:
     """A chunk's documents and the distinct (context, word) pairs in them, in the order of the tasks that seat them.
 
@@ -127,7 +134,7 @@ class Chunk:
         first[self.starts] = number[0]
         contexts, context = np.unique(last * n + first, return_inverse=True)
         last, first = self.names[contexts // n], self.names[contexts % n]
-        part = spread(first) % (self.count[example][contexts // n] // TOKENS_PER_PARENT + 1).astype(np.uint64)
+        part = spread(first) % parents_of(self.count[example][contexts // n], n_tokens).astype(np.uint64)
         task = np.where(last > 0, spread(last + (part << np.uint64(40))) % np.uint64(tasks), tasks).astype(np.int64)
         order = np.argsort(task, kind="stable")
         place = np.empty(len(order), np.int64)

@@ -45,7 +45,7 @@ def test_no_documents_give_no_scores_and_without_training_all_words_are_unknown(
 
 def test_texts_repeated_from_training_stand_out(spark, monkeypatch):
     """Also with many small tasks and the contexts after frequent words dealt over several parents."""
-    for name, size in (("TOKENS_PER_TASK", 2000), ("TOKENS_PER_PARENT", 100), ("CHUNK_TOKENS", 3000)):
+    for name, size in (("TOKENS_PER_TASK", 2000), ("PARENTS", 200), ("CHUNK_TOKENS", 3000)):
         monkeypatch.setattr(language_model, name, size)
     rows = [(i, prose(i, 200), False) for i in range(100)]
     rows += [(100 + i, prose(i if i % 2 else 900 + i, 200), True) for i in range(20)]
@@ -54,6 +54,13 @@ def test_texts_repeated_from_training_stand_out(spark, monkeypatch):
     assert min(gain[i] for i in gain if i % 2) > max(gain[i] for i in gain if i % 2 == 0) + 0.5
 
 
+def test_contexts_are_dealt_over_parents_alike_in_corpora_of_any_size():
+    count = np.array([0, 3, 40, 700])
+    dealt = [list(language_model.parents_of(count * times, 10_000 * times)) for times in (1, 50, 100_000)]
+    assert dealt[0] == dealt[1] == dealt[2] == [1, 2, 17, 287]
+    assert list(language_model.parents_of(np.array([0]), 0)) == [1]
+
+
 def test_probabilities_of_all_words_sum_to_one_in_every_context():
     draw = np.random.default_rng(5)
     n_contexts, n_words = 12, 40
