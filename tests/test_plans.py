@@ -1,11 +1,13 @@
 """Plan checks: built-in expressions only, and filters that reach the scan."""
 
+import hashlib
 import re
 
 from pyspark.sql import functions as F
 
 from fxloom.operators import incremental, staging
 from fxloom.plans import jobs
+from fxloom.schemas import RAW_QUOTES
 from fxloom.sources.tables import read_table
 
 
@@ -47,6 +49,16 @@ def test_nesting_shuffles_once_after_combining(spark, sf001):
     assert "HashAggregate(keys=[source" in text and "partial_max" in text
 
 
+def test_collisions_are_keyed_after_repeats_are_combined(spark, tmp_path):
+    rows = [("a", 1, "b", None, 1.0), ("a", 1, None, "b", 1.0), ("a", 1, None, "b", 1.0),
+            ("z", 1, "b", "c", 0.0), ("z", 1, "b", "c", -0.0), ("n", 1, "b", None, -0.0), ("n", 1, None, "b", -0.0)]
+    spark.createDataFrame(rows, RAW_QUOTES).write.parquet(f"{tmp_path}/raw_quotes.parquet")
+    found = jobs.hash_collisions(spark, str(tmp_path))
+    key = lambda text: hashlib.md5(text.encode()).hexdigest()
+    assert sorted(map(tuple, found.collect())) == sorted([(key("a||1||b||1"), 3, 2), (key("n||1||b||-0"), 2, 2)])
+    assert "hashpartitioning(hash_key" not in plan_text(found)  # the long text of the key is never shuffled
+
+
 def test_topic_filter_and_columns_reach_the_scan(spark, sf001):
     from fxloom.operators import messages
     text = plan_text(messages.flatten_messages(spark.read.parquet(f"{sf001}/rate_messages.parquet")))
