@@ -127,3 +127,12 @@ def test_routing_defaults_to_fx_topic(spark):
     assert {r.topic for r in providers.route_topics(env).collect()} == {"fx_rates_live"}
     moved = {r.source: r.topic for r in providers.route_topics(env, {"coingecko": "crypto_rates_live"}).collect()}
     assert moved == {"coingecko": "crypto_rates_live", "currencylayer": "fx_rates_live"}
+
+
+def test_landed_rows_are_not_sent_through_one_place(spark, polls):
+    responses = spark.createDataFrame([], PROVIDER_RESPONSES)
+    forex = spark.createDataFrame([(5, T0, "USD", "EUR", 0.9)], FOREX_RATES)
+    settings = universe.Universe(bases=("USD",), currencies=("USD", "EUR"), coins=())
+    for envelopes in (providers.currencylayer_envelopes(polls, responses), providers.coingecko_envelopes(polls, responses),
+                      providers.forex_envelopes(polls, forex, settings)):
+        assert "Broadcast" not in envelopes._jdf.queryExecution().sparkPlan().toString()
