@@ -9,30 +9,32 @@ their fingerprint with a row of another day.  The current version names the fold
 A refresh fetches the newest `ts` (the high-water mark, one scalar, from the newest day only),
 selects raw rows strictly newer than it with a filter on the raw epoch column that Parquet
 can skip row groups on, and upserts them by `hash_key`: history rows whose key occurs in the
-delta are deleted and the whole delta is inserted.  Only the days that the delta touches
-are written again, into new folders, and one switch makes them current.  A refresh that
-ends early therefore changes nothing.
+delta are deleted and the whole delta is inserted.  The delta goes into new folders; only partitions that
+hold keys of it are written again, without them, and so are those that many refreshes have left in
+many folders.  One switch makes all of it current, so a refresh that ends early changes nothing.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date
 from typing import Callable, Iterable, Optional
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fxloom.functions.epoch import MAX_EPOCH_SECONDS
+from fxloom.functions.epoch import MAX_EPOCH_SECONDS, epoch_day, epoch_to_ts
+from fxloom.functions.fingerprint import with_hash_key
 from fxloom.operators.staging import history_rows
-from fxloom.schemas import DAY_COLUMN, HISTORY_COLUMNS, STAGED_COLUMNS
+from fxloom.schemas import DAY_COLUMN, HISTORY_COLUMNS, RAW_COLUMNS, STAGED_COLUMNS
 from fxloom.sources.raw_table import quotes_since
 from fxloom.sources.tables import configure_timestamp_writes, hadoop_path
 from fxloom.sources.versions import current_version, new_folder, put_version
 
 IRREGULAR = "irregular"
 LAYOUT = [DAY_COLUMN, IRREGULAR]
+MOST_FOLDERS = 8
 HISTORY_SCHEMA = T.StructType([
     T.StructField("hash_key", T.StringType()),
     T.StructField("source", T.StringType()),
@@ -65,19 +67,32 @@ def _has_bar() -> Column:
     return F.concat_ws("", "source", "base_currency", "target_currency").contains("|")
 
 
-def _laid_out(rows: DataFrame) -> DataFrame:
-    """History rows (with ts_day) and the other partition column, in the table's order."""
+def _irregular(columns: Iterable[str]) -> Column:
     missing = F.lit(False)
-    for column in STAGED_COLUMNS:
+    for column in columns:
         missing = missing | F.col(column).isNull()
-    return rows.withColumn(IRREGULAR, missing | _has_bar()).select(*HISTORY_SCHEMA.fieldNames())
+    return missing | _has_bar()
+
+
+def _laid_out(rows: DataFrame) -> DataFrame:
+    """History rows (with ts_day) and the other partition column, in the table's order."""
+    return rows.withColumn(IRREGULAR, _irregular(STAGED_COLUMNS)).select(*HISTORY_SCHEMA.fieldNames()).hint("rebalance", *LAYOUT)
+
+
+def _built(raw: DataFrame) -> DataFrame:
+    """Raw quotes as history rows in the table's layout.
+
+    They are dealt out to their files as they are; the fingerprint, half as long as a row, is made after that."""
+    dealt = raw.select(*RAW_COLUMNS, epoch_day(F.col("timestamp")).alias(DAY_COLUMN)) \
+        .withColumn(IRREGULAR, _irregular([*RAW_COLUMNS, DAY_COLUMN])).hint("rebalance", *LAYOUT)
+    return with_hash_key(dealt).withColumn("ts", epoch_to_ts(F.col("timestamp"))).select(*HISTORY_SCHEMA.fieldNames())
 
 
 def _written(rows: DataFrame, path: str) -> list[str]:
     """Write rows in the table's layout into a load folder of their own; returns the day folders in it."""
     spark, load = rows.sparkSession, new_folder()
     configure_timestamp_writes(spark)
-    rows.hint("rebalance", *LAYOUT).write.partitionBy(*LAYOUT).parquet(f"{path}/{load}")
+    rows.write.partitionBy(*LAYOUT).parquet(f"{path}/{load}")
     fs, days = hadoop_path(spark, f"{path}/{load}/{DAY_COLUMN}=*/{IRREGULAR}=*")
     return ["/".join([load, found.getPath().getParent().getName(), found.getPath().getName()]) for found in fs.globStatus(days) or []]
 
@@ -95,10 +110,9 @@ def full_build(raw: DataFrame, path: str, dedupe: bool = False, notes: Optional[
     rule on hash_key holds; where rows sharing a key differ (null fields in
     different places) any one of them is kept.
     """
-    rows = history_rows(raw)
-    if dedupe:
-        rows = rows.dropDuplicates(["hash_key"])
-    write_history(rows, path, notes)
+    before = current_version(raw.sparkSession, path)
+    rows = _laid_out(history_rows(raw).dropDuplicates(["hash_key"])) if dedupe else _built(raw)
+    put_version(raw.sparkSession, path, before, dict.fromkeys(_written(rows, path), {}), notes)
 
 
 def create_empty_history(spark: SparkSession, path: str) -> None:
@@ -126,54 +140,69 @@ def high_water_mark_seconds(spark: SparkSession, path: str) -> Optional[int]:
     return None
 
 
-def delta_rows(raw: DataFrame, mark_seconds: int, lookback_seconds: int = 0) -> DataFrame:
-    """History rows of raw quotes whose ts is strictly newer than mark - lookback.
+def newer_quotes(raw: DataFrame, mark_seconds: int, lookback_seconds: int = 0) -> DataFrame:
+    """Raw quotes whose ts is strictly newer than mark - lookback.
 
     Stated on the raw epoch so that the comparison reaches the Parquet scan;
     rows without a timestamp (null or out-of-range epoch) are never selected.
     """
     lower = int(mark_seconds) - int(lookback_seconds)
-    newer = raw.where((F.col("timestamp") > F.lit(lower)) &
-                      (F.col("timestamp") <= F.lit(MAX_EPOCH_SECONDS)))
-    return history_rows(newer)
+    return raw.where((F.col("timestamp") > F.lit(lower)) &
+                     (F.col("timestamp") <= F.lit(MAX_EPOCH_SECONDS)))
+
+
+def delta_rows(raw: DataFrame, mark_seconds: int, lookback_seconds: int = 0) -> DataFrame:
+    """The history rows of `newer_quotes`."""
+    return history_rows(newer_quotes(raw, mark_seconds, lookback_seconds))
 
 
-def _rewritten(spark: SparkSession, path: str, folders: Iterable[str], delta: DataFrame) -> set:
-    """The partitions that hold delta rows or keys of theirs.
+def _sharing(spark: SparkSession, path: str, folders: Iterable[str], new: list[str]) -> set:
+    """The partitions of `folders` that hold keys of the delta in the folders `new`, or seem to by a short hash.
 
     Rows of other days can share a key with the delta only when a null field or a | shifts the
-    fingerprint text.  So the keys are searched among the irregular rows of the history; the
+    fingerprint text.  So the keys are searched in the delta's own partitions and among the irregular rows; the
     regular ones of other days are read only for delta rows that hold a |."""
-    def holding(irregular: bool, keys: DataFrame) -> DataFrame:
-        rows = _read(spark, path, [f for f in folders if _partition(f)[1] == irregular])
-        return rows.join(keys.select("hash_key").distinct(), "hash_key", "left_semi").select(*LAYOUT, F.lit(False).alias("bar")).distinct()
-    found = delta.groupBy(*LAYOUT).agg(F.max(_has_bar()).alias("bar")).union(holding(True, delta)).collect()  # one row per day
-    if any(row.bar for row in found):
-        found += holding(False, delta.where(_has_bar())).collect()
-    return {(row[DAY_COLUMN], row[IRREGULAR]) for row in found}
+    key = F.xxhash64("hash_key").alias("key")
+
+    def holding(searched: list[str], delta: DataFrame) -> set:
+        if not searched:
+            return set()
+        found = _read(spark, path, searched).select(*LAYOUT, key).join(delta.select(key), "key", "left_semi").select(*LAYOUT).distinct()
+        return {(row[DAY_COLUMN], row[IRREGULAR]) for row in found.collect()}  # one row per partition
+    touched = {_partition(f) for f in new}
+    near = [f for f in folders if _partition(f)[1] or _partition(f) in touched]
+    found = holding(near, _read(spark, path, new))
+    shifted = [f for f in new if _partition(f)[1]]
+    barred = _read(spark, path, shifted).where(_has_bar())
+    if shifted and not barred.isEmpty():
+        found |= holding([f for f in folders if f not in near], barred)
+    return found
+
+
+def _put_delta(spark: SparkSession, path: str, delta: DataFrame, notes: Optional[dict] = None) -> None:
+    before = current_version(spark, path)
+    notes = before.notes if notes is None else notes
+    new = _written(delta, path)
+    if not new:
+        if notes != before.notes:
+            put_version(spark, path, before, before.folders, notes)
+        return
+    count = Counter(map(_partition, before.folders))
+    again = _sharing(spark, path, before.folders, new) | {p for p in map(_partition, new) if count[p] >= MOST_FOLDERS}
+    old = [f for f in before.folders if _partition(f) in again]
+    if old:
+        kept = _read(spark, path, old).join(_read(spark, path, new).select("hash_key").distinct(), "hash_key", "left_anti")
+        new = _written(kept.select(*HISTORY_SCHEMA.fieldNames()).hint("rebalance", *LAYOUT), path) + new
+    put_version(spark, path, before, {f: {} for f in [*(f for f in before.folders if f not in old), *new]}, notes)
 
 
 def upsert(spark: SparkSession, path: str, delta: DataFrame, notes: Optional[dict] = None) -> None:
     """Delete history rows whose hash_key occurs in `delta`, then insert all of `delta`.
 
     `delta` holds history columns plus ts_day.  Repeats inside the delta are all
-    inserted (nothing is deduplicated).  Only the days it touches are written again; the
-    history changes when all of them are complete, or not at all.  `notes` replace those of the version."""
-    before = current_version(spark, path)
-    notes = before.notes if notes is None else notes
-    d = _laid_out(delta).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        partitions = _rewritten(spark, path, before.folders, d)
-        if not partitions:
-            if notes != before.notes:
-                put_version(spark, path, before, before.folders, notes)
-            return
-        old = [f for f in before.folders if _partition(f) in partitions]
-        kept = _read(spark, path, old).join(d.select("hash_key").distinct(), "hash_key", "left_anti")
-        new = _written(kept.select(*HISTORY_SCHEMA.fieldNames()).unionByName(d), path)
-        put_version(spark, path, before, {f: {} for f in [*(f for f in before.folders if f not in old), *new]}, notes)
-    finally:
-        d.unpersist()
+    inserted (nothing is deduplicated).  Only partitions that hold its keys are written again; the
+    history changes when everything is complete, or not at all.  `notes` replace those of the version."""
+    _put_delta(spark, path, _laid_out(delta), notes)
 
 
 def refresh(spark: SparkSession, raw: DataFrame, path: str, lookback_seconds: int = 0,
@@ -194,7 +223,7 @@ def refresh(spark: SparkSession, raw: DataFrame, path: str, lookback_seconds: in
         full_build(raw, path)
         return "loaded_empty_target"
     newer = newer_than(mark - lookback_seconds) if newer_than else raw
-    upsert(spark, path, delta_rows(newer, mark, lookback_seconds))
+    _put_delta(spark, path, _built(newer_quotes(newer, mark, lookback_seconds)))
     return "refreshed"
 
 
@@ -210,7 +239,7 @@ def refresh_by_arrival(spark: SparkSession, raw_table: str, path: str) -> str:
         full_build(arrived, path, notes={"raw_version": number})
         return "created"
     if number > taken:
-        upsert(spark, path, history_rows(arrived), notes={"raw_version": number})
+        _put_delta(spark, path, _built(arrived), notes={"raw_version": number})
     return "refreshed"
 
 
@@ -221,6 +250,6 @@ def rebuild_days(spark: SparkSession, raw: DataFrame, path: str, first: date, la
     low, high = ((day - date(1970, 1, 1)).days for day in (first, last))
     before = current_version(spark, path)
     in_period = raw.where(F.col("timestamp").between(low * 86400, high * 86400 + 86399))
-    new = _written(_laid_out(history_rows(in_period)), path)
+    new = _written(_built(in_period), path)
     others = [f for f in before.folders if _partition(f)[0] is None or not low <= _partition(f)[0] <= high]
     put_version(spark, path, before, dict.fromkeys([*others, *new], {}), before.notes)

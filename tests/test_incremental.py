@@ -187,3 +187,19 @@ def test_mark_comes_from_the_newest_day_with_rows(spark):
     p = fresh(spark)
     incremental.full_build(raw(spark, "abn"), p)
     assert incremental.high_water_mark_seconds(spark, p) == 200
+
+
+def test_a_delta_leaves_folders_without_its_keys_as_they_are(spark, monkeypatch):
+    p = fresh(spark)
+    incremental.full_build(raw(spark, "a"), p)
+    first = set(versions.current_version(spark, p).folders)
+    incremental.upsert(spark, p, staging.history_rows(raw(spark, "b")))     # the same day, but another key
+    assert first < set(versions.current_version(spark, p).folders)
+    monkeypatch.setattr(incremental, "MOST_FOLDERS", 2)
+    incremental.upsert(spark, p, staging.history_rows(raw(spark, "c")))     # by now the day has many folders
+    assert len(versions.current_version(spark, p).folders) == 2 and letters(spark, p) == ["a", "b", "c"]
+
+
+def test_fingerprints_are_made_after_rows_are_dealt_out(spark):
+    plan = incremental._built(raw(spark, "ab"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "md5" in plan.partition("RebalancePartitions")[0] and "md5" not in plan.partition("RebalancePartitions")[2]
