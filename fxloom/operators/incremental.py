@@ -111,10 +111,26 @@ def full_build(raw: DataFrame, path: str, dedupe: bool = False, notes: Optional[
     different places) any one of them is kept.
     """
     before = current_version(raw.sparkSession, path)
-    rows = _laid_out(history_rows(raw).dropDuplicates(["hash_key"])) if dedupe else _built(raw)
+    rows = _built(distinct_quotes(raw) if dedupe else raw)
     put_version(raw.sparkSession, path, before, dict.fromkeys(_written(rows, path), {}), notes)
 
 
+def distinct_quotes(raw: DataFrame) -> DataFrame:
+    """One raw quote per fingerprint.
+
+    Different quotes can share theirs only if one has a null field or a | in a text, so fingerprints are compared
+    among those alone, and with all others only where there is a |.  Grouping takes -0.0 for 0.0, whose
+    fingerprints differ, so the sign is grouped by too."""
+    minus_zero = (F.col("rate") == 0) & (F.col("rate").cast("string") == "-0.0")
+    once = raw.select(*RAW_COLUMNS, minus_zero.alias("minus_zero")).distinct() \
+        .withColumn("rate", F.when(F.col("minus_zero"), F.lit(-0.0)).otherwise(F.col("rate"))).drop("minus_zero")
+    regular = once.where(~_irregular(RAW_COLUMNS))
+    others = with_hash_key(once.where(_irregular(RAW_COLUMNS))).dropDuplicates(["hash_key"])
+    if not raw.where(_has_bar()).isEmpty():
+        regular = with_hash_key(regular).join(others.select("hash_key"), "hash_key", "left_anti")
+    return regular.select(*RAW_COLUMNS).unionByName(others.select(*RAW_COLUMNS))
+
+
 def create_empty_history(spark: SparkSession, path: str) -> None:
     write_history(spark.createDataFrame([], HISTORY_SCHEMA), path)
 

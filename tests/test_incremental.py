@@ -203,3 +203,13 @@ def test_a_delta_leaves_folders_without_its_keys_as_they_are(spark, monkeypatch)
 def test_fingerprints_are_made_after_rows_are_dealt_out(spark):
     plan = incremental._built(raw(spark, "ab"))._jdf.queryExecution().optimizedPlan().toString()
     assert "md5" in plan.partition("RebalancePartitions")[0] and "md5" not in plan.partition("RebalancePartitions")[2]
+
+
+def test_one_quote_per_fingerprint(spark):
+    # Made-up rows: repeats, both zeros, NaN, and texts with a | or null fields that shift the fingerprint.
+    rows = [("s", 1, "USD", "EUR", 0.0), ("s", 1, "USD", "EUR", 0.0), ("s", 1, "USD", "EUR", -0.0), ("s", 1, "USD", "EUR", float("nan")),
+            ("1", 200000, "3", "EUR", 1.0), ("1||200000", 3, None, "EUR", 1.0), ("5", 6, None, "EUR", 1.0), (None, 5, "6", "EUR", 1.0)]
+    quotes = spark.createDataFrame(rows, RAW_QUOTES)
+    keys = [r.hash_key for r in staging.hash_keys(incremental.distinct_quotes(quotes)).collect()]
+    assert len(keys) == len(set(keys)) == 5
+    assert set(keys) == {r.hash_key for r in staging.hash_keys(quotes).collect()}
