@@ -109,8 +109,12 @@ def late_rows(raw: DataFrame, mark: Optional[int]) -> DataFrame:
 
 
 def dropped_rows(raw: DataFrame, history: DataFrame) -> DataFrame:
-    """Raw rows whose fingerprint is not in the history."""
-    return hash_keys(raw).join(history.select("hash_key").distinct(), "hash_key", "left_anti")
+    """Raw rows whose fingerprint is not in the history.
+
+    For the comparison fingerprints travel as their 16 bytes, not as 32 letters."""
+    key = F.unhex("hash_key").alias("key")
+    return hash_keys(raw).select(key, *RAW_COLUMNS).join(history.select(key).distinct(), "key", "left_anti") \
+        .select(F.lower(F.hex("key")).alias("hash_key"), *RAW_COLUMNS)
 
 
 def load_differences(sent: DataFrame, loaded: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from fxloom.operators import curated, monitoring
-from fxloom.schemas import TOPIC_RECORD
+from fxloom.operators.staging import hash_keys
+from fxloom.schemas import RAW_QUOTES, TOPIC_RECORD
 
 NOON = datetime(2024, 1, 5, 12)
 
@@ -68,3 +69,11 @@ def test_payment_takes_the_newest_rate_before_it(spark, dollar_quotes, currency,
                                  "event_id long, ts timestamp, currency string, amount double")
     row = curated.payments_in_usd(paid, dollar_quotes).first()
     assert (row.rate, row.rate_ts, row.amount_usd) == expected
+
+
+def test_dropped_rows_compare_short_fingerprints(spark):
+    raw = spark.createDataFrame([("s", 1, "USD", "EUR", 1.0), ("s", 2, "USD", "EUR", 1.0), (None, None, None, None, None)], RAW_QUOTES)
+    keyed = hash_keys(raw)
+    dropped = monitoring.dropped_rows(raw, keyed.where("timestamp = 1"))
+    assert sorted(map(str, dropped.collect())) == sorted(map(str, keyed.where("timestamp = 2 or timestamp is null").collect()))
+    assert "LeftAnti, (key#" in dropped._jdf.queryExecution().optimizedPlan().toString()
