@@ -22,6 +22,7 @@ from fxloom.sources.tables import folder_names, hadoop_path
 from fxloom.sources.versions import Version, change_version, current_version, new_folder, put_version, versions_after
 
 FILE_BYTES = 256 << 20
+FILE_ROWS = 4_000_000
 FOLDER_BYTES = 16 << 30
 _LOCATION = "quotes.location"
 
@@ -155,11 +156,11 @@ def quotes_since(spark: SparkSession, table: str, number: Optional[int]) -> tupl
     return _read(spark, location, folders), max([number, *(version.number for version in later)])
 
 
-def _groups(folders: dict, file_bytes: int, folder_bytes: int) -> list[list[str]]:
+def _groups(folders: dict, file_bytes: int, folder_bytes: int, file_rows: int = FILE_ROWS) -> list[list[str]]:
     """Folders with small files, in order of arrival, in groups of up to `folder_bytes`."""
     groups, size = [[]], 0
     for name, about in folders.items():
-        if about["bytes"] < about["files"] * file_bytes / 2:
+        if about["bytes"] < about["files"] * file_bytes / 2 and about["rows"] < about["files"] * file_rows / 2:
             if groups[-1] and size + about["bytes"] > folder_bytes:
                 groups, size = [*groups, []], 0
             groups[-1].append(name)
@@ -167,17 +168,19 @@ def _groups(folders: dict, file_bytes: int, folder_bytes: int) -> list[list[str]
     return [group for group in groups if sum(folders[name]["files"] for name in group) > 1]
 
 
-def pack_raw(spark: SparkSession, table: str, file_bytes: int = FILE_BYTES, folder_bytes: int = FOLDER_BYTES) -> int:
-    """Merge small files into files of about `file_bytes`; returns how many folders were merged.
+def pack_raw(spark: SparkSession, table: str, file_bytes: int = FILE_BYTES, folder_bytes: int = FOLDER_BYTES,
+             file_rows: int = FILE_ROWS) -> int:
+    """Merge small files into files of about `file_bytes`, or `file_rows` if that is less; returns how many folders were merged.
 
-    Large files stay as they are.  Each merged folder takes its parts' place in one step, so a run
-    that ends early loses nothing and the next one goes on.  Rows are sorted by epoch within
-    a file, which lets later scans skip parts of it."""
+    A file's rows are sorted in one task, and quotes that repeat take few bytes in a file but not in memory.  Large files stay as they are.  Each merged folder takes its parts' place in one step, so a run
+    that ends early loses nothing and the next one goes on.  Every file has a range of epochs
+    and is sorted by them, which lets later scans skip files and parts of them."""
     location, merged = quotes_location(spark, table), 0
     folders = dict(current_version(spark, location).folders)
-    for group in _groups(folders, file_bytes, folder_bytes):
-        files = -(-sum(folders[name]["bytes"] for name in group) // file_bytes)
-        packed, about = _written(_read(spark, location, group).coalesce(files).sortWithinPartitions("timestamp"), location)
+    for group in _groups(folders, file_bytes, folder_bytes, file_rows):
+        files = max(-(-sum(folders[name][what] for name in group) // most) for what, most in (("bytes", file_bytes), ("rows", file_rows)))
+        ranges = _read(spark, location, group).repartitionByRange(files, "timestamp", "source", "base_currency", "target_currency")
+        packed, about = _written(ranges.sortWithinPartitions("timestamp"), location)
 
         def swapped(version: Version) -> tuple[dict, dict]:
             if not set(group) <= set(version.folders):

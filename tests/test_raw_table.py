@@ -111,3 +111,11 @@ def test_days_are_rebuilt_from_corrected_quotes(spark):
         rates = {r.target_currency: r.rate for r in incremental.read_history(spark, path).collect()}
         assert (rates["EUR"], rates["GBP"], rates["USD"]) == (2.0, 2.0, 6.0)
     assert incremental.read_history(spark, path).count() == len(QUOTES)
+
+
+def test_packed_files_hold_a_bounded_number_of_rows(spark):
+    name, _ = table_with(spark, *([q] for q in QUOTES))
+    raw_table.pack_raw(spark, name, file_rows=3)
+    (about,) = versions.current_version(spark, raw_table.quotes_location(spark, name)).folders.values()
+    assert about["files"] > 1 and rows(spark.table(name)) == rows(spark.createDataFrame(QUOTES, RAW_QUOTES))
+    assert raw_table.pack_raw(spark, name, file_rows=3) == 0
