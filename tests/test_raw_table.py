@@ -11,7 +11,7 @@ from fxloom.operators import incremental, staging
 from fxloom.plans.flows import model_run
 from fxloom.schemas import RAW_QUOTES
 from fxloom.sources import raw_table, versions
-from fxloom.sources.tables import new_work_dir
+from fxloom.sources.tables import PIECE_SETTING, new_work_dir, read_quotes
 
 DAY = 86400
 # Made-up quotes: nulls, NaN, an impossible epoch and a repeat among them.
@@ -119,3 +119,14 @@ def test_packed_files_hold_a_bounded_number_of_rows(spark):
     (about,) = versions.current_version(spark, raw_table.quotes_location(spark, name)).folders.values()
     assert about["files"] > 1 and rows(spark.table(name)) == rows(spark.createDataFrame(QUOTES, RAW_QUOTES))
     assert raw_table.pack_raw(spark, name, file_rows=3) == 0
+
+
+def test_quotes_are_read_in_small_pieces_unless_the_session_sets_them(spark, tmp_path):
+    spark.createDataFrame(QUOTES, RAW_QUOTES).write.parquet(f"{tmp_path}/raw_quotes.parquet")
+    before = spark.conf.get(PIECE_SETTING, None)
+    try:
+        for given, expected in ((None, "16m"), ("1m", "1m")):
+            spark.conf.set(PIECE_SETTING, given) if given else spark.conf.unset(PIECE_SETTING)
+            assert read_quotes(spark, str(tmp_path)).count() == len(QUOTES) and spark.conf.get(PIECE_SETTING) == expected
+    finally:
+        spark.conf.set(PIECE_SETTING, before) if before else spark.conf.unset(PIECE_SETTING)
