@@ -79,12 +79,13 @@ def _laid_out(rows: DataFrame) -> DataFrame:
     return rows.withColumn(IRREGULAR, _irregular(STAGED_COLUMNS)).select(*HISTORY_SCHEMA.fieldNames()).hint("rebalance", *LAYOUT)
 
 
-def _built(raw: DataFrame) -> DataFrame:
+def _built(raw: DataFrame, by_hour: bool = False) -> DataFrame:
     """Raw quotes as history rows in the table's layout.
 
-    They are dealt out to their files as they are; the fingerprint, half as long as a row, is made after that."""
-    dealt = raw.select(*RAW_COLUMNS, epoch_day(F.col("timestamp")).alias(DAY_COLUMN)) \
-        .withColumn(IRREGULAR, _irregular([*RAW_COLUMNS, DAY_COLUMN])).hint("rebalance", *LAYOUT)
+    They are dealt out to their files as they are; the fingerprint, half as long as a row, is made after that.
+    `by_hour` deals the hours of a day out apart: a refresh often brings one day, which few tasks would get otherwise."""
+    dealt = raw.select(*RAW_COLUMNS, epoch_day(F.col("timestamp")).alias(DAY_COLUMN), F.floor(F.col("timestamp") / 3600).alias("hour")) \
+        .withColumn(IRREGULAR, _irregular([*RAW_COLUMNS, DAY_COLUMN])).hint("rebalance", *LAYOUT, *["hour"] * by_hour)
     return with_hash_key(dealt).withColumn("ts", epoch_to_ts(F.col("timestamp"))).select(*HISTORY_SCHEMA.fieldNames())
 
 
@@ -239,7 +240,7 @@ def refresh(spark: SparkSession, raw: DataFrame, path: str, lookback_seconds: in
         full_build(raw, path)
         return "loaded_empty_target"
     newer = newer_than(mark - lookback_seconds) if newer_than else raw
-    _put_delta(spark, path, _built(newer_quotes(newer, mark, lookback_seconds)))
+    _put_delta(spark, path, _built(newer_quotes(newer, mark, lookback_seconds), by_hour=True))
     return "refreshed"
 
 
@@ -255,7 +256,7 @@ def refresh_by_arrival(spark: SparkSession, raw_table: str, path: str) -> str:
         full_build(arrived, path, notes={"raw_version": number})
         return "created"
     if number > taken:
-        _put_delta(spark, path, _built(arrived), notes={"raw_version": number})
+        _put_delta(spark, path, _built(arrived, by_hour=True), notes={"raw_version": number})
     return "refreshed"
 
 

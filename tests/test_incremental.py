@@ -213,3 +213,18 @@ def test_one_quote_per_fingerprint(spark):
     keys = [r.hash_key for r in staging.hash_keys(incremental.distinct_quotes(quotes)).collect()]
     assert len(keys) == len(set(keys)) == 5
     assert set(keys) == {r.hash_key for r in staging.hash_keys(quotes).collect()}
+
+
+def test_a_refresh_of_one_busy_day_is_written_by_several_tasks(spark):
+    p, day = fresh(spark), 86400
+    quotes = spark.range(day // 10).select(F.lit("s1").alias("source"), (F.col("id") * 10 + day).alias("timestamp"), F.lit("USD").alias("base_currency"),
+                                           F.lit("EUR").alias("target_currency"), F.rand(1).alias("rate"))
+    small = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    incremental.refresh(spark, raw(spark, "ab"), p)
+    spark.conf.set(small, "1b")
+    try:
+        incremental.refresh(spark, quotes, p)
+    finally:
+        spark.conf.unset(small)
+    assert len(glob.glob(f"{p}/load=*/ts_day=1/irregular=false/*.parquet".removeprefix("file:"))) > 1
+    assert incremental.read_history(spark, p).count() == 2 + day // 10
